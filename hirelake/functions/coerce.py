@@ -41,15 +41,16 @@ def lenient_column(c: Column, spec: SpecColumn) -> Column:
     raise TypeError(f"no lenient rule for {dtype}")
 
 
-def lenient_select(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Bind df's columns by position to spec and convert each leniently."""
-    if len(df.columns) < len(spec.columns):
-        raise ValueError(
-            f"{spec.name}: {len(df.columns)} fields, {len(spec.columns)} declared"
-        )
-    return df.select(
-        [
-            lenient_column(F.col(f"`{src}`"), target).alias(target.name)
-            for src, target in zip(df.columns, spec.columns)
-        ]
-    )
+def lenient_select(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bind df's leading columns by position to spec and convert each leniently.
+
+    Columns named in keep (such as row-order columns) pass through unchanged.
+    """
+    fields = [c for c in df.columns if c not in keep]
+    if len(fields) < len(spec.columns):
+        raise ValueError(f"{spec.name}: {len(fields)} fields, {len(spec.columns)} declared")
+    converted = [
+        lenient_column(F.col(f"`{src}`"), target).alias(target.name)
+        for src, target in zip(fields, spec.columns)
+    ]
+    return df.select(converted + [F.col(k) for k in keep])

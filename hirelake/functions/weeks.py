@@ -68,12 +68,13 @@ def week_end(week_start: Column) -> Column:
 
 
 def partition_label(week_start: Column) -> Column:
-    """'<start>_to_<start + 7 days>', both as YYYY-MM-DD."""
-    return F.concat_ws(
+    """'<start>_to_<start + 7 days>', both as YYYY-MM-DD; NULL when there is no week."""
+    label = F.concat_ws(
         "_to_",
         F.date_format(week_start, "yyyy-MM-dd"),
         F.date_format(week_end(week_start), "yyyy-MM-dd"),
     )
+    return F.when(week_start.isNotNull(), label)
 
 
 def mondays(first: dt.date, last: dt.date) -> list[dt.date]:

@@ -12,9 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.silver import (
+    SILVER_BENEFITS_SQL,
+    SILVER_COMPANIES_SQL,
+    SILVER_COMPANY_INDUSTRIES_SQL,
+    SILVER_COMPANY_SPECIALITIES_SQL,
+    SILVER_EMPLOYEE_COUNTS_SQL,
+    SILVER_INDUSTRIES_SQL,
+    SILVER_JOB_INDUSTRIES_SQL,
+    SILVER_JOB_SKILLS_SQL,
+    SILVER_POSTINGS_SQL,
+    SILVER_SALARIES_SQL,
+    SILVER_SKILLS_SQL,
+)
 from hirelake.schemas import POSTINGS, POSTINGS_PAY_COLUMNS
 
 FACT_POSTINGS_COLUMNS = [c for c in POSTINGS.names if c not in POSTINGS_PAY_COLUMNS]
+# Partition columns of weekly datasets pass through publishing unchanged.
+PASS_THROUGH = ("week_start",)
+
+
+def _passed(df: DataFrame) -> list[str]:
+    return [c for c in PASS_THROUGH if c in df.columns]
 
 
 def dim_job_skills(silver_job_skills: DataFrame, silver_skills: DataFrame) -> DataFrame:
@@ -74,7 +93,8 @@ def dim_company_specialities(silver_company_specialities: DataFrame) -> DataFram
 
 
 def dim_employee_counts(silver_employee_counts: DataFrame) -> DataFrame:
-    return silver_employee_counts.select("company_id", "employee_count", "follower_count", "time_recorded")
+    df = silver_employee_counts
+    return df.select("company_id", "employee_count", "follower_count", "time_recorded", *_passed(df))
 
 
 def fact_companies(silver_companies: DataFrame) -> DataFrame:
@@ -85,5 +105,42 @@ def fact_companies(silver_companies: DataFrame) -> DataFrame:
 
 def fact_postings(silver_postings: DataFrame) -> DataFrame:
     """Silver postings without their pay columns; repeats are not removed again."""
-    extra = [c for c in silver_postings.columns if c not in POSTINGS.names]
-    return silver_postings.select(FACT_POSTINGS_COLUMNS + extra)
+    return silver_postings.select(FACT_POSTINGS_COLUMNS + _passed(silver_postings))
+
+
+# DuckDB reference SQL over the raw tables for each gold dataset.
+DIM_JOB_SKILLS_SQL = f"""
+SELECT DISTINCT js.job_id, js.skill_abr, sk.skill_name
+FROM ({SILVER_JOB_SKILLS_SQL}) js LEFT JOIN ({SILVER_SKILLS_SQL}) sk ON js.skill_abr = sk.skill_abr
+"""
+
+DIM_JOB_INDUSTRIES_SQL = f"""
+SELECT DISTINCT ji.job_id, ji.industry_id, i.industry_name
+FROM ({SILVER_JOB_INDUSTRIES_SQL}) ji LEFT JOIN ({SILVER_INDUSTRIES_SQL}) i ON ji.industry_id = i.industry_id
+"""
+
+DIM_COMPANY_INDUSTRIES_SQL = f"""
+SELECT DISTINCT ci.company_id, i.industry_id, i.industry_name
+FROM ({SILVER_COMPANY_INDUSTRIES_SQL}) ci JOIN ({SILVER_INDUSTRIES_SQL}) i ON ci.industry = i.industry_name
+WHERE i.industry_name <> ''
+"""
+
+DIM_JOB_BENEFITS_SQL = SILVER_BENEFITS_SQL
+DIM_JOB_SALARIES_SQL = SILVER_SALARIES_SQL
+DIM_COMPANY_SPECIALITIES_SQL = SILVER_COMPANY_SPECIALITIES_SQL
+DIM_EMPLOYEE_COUNTS_SQL = SILVER_EMPLOYEE_COUNTS_SQL
+FACT_COMPANIES_SQL = SILVER_COMPANIES_SQL
+
+FACT_POSTINGS_SQL = f"SELECT {', '.join(FACT_POSTINGS_COLUMNS)} FROM ({SILVER_POSTINGS_SQL}) s"
+
+GOLD_SQL = {
+    "dim_job_skills": DIM_JOB_SKILLS_SQL,
+    "dim_job_industries": DIM_JOB_INDUSTRIES_SQL,
+    "dim_company_industries": DIM_COMPANY_INDUSTRIES_SQL,
+    "dim_job_benefits": DIM_JOB_BENEFITS_SQL,
+    "dim_job_salaries": DIM_JOB_SALARIES_SQL,
+    "dim_company_specialities": DIM_COMPANY_SPECIALITIES_SQL,
+    "dim_employee_counts": DIM_EMPLOYEE_COUNTS_SQL,
+    "fact_companies": FACT_COMPANIES_SQL,
+    "fact_postings": FACT_POSTINGS_SQL,
+}

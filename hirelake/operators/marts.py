@@ -21,6 +21,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirelake.operators.gold import (
+    DIM_JOB_INDUSTRIES_SQL,
+    DIM_JOB_SALARIES_SQL,
+    DIM_JOB_SKILLS_SQL,
+    FACT_POSTINGS_SQL,
+)
+
 WEIGHT = "_w"
 
 
@@ -199,3 +206,81 @@ def build_marts(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "industry_salary": industry_salary(fact, gold["dim_job_industries"], salaries),
         "hiring_trend_by_location": hiring_trend_by_location(fact, salaries),
     }
+
+
+# DuckDB reference SQL over the raw tables.  Each mart is stated directly over
+# the joined rows, without the per-job reduction the Spark plans use.
+GOLD_CTES_SQL = f"""
+WITH fact_postings AS ({FACT_POSTINGS_SQL}),
+dim_job_salaries AS ({DIM_JOB_SALARIES_SQL}),
+dim_job_skills AS ({DIM_JOB_SKILLS_SQL}),
+dim_job_industries AS ({DIM_JOB_INDUSTRIES_SQL})
+"""
+
+
+def _mean_sql(c: str) -> str:
+    return f"CAST(SUM({c}) AS DOUBLE) / NULLIF(COUNT({c}), 0)"
+
+
+def _salary_stats_sql(key: str, joins: str) -> str:
+    return f"""{GOLD_CTES_SQL}
+SELECT {key}, {_mean_sql('s.med_salary')} AS avg_salary,
+  CAST(MIN(s.min_salary) AS DOUBLE) AS min_salary, CAST(MAX(s.max_salary) AS DOUBLE) AS max_salary
+FROM fact_postings p {joins}
+GROUP BY {key}
+ORDER BY avg_salary DESC NULLS FIRST, {key} ASC NULLS LAST
+"""
+
+
+TOP_COMPANIES_HIRING_SQL = f"""{GOLD_CTES_SQL}
+SELECT company_name, COUNT(*) AS num_postings FROM fact_postings
+GROUP BY company_name
+ORDER BY num_postings DESC NULLS FIRST, company_name ASC NULLS LAST
+LIMIT 20
+"""
+
+SALARY_BY_TITLE_SQL = _salary_stats_sql("title", "JOIN dim_job_salaries s ON p.job_id = s.job_id")
+SALARY_BY_LOCATION_SQL = _salary_stats_sql("location", "JOIN dim_job_salaries s ON p.job_id = s.job_id")
+SALARY_BY_SKILL_SQL = _salary_stats_sql(
+    "skill_name",
+    "JOIN dim_job_skills k ON p.job_id = k.job_id JOIN dim_job_salaries s ON p.job_id = s.job_id",
+)
+
+SKILLS_DEMAND_SQL = f"""{GOLD_CTES_SQL}
+SELECT skill_name, COUNT(*) AS demand_count FROM dim_job_skills
+GROUP BY skill_name
+ORDER BY demand_count DESC NULLS FIRST, skill_name ASC NULLS LAST
+"""
+
+INDUSTRY_SALARY_SQL = f"""{GOLD_CTES_SQL}
+SELECT i.industry_name, COUNT(DISTINCT p.job_id) AS total_jobs,
+  {_mean_sql('s.med_salary')} AS avg_median_salary,
+  {_mean_sql('s.min_salary')} AS avg_min_salary,
+  {_mean_sql('s.max_salary')} AS avg_max_salary
+FROM fact_postings p
+JOIN dim_job_industries i ON p.job_id = i.job_id
+JOIN dim_job_salaries s ON p.job_id = s.job_id
+GROUP BY i.industry_name
+ORDER BY avg_median_salary DESC NULLS FIRST, i.industry_name ASC NULLS LAST
+"""
+
+HIRING_TREND_BY_LOCATION_SQL = f"""{GOLD_CTES_SQL}
+SELECT p.location, COUNT(DISTINCT p.job_id) AS total_jobs, {_mean_sql('s.med_salary')} AS avg_salary
+FROM fact_postings p LEFT JOIN dim_job_salaries s ON p.job_id = s.job_id
+GROUP BY p.location
+ORDER BY total_jobs DESC NULLS FIRST, p.location ASC NULLS LAST
+"""
+
+SKILLS_DEMAND_TOP20_SQL = SKILLS_DEMAND_SQL + "LIMIT 20\n"
+INDUSTRY_SALARY_TOP10_SQL = INDUSTRY_SALARY_SQL + "LIMIT 10\n"
+HIRING_BY_LOCATION_TOP10_SQL = HIRING_TREND_BY_LOCATION_SQL + "LIMIT 10\n"
+
+MART_SQL = {
+    "top_companies_hiring": TOP_COMPANIES_HIRING_SQL,
+    "salary_by_title": SALARY_BY_TITLE_SQL,
+    "salary_by_location": SALARY_BY_LOCATION_SQL,
+    "salary_by_skill": SALARY_BY_SKILL_SQL,
+    "skills_demand": SKILLS_DEMAND_SQL,
+    "industry_salary": INDUSTRY_SALARY_SQL,
+    "hiring_trend_by_location": HIRING_TREND_BY_LOCATION_SQL,
+}

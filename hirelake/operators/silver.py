@@ -17,6 +17,12 @@ from hirelake.functions.text import strip_line_breaks, unquote_first_span
 from hirelake.schemas import COMPANIES, POSTINGS
 
 _ADDRESS_COLUMNS = ("state", "country", "city", "address")
+# Partition columns of weekly datasets pass through cleaning unchanged.
+PASS_THROUGH = ("week_start",)
+
+
+def _passed(df: DataFrame) -> list[str]:
+    return [c for c in PASS_THROUGH if c in df.columns]
 
 
 def clean_companies(df: DataFrame) -> DataFrame:
@@ -26,15 +32,15 @@ def clean_companies(df: DataFrame) -> DataFrame:
         F.col("zip_code").isNull() | (F.col("zip_code") == "0"), F.lit("")
     ).otherwise(F.col("zip_code"))
     cols = [c for c in COMPANIES.names if c != "company_size"]
-    return df.withColumns(replaced).select(cols)
+    return df.withColumns(replaced).select(cols + _passed(df))
 
 
 def clean_company_industries(df: DataFrame) -> DataFrame:
-    return df.select("company_id", unquote_first_span(F.col("industry")).alias("industry"))
+    return df.select("company_id", unquote_first_span(F.col("industry")).alias("industry"), *_passed(df))
 
 
 def clean_company_specialities(df: DataFrame) -> DataFrame:
-    return df.select("company_id", unquote_first_span(F.col("speciality")).alias("speciality"))
+    return df.select("company_id", unquote_first_span(F.col("speciality")).alias("speciality"), *_passed(df))
 
 
 def clean_employee_counts(df: DataFrame) -> DataFrame:
@@ -44,23 +50,24 @@ def clean_employee_counts(df: DataFrame) -> DataFrame:
         "employee_count",
         "follower_count",
         (F.col("time_recorded") * F.lit(1000)).alias("time_recorded"),
+        *_passed(df),
     )
 
 
 def clean_job_skills(df: DataFrame) -> DataFrame:
-    return df.select("job_id", strip_line_breaks(F.col("skill_abr")).alias("skill_abr"))
+    return df.select("job_id", strip_line_breaks(F.col("skill_abr")).alias("skill_abr"), *_passed(df))
 
 
 def clean_benefits(df: DataFrame) -> DataFrame:
-    return df.select("job_id", "inferred", "benefit_type")
+    return df.select("job_id", "inferred", "benefit_type", *_passed(df))
 
 
 def clean_industries(df: DataFrame) -> DataFrame:
-    return df.select("industry_id", unquote_first_span(F.col("industry_name")).alias("industry_name"))
+    return df.select("industry_id", unquote_first_span(F.col("industry_name")).alias("industry_name"), *_passed(df))
 
 
 def clean_job_industries(df: DataFrame) -> DataFrame:
-    return df.select("job_id", "industry_id")
+    return df.select("job_id", "industry_id", *_passed(df))
 
 
 def clean_salaries(df: DataFrame) -> DataFrame:
@@ -74,19 +81,21 @@ def clean_salaries(df: DataFrame) -> DataFrame:
         "pay_period",
         "currency",
         "compensation_type",
+        *_passed(df),
     )
 
 
 def clean_skills(df: DataFrame) -> DataFrame:
     """Skill names keep their CR and LF characters; only job skill codes lose them."""
-    return df.select("skill_abr", "skill_name")
+    return df.select("skill_abr", "skill_name", *_passed(df))
 
 
 def clean_postings(df: DataFrame) -> DataFrame:
     """Postings without a company name are dropped (' ' is a name); medians imputed."""
     med = impute_median(F.col("med_salary"), F.col("min_salary"), F.col("max_salary"))
     kept = df.where(F.col("company_name").isNotNull() & (F.col("company_name") != ""))
-    return kept.select([med.alias(c) if c == "med_salary" else F.col(c) for c in POSTINGS.names])
+    cols = [med.alias(c) if c == "med_salary" else F.col(c) for c in POSTINGS.names]
+    return kept.select(cols + [F.col(c) for c in _passed(df)])
 
 
 # silver dataset -> (source table, cleaning step before repeat removal)
@@ -157,3 +166,83 @@ def silver_skills(df: DataFrame) -> DataFrame:
 def silver_postings(df: DataFrame) -> DataFrame:
     return clean_postings(df).distinct()
 
+
+
+# DuckDB reference SQL over the raw tables: an independent statement of each
+# silver dataset that the tests compare with the Spark plans.
+def _unquote_sql(c: str) -> str:
+    return f"""COALESCE(NULLIF(regexp_extract({c}, '"([^"]+)"', 1), ''), {c})"""
+
+
+MEDIAN_IMPUTED_SQL = (
+    "CASE WHEN med_salary = 0 THEN CAST((max_salary + min_salary) * 0.5 AS DECIMAL(16,3)) "
+    "ELSE CAST(med_salary AS DECIMAL(16,3)) END"
+)
+
+SILVER_COMPANIES_SQL = """
+SELECT DISTINCT company_id, name, description,
+  CASE WHEN state = '0' THEN '' ELSE state END AS state,
+  CASE WHEN country = '0' THEN '' ELSE country END AS country,
+  CASE WHEN city = '0' THEN '' ELSE city END AS city,
+  CASE WHEN zip_code IS NULL OR zip_code = '0' THEN '' ELSE zip_code END AS zip_code,
+  CASE WHEN address = '0' THEN '' ELSE address END AS address,
+  url
+FROM companies
+"""
+
+SILVER_COMPANY_INDUSTRIES_SQL = f"""
+SELECT DISTINCT company_id, {_unquote_sql('industry')} AS industry FROM company_industries
+"""
+
+SILVER_COMPANY_SPECIALITIES_SQL = f"""
+SELECT DISTINCT company_id, {_unquote_sql('speciality')} AS speciality FROM company_specialities
+"""
+
+SILVER_EMPLOYEE_COUNTS_SQL = """
+SELECT DISTINCT company_id, employee_count, follower_count, time_recorded * 1000 AS time_recorded
+FROM employee_counts
+"""
+
+SILVER_JOB_SKILLS_SQL = """
+SELECT DISTINCT job_id, regexp_replace(skill_abr, '[\\r\\n]', '', 'g') AS skill_abr FROM job_skills
+"""
+
+SILVER_BENEFITS_SQL = "SELECT DISTINCT job_id, inferred, benefit_type FROM benefits"
+
+SILVER_INDUSTRIES_SQL = f"""
+SELECT DISTINCT industry_id, {_unquote_sql('industry_name')} AS industry_name FROM industries
+"""
+
+SILVER_JOB_INDUSTRIES_SQL = "SELECT DISTINCT job_id, industry_id FROM job_industries"
+
+SILVER_SALARIES_SQL = f"""
+SELECT DISTINCT salary_id, job_id, max_salary, {MEDIAN_IMPUTED_SQL} AS med_salary, min_salary,
+  pay_period, currency, compensation_type
+FROM salaries
+"""
+
+SILVER_SKILLS_SQL = "SELECT DISTINCT skill_abr, skill_name FROM skills"
+
+SILVER_POSTINGS_COLUMNS_SQL = ", ".join(
+    f"{MEDIAN_IMPUTED_SQL} AS med_salary" if c == "med_salary" else c for c in POSTINGS.names
+)
+
+SILVER_POSTINGS_SQL = f"""
+SELECT DISTINCT {SILVER_POSTINGS_COLUMNS_SQL}
+FROM postings
+WHERE company_name IS NOT NULL AND company_name <> ''
+"""
+
+SILVER_SQL = {
+    "silver_companies": SILVER_COMPANIES_SQL,
+    "silver_company_industries": SILVER_COMPANY_INDUSTRIES_SQL,
+    "silver_company_specialities": SILVER_COMPANY_SPECIALITIES_SQL,
+    "silver_employee_counts": SILVER_EMPLOYEE_COUNTS_SQL,
+    "silver_job_skills": SILVER_JOB_SKILLS_SQL,
+    "silver_benefits": SILVER_BENEFITS_SQL,
+    "silver_industries": SILVER_INDUSTRIES_SQL,
+    "silver_job_industries": SILVER_JOB_INDUSTRIES_SQL,
+    "silver_salaries": SILVER_SALARIES_SQL,
+    "silver_skills": SILVER_SKILLS_SQL,
+    "silver_postings": SILVER_POSTINGS_SQL,
+}

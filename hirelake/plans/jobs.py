@@ -13,10 +13,19 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from hirelake.functions.weeks import mondays, parse_monday
+from hirelake.operators import analysis, components, estimate, ingest, sketches
+from hirelake.operators import bronze as b
 from hirelake.operators import marts as m
-from hirelake.plans import model
+from hirelake.operators import silver as silver_ops
+from hirelake.plans import layers, model
+from hirelake.schemas import POSTINGS_PAY_COLUMNS, RAW_TABLES, SNAPSHOT_TABLES
 from hirelake.session import run_folder
+from hirelake.sinks.schema import conform, schema_mapping
+from hirelake.sinks.tables import upsert_table
 from hirelake.sources.lake import Lake
 from hirelake.sources.tables import RawTables
 
@@ -187,3 +196,227 @@ def industry_salary_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hiring_by_location_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = _mart_inputs(spark, tables_dir)
     return m.hiring_by_location_top(g["fact_postings"], g["dim_job_salaries"], 10)
+
+
+# bronze and the weekly calendar
+def bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the nine unpartitioned tables into bronze; report rows and columns per table."""
+    raw, lake = _raw(spark, tables_dir), _lake(spark, "bronze_snapshot")
+    written = layers.write_bronze(raw, lake, SNAPSHOT_TABLES)
+    rows = [(w.table_name, w.rows, ",".join(RAW_TABLES[w.table_name].names)) for w in written]
+    return spark.createDataFrame(rows, "table_name string, rows_written bigint, columns string")
+
+
+def _weekly_extract(spark: SparkSession, tables_dir: str, table: str, week: str | dt.date) -> DataFrame:
+    raw, lake = _raw(spark, tables_dir), _lake(spark, f"bronze_{table}_week")
+    monday = parse_monday(week)
+    lake.write_weeks(f"bronze_{table}", b.extract_week(raw[table], table, monday), [monday])
+    return lake.read_weeks(f"bronze_{table}", RAW_TABLES[table].schema, monday)
+
+
+def bronze_postings_week(spark: SparkSession, tables_dir: str, week: str | dt.date = DEFAULT_WEEK) -> DataFrame:
+    """One week of postings by original listing time, stored as that week's bronze partition."""
+    return _weekly_extract(spark, tables_dir, "postings", week)
+
+
+def bronze_employee_counts_week(
+    spark: SparkSession, tables_dir: str, week: str | dt.date = DEFAULT_WEEK
+) -> DataFrame:
+    """One week of employee count snapshots by recording time (seconds), stored in bronze."""
+    return _weekly_extract(spark, tables_dir, "employee_counts", week)
+
+
+def bronze_postings_full(spark: SparkSession, tables_dir: str, week: str | dt.date | None = None) -> DataFrame:
+    """With no week, the whole postings table copied into bronze, replacing the earlier copy."""
+    raw, lake = _raw(spark, tables_dir), _lake(spark, "bronze_postings_full")
+    df = b.extract_week(raw["postings"], "postings", week)
+    lake.write("bronze", "postings", df)
+    return lake.read("bronze", "postings", df.schema)
+
+
+def bronze_postings_day(spark: SparkSession, tables_dir: str, day: str | dt.date = DEFAULT_WEEK) -> DataFrame:
+    """One UTC day of postings by original listing time."""
+    return b.extract_day(_raw(spark, tables_dir)["postings"], "postings", day)
+
+
+def week_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every posting with its Monday-start week and partition name."""
+    return b.assign_weeks(_raw(spark, tables_dir)["postings"])
+
+
+def lake_read_week(spark: SparkSession, tables_dir: str, week: str | dt.date | None = None) -> DataFrame:
+    """Store every calendar week of bronze postings, then read one week (or all) back."""
+    raw, lake = _raw(spark, tables_dir), _lake(spark, "lake_read_week")
+    weeks = mondays(CALENDAR_FIRST_WEEK, CALENDAR_LAST_WEEK)
+    extracted = b.extract_weeks(raw["postings"], "postings", weeks[0], weeks[-1])
+    lake.write_weeks(layers.WEEKLY_DATASETS["postings"][0], extracted, weeks)
+    return lake.read_weeks(layers.WEEKLY_DATASETS["postings"][0], RAW_TABLES["postings"].schema, week)
+
+
+def weekly_postings_refresh(spark: SparkSession, tables_dir: str, week: str | dt.date = DEFAULT_WEEK) -> DataFrame:
+    """Refresh one week of postings through bronze, silver and gold; return the gold week."""
+    raw, lake = _raw(spark, tables_dir), _lake(spark, "weekly_postings_refresh")
+    layers.refresh_week(raw, lake, "postings", week)
+    return lake.read_weeks(layers.WEEKLY_DATASETS["postings"][2], _gold_postings_schema(), week)
+
+
+def _gold_postings_schema():
+    return StructType([f for f in RAW_TABLES["postings"].schema.fields if f.name not in POSTINGS_PAY_COLUMNS])
+
+
+def weekly_employee_counts_refresh(
+    spark: SparkSession, tables_dir: str, week: str | dt.date = DEFAULT_WEEK
+) -> DataFrame:
+    """Refresh one week of employee counts through bronze, silver and gold; return the gold week."""
+    raw, lake = _raw(spark, tables_dir), _lake(spark, "weekly_employee_counts_refresh")
+    layers.refresh_week(raw, lake, "employee_counts", week)
+    return lake.read_weeks(layers.WEEKLY_DATASETS["employee_counts"][2], RAW_TABLES["employee_counts"].schema, week)
+
+
+def week_backfill(
+    spark: SparkSession,
+    tables_dir: str,
+    first: str | dt.date = CALENDAR_FIRST_WEEK,
+    last: str | dt.date = CALENDAR_LAST_WEEK,
+) -> DataFrame:
+    """Refresh a range of weeks in the six weekly datasets; rows per dataset and week."""
+    return layers.week_backfill(_raw(spark, tables_dir), _lake(spark, "week_backfill"), first, last)
+
+
+# whole-flow refreshes
+def static_layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.refresh_static_layers(_raw(spark, tables_dir), _lake(spark, "static_layers_refresh"))
+
+
+def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.full_refresh(_raw(spark, tables_dir), _lake(spark, "full_refresh"))
+
+
+def marts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.build_marts(_raw(spark, tables_dir), _lake(spark, "marts_build"))
+
+
+def warehouse_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model gold from the raw tables, then publish it under serving names."""
+    raw, lake = _raw(spark, tables_dir), _lake(spark, "warehouse_publish")
+    layers.write_gold_from_raw(raw, lake, tuple(model.GOLD_INPUTS))
+    return layers.publish_serving(lake, CALENDAR_FIRST_WEEK, CALENDAR_LAST_WEEK)
+
+
+def write_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.write_silver_with_metrics(_raw(spark, tables_dir), _lake(spark, "write_metrics"))
+
+
+def dedup_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before and after exact-repeat removal for each silver dataset."""
+    raw = _raw(spark, tables_dir)
+    return analysis.dedup_audit(analysis.cleaned_inputs(lambda t: raw[t], silver_ops.CLEANERS))
+
+
+# raw ingest
+def raw_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.load_raw(_raw(spark, tables_dir), _lake(spark, "raw_load"))
+
+
+def load_coerce_patch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The repair file's text fields converted to the postings types."""
+    return ingest.coerce_postings_patch(_raw(spark, tables_dir).raw("postings_patch"))
+
+
+def load_first_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benefits keyed on job_id alone: the first row per job in table order."""
+    spec = RAW_TABLES["benefits"]
+    return ingest.first_per_key(_raw(spark, tables_dir).ordered("benefits"), ("job_id",), spec.names)
+
+
+def _patch_first_per_job(raw: RawTables) -> DataFrame:
+    ordered = raw.spark.read.parquet(f"{raw.folder}/postings_patch.parquet").select(
+        "*",
+        F.col("_metadata.file_path").alias(ingest.ORDER_COLUMNS[0]),
+        F.col("_metadata.row_index").alias(ingest.ORDER_COLUMNS[1]),
+    )
+    coerced = ingest.coerce_postings_patch(ordered, keep_order=True)
+    return ingest.first_per_key(coerced, ("job_id",), RAW_TABLES["postings"].names)
+
+
+def postings_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load postings (first row per job_id), apply the repair file in place, return the table."""
+    raw, lake = _raw(spark, tables_dir), _lake(spark, "postings_repair")
+    spec = RAW_TABLES["postings"]
+    lake.write("loaded", "postings", ingest.load_table(raw.ordered("postings"), spec))
+    base = lake.read("loaded", "postings", spec.schema)
+    lake.replace("loaded", "postings", ingest.repair_postings(base, _patch_first_per_job(raw)))
+    return lake.read("loaded", "postings", spec.schema)
+
+
+def fk_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return ingest.fk_orphans({t: raw[t] for t in RAW_TABLES})
+
+
+# table maintenance
+def table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert the converted repair rows into a stored copy of postings by job_id."""
+    raw, lake = _raw(spark, tables_dir), _lake(spark, "table_upsert")
+    lake.write("loaded", "postings", raw["postings"])
+    batch = ingest.coerce_postings_patch(raw.raw("postings_patch"))
+    upsert_table(batch, lake.path("loaded", "postings"), ["job_id"])
+    return lake.read("loaded", "postings", RAW_TABLES["postings"].schema)
+
+
+def schema_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The analytic-store type of every postings column."""
+    return schema_mapping(spark, _raw(spark, tables_dir)["postings"].schema)
+
+
+# Target of the schema-conforming job: two required ids, a title, views as a
+# float and a region column postings do not have.
+CONFORM_TARGET = StructType(
+    [
+        StructField("job_id", LongType(), False),
+        StructField("company_id", LongType(), False),
+        StructField("title", StringType(), True),
+        StructField("views", DoubleType(), True),
+        StructField("region", StringType(), True),
+    ]
+)
+
+
+def schema_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return conform(_raw(spark, tables_dir)["postings"], CONFORM_TARGET)
+
+
+# analyses
+def weekly_hiring_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.weekly_hiring_volume(_silver(spark, tables_dir, "silver_postings"))
+
+
+def company_latest_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analysis.company_latest_headcount(_silver(spark, tables_dir, "silver_employee_counts"))
+
+
+def approx_jobs_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_jobs_by_location(_gold(spark, tables_dir, "fact_postings"))
+
+
+def approx_median_salary_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g = _mart_inputs(spark, tables_dir)
+    return sketches.approx_median_salary_by_title(g["fact_postings"], g["dim_job_salaries"])
+
+
+def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_skills(_gold(spark, tables_dir, "dim_job_skills"))
+
+
+def company_name_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    return components.company_name_components(raw["companies"], raw["postings"])
+
+
+def salary_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated yearly pay for postings without pay, learned from those with pay."""
+    return estimate.salary_estimate(
+        _silver(spark, tables_dir, "silver_postings"),
+        _silver(spark, tables_dir, "silver_salaries"),
+        _gold(spark, tables_dir, "dim_job_skills"),
+    )
