@@ -84,3 +84,14 @@ def mondays(first: dt.date, last: dt.date) -> list[dt.date]:
         raise ValueError(f"first week {first} is after last week {last}")
     n = (last - first).days // 7
     return [first + dt.timedelta(days=7 * i) for i in range(n + 1)]
+
+
+def week_start_sql(column: str, unit_ms: int = 1) -> str:
+    """DuckDB SQL for week_start_of: the Monday on or before the value's UTC date."""
+    ms = f"({column} * {unit_ms})" if unit_ms != 1 else column
+    monday = f"(DATE '1970-01-01' + CAST(floor((floor({ms} / {MS_PER_DAY}) + 3) / 7) * 7 - 3 AS INTEGER))"
+    return f"(CASE WHEN {ms} >= {CALENDAR_START_MS} THEN {monday} END)"
+
+
+def bounds_sql(column: str, low: int, high: int) -> str:
+    return f"{column} BETWEEN {low} AND {high}"

@@ -7,7 +7,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirelake.functions.weeks import week_start_of
+from hirelake.functions.weeks import week_start_of, week_start_sql
+from hirelake.operators.silver import SILVER_EMPLOYEE_COUNTS_SQL, SILVER_POSTINGS_SQL, SILVER_SQL
 
 
 def weekly_hiring_volume(silver_postings: DataFrame) -> DataFrame:
@@ -90,3 +91,45 @@ def dedup_audit(cleaned: dict[str, DataFrame]) -> DataFrame:
 
 def cleaned_inputs(source: Callable[[str], DataFrame], cleaners: dict) -> dict[str, DataFrame]:
     return {name: clean(source(table)) for name, (table, clean) in cleaners.items()}
+
+
+# DuckDB reference SQL over the raw tables.
+WEEKLY_HIRING_VOLUME_SQL = f"""
+WITH s AS ({SILVER_POSTINGS_SQL}),
+w AS (
+  SELECT {week_start_sql('original_listed_time')} AS week_start, job_id,
+    CASE WHEN company_id <> 0 THEN company_id END AS employer
+  FROM s
+)
+SELECT week_start, COUNT(*) AS postings, COUNT(DISTINCT job_id) AS distinct_jobs,
+  COUNT(DISTINCT employer) AS distinct_companies
+FROM w WHERE week_start IS NOT NULL GROUP BY week_start ORDER BY week_start
+"""
+
+COMPANY_LATEST_HEADCOUNT_SQL = f"""
+WITH s AS ({SILVER_EMPLOYEE_COUNTS_SQL}),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY company_id ORDER BY time_recorded DESC NULLS LAST,
+    employee_count DESC NULLS LAST, follower_count DESC NULLS LAST) AS rn
+  FROM s
+),
+n AS (SELECT company_id, COUNT(DISTINCT time_recorded) AS snapshots FROM s GROUP BY company_id)
+SELECT r.company_id, r.employee_count, r.follower_count, r.time_recorded, n.snapshots
+FROM r JOIN n ON r.company_id IS NOT DISTINCT FROM n.company_id
+WHERE r.rn = 1
+"""
+
+
+def _audit_row_sql(name: str, silver_sql: str) -> str:
+    cleaned = silver_sql.replace("SELECT DISTINCT", "SELECT", 1)
+    return (
+        f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM ({cleaned}) c) AS rows_before, "
+        f"(SELECT COUNT(*) FROM ({silver_sql}) d) AS rows_after"
+    )
+
+
+DEDUP_AUDIT_SQL = (
+    "SELECT table_name, rows_before, rows_after, rows_before - rows_after AS removed FROM (\n"
+    + "\nUNION ALL\n".join(_audit_row_sql(n, q) for n, q in SILVER_SQL.items())
+    + "\n) a"
+)

@@ -18,6 +18,7 @@ from hirelake.functions.weeks import (
     week_bounds_ms,
     week_end,
     week_start_of,
+    week_start_sql,
 )
 from hirelake.schemas import RAW_TABLES, TableSpec
 
@@ -77,3 +78,42 @@ def assign_weeks(postings: DataFrame) -> DataFrame:
         week_end(week).alias("week_end"),
         partition_label(week).alias("partition"),
     )
+
+
+# DuckDB reference SQL over the raw tables, for the default week (2024-01-01).
+_WEEK = dt.date(2024, 1, 1)
+_P_LOW, _P_HIGH = week_bounds_ms(_WEEK)
+_E_LOW, _E_HIGH = week_bounds_ms(_WEEK, 1000)
+_D_LOW, _D_HIGH = day_bounds_ms(_WEEK)
+_FIRST_LOW, _ = week_bounds_ms(dt.date(2023, 1, 2))
+_, _LAST_HIGH = week_bounds_ms(dt.date(2024, 12, 23))
+_POSTINGS_WEEK = week_start_sql("original_listed_time")
+
+WEEK_ASSIGN_SQL = f"""
+SELECT job_id, original_listed_time, {_POSTINGS_WEEK} AS week_start,
+  {_POSTINGS_WEEK} + 7 AS week_end,
+  strftime({_POSTINGS_WEEK}, '%Y-%m-%d') || '_to_' || strftime({_POSTINGS_WEEK} + 7, '%Y-%m-%d') AS partition
+FROM postings
+"""
+
+BRONZE_POSTINGS_WEEK_SQL = f"""
+SELECT *, DATE '{_WEEK}' AS week_start FROM postings
+WHERE original_listed_time BETWEEN {_P_LOW} AND {_P_HIGH}
+"""
+
+BRONZE_EMPLOYEE_COUNTS_WEEK_SQL = f"""
+SELECT *, DATE '{_WEEK}' AS week_start FROM employee_counts
+WHERE time_recorded BETWEEN {_E_LOW} AND {_E_HIGH}
+"""
+
+BRONZE_POSTINGS_FULL_SQL = "SELECT * FROM postings"
+
+BRONZE_POSTINGS_DAY_SQL = f"""
+SELECT *, DATE '{_WEEK}' AS day FROM postings WHERE original_listed_time BETWEEN {_D_LOW} AND {_D_HIGH}
+"""
+
+# Every calendar week from 2023-01-02 to 2024-12-23, read back whole.
+LAKE_READ_WEEK_SQL = f"""
+SELECT *, {_POSTINGS_WEEK} AS week_start FROM postings
+WHERE original_listed_time BETWEEN {_FIRST_LOW} AND {_LAST_HIGH}
+"""

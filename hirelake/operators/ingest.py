@@ -102,3 +102,38 @@ def fk_orphans(tables: dict[str, DataFrame]) -> DataFrame:
         out = out.unionByName(r)
     return out
 
+
+
+# DuckDB reference SQL over the raw tables.
+def _orphans_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    return f"""
+SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table,
+  COUNT(*) AS orphan_rows, COUNT(DISTINCT c.{column}) AS orphan_keys
+FROM {child} c
+WHERE c.{column} IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM {parent} p WHERE p.{parent_column} = c.{column})"""
+
+
+FK_ORPHANS_SQL = "\nUNION ALL".join(
+    _orphans_sql(fk.child_table, fk.child_column, fk.parent_table, fk.parent_column) for fk in FOREIGN_KEYS
+)
+
+_SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "tinyint": "TINYINT", "decimal(15,2)": "DECIMAL(15,2)"}
+
+
+def _lenient_sql(c: str, dtype: str, length: int | None) -> str:
+    blank = f"({c} IS NULL OR {c} = '' OR {c} = '\\N')"
+    if dtype == "string":
+        value = c if length is None else f"substring({c}, 1, {length})"
+        return f"CASE WHEN {blank} THEN '' ELSE {value} END"
+    scale = 2 if dtype.startswith("decimal") else 0
+    target = _SQL_TYPES[dtype]
+    parsed = f"TRY_CAST(round(TRY_CAST({c} AS DECIMAL(38,10)), {scale}) AS {target})"
+    return f"CASE WHEN {blank} THEN CAST(0 AS {target}) ELSE COALESCE({parsed}, CAST(0 AS {target})) END"
+
+
+LOAD_COERCE_PATCH_COLUMNS_SQL = ",\n  ".join(
+    f"{_lenient_sql(c.name, c.dtype.simpleString(), c.length)} AS {c.name}" for c in POSTINGS.columns
+)
+
+LOAD_COERCE_PATCH_SQL = f"SELECT\n  {LOAD_COERCE_PATCH_COLUMNS_SQL}\nFROM postings_patch"

@@ -420,3 +420,31 @@ def salary_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
         _silver(spark, tables_dir, "silver_salaries"),
         _gold(spark, tables_dir, "dim_job_skills"),
     )
+
+
+# DuckDB reference SQL over the raw tables.
+SCHEMA_CONFORM_SQL = """
+SELECT job_id, COALESCE(company_id, 0) AS company_id, title, CAST(views AS DOUBLE) AS views,
+  CAST(NULL AS VARCHAR) AS region
+FROM postings
+"""
+
+TABLE_UPSERT_SQL = f"""
+WITH batch AS ({ingest.LOAD_COERCE_PATCH_SQL})
+SELECT p.* FROM postings p
+WHERE p.job_id IS NULL OR NOT EXISTS (SELECT 1 FROM batch b WHERE b.job_id = p.job_id)
+UNION ALL
+SELECT * FROM batch
+"""
+
+SCHEMA_WIDEN_SQL = """
+SELECT column_name,
+  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'TINYINT' THEN 'tinyint'
+    WHEN 'SMALLINT' THEN 'smallint' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+    ELSE lower(replace(data_type, ' ', '')) END AS source_type,
+  CASE WHEN data_type IN ('BIGINT', 'INTEGER', 'TINYINT', 'SMALLINT') THEN 'Int64'
+    WHEN data_type LIKE 'DECIMAL%' OR data_type IN ('DOUBLE', 'FLOAT') THEN 'Float64'
+    WHEN data_type = 'BOOLEAN' THEN 'UInt8' ELSE 'String' END AS target_type,
+  CAST(ordinal_position AS INTEGER) AS position
+FROM information_schema.columns WHERE table_name = 'postings'
+"""

@@ -22,8 +22,9 @@ from typing import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.functions.weeks import mondays, parse_monday, week_start_of
+from hirelake.functions.weeks import mondays, parse_monday, week_bounds_ms, week_start_of, week_start_sql
 from hirelake.operators import bronze as b
+from hirelake.operators import gold as g
 from hirelake.operators import ingest
 from hirelake.operators import marts as m
 from hirelake.operators import silver as s
@@ -249,3 +250,111 @@ def publish_serving(lake: Lake, first: dt.date, last: dt.date) -> DataFrame:
 
     rows = run_concurrently([task(k, v) for k, v in SERVING_NAMES.items()])
     return lake.spark.createDataFrame(rows, "table_name string, source_table string, rows bigint")
+
+
+# DuckDB reference SQL over the raw tables for the reports of the refresh jobs.
+def _counts_sql(rows: list[tuple[tuple[str, ...], str]], labels: tuple[str, ...]) -> str:
+    """One report row per dataset: its labels and the row count of its SQL."""
+    parts = []
+    for values, sql in rows:
+        cols = ", ".join(f"'{v}' AS {name}" for v, name in zip(values, labels))
+        parts.append(f"SELECT {cols}, (SELECT COUNT(*) FROM ({sql}) q) AS rows")
+    return "\nUNION ALL\n".join(parts)
+
+
+_MART_SQL_BY_NAME = m.MART_SQL
+_BRONZE_SQL = {t: f"SELECT * FROM {t}" for t in RAW_TABLES}
+
+BRONZE_SNAPSHOT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, COUNT(*) AS rows_written, '{','.join(RAW_TABLES[t].names)}' AS columns FROM {t}"
+    for t in SNAPSHOT_TABLES
+)
+
+STATIC_LAYERS_REFRESH_SQL = _counts_sql(
+    [(("bronze", t), _BRONZE_SQL[t]) for t in SNAPSHOT_TABLES]
+    + [(("silver", n), s.SILVER_SQL[n]) for n in STATIC_SILVER]
+    + [(("gold", n), g.GOLD_SQL[n]) for n in STATIC_GOLD],
+    ("layer", "table_name"),
+)
+
+FULL_REFRESH_SQL = _counts_sql(
+    [(("bronze", t), _BRONZE_SQL[t]) for t in SNAPSHOT_TABLES + WEEKLY_TABLES]
+    + [(("silver", n), q) for n, q in s.SILVER_SQL.items()]
+    + [(("gold", n), q) for n, q in g.GOLD_SQL.items()]
+    + [(("mart", n), q) for n, q in _MART_SQL_BY_NAME.items()],
+    ("layer", "table_name"),
+)
+
+MARTS_BUILD_SQL = _counts_sql([((n,), q) for n, q in _MART_SQL_BY_NAME.items()], ("mart",))
+
+WRITE_METRICS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS table_name, (SELECT COUNT(*) FROM ({q}) c) AS records, "
+    f"'{','.join(model.silver_columns(n))}' AS columns"
+    for n, q in s.SILVER_SQL.items()
+)
+
+WAREHOUSE_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{serving}' AS table_name, '{source}' AS source_table, (SELECT COUNT(*) FROM ({g.GOLD_SQL[source]}) c) AS rows"
+    for serving, source in SERVING_NAMES.items()
+)
+
+_DEFAULT_WEEK = dt.date(2024, 1, 1)
+_PW_LOW, _PW_HIGH = week_bounds_ms(_DEFAULT_WEEK)
+_EW_LOW, _EW_HIGH = week_bounds_ms(_DEFAULT_WEEK, 1000)
+
+WEEKLY_POSTINGS_REFRESH_SQL = f"""
+SELECT {', '.join(g.FACT_POSTINGS_COLUMNS)}, DATE '{_DEFAULT_WEEK}' AS week_start
+FROM (
+  SELECT DISTINCT {s.SILVER_POSTINGS_COLUMNS_SQL} FROM postings
+  WHERE company_name IS NOT NULL AND company_name <> ''
+    AND original_listed_time BETWEEN {_PW_LOW} AND {_PW_HIGH}
+) w
+"""
+
+WEEKLY_EMPLOYEE_COUNTS_REFRESH_SQL = f"""
+SELECT DISTINCT company_id, employee_count, follower_count, time_recorded * 1000 AS time_recorded,
+  DATE '{_DEFAULT_WEEK}' AS week_start
+FROM employee_counts WHERE time_recorded BETWEEN {_EW_LOW} AND {_EW_HIGH}
+"""
+
+_BF_FIRST, _BF_LAST = dt.date(2023, 1, 2), dt.date(2024, 12, 23)
+_BF_P_LOW, _ = week_bounds_ms(_BF_FIRST)
+_, _BF_P_HIGH = week_bounds_ms(_BF_LAST)
+_BF_E_LOW, _ = week_bounds_ms(_BF_FIRST, 1000)
+_, _BF_E_HIGH = week_bounds_ms(_BF_LAST, 1000)
+_P_IN_RANGE = f"original_listed_time BETWEEN {_BF_P_LOW} AND {_BF_P_HIGH}"
+_E_IN_RANGE = f"time_recorded BETWEEN {_BF_E_LOW} AND {_BF_E_HIGH}"
+_P_WEEK = week_start_sql("original_listed_time")
+_E_WEEK = week_start_sql("time_recorded", 1000)
+
+# Rows per weekly dataset and week over the whole calendar, including empty weeks.
+WEEK_BACKFILL_SQL = f"""
+WITH weeks AS (
+  SELECT CAST(range AS DATE) AS week_start
+  FROM range(DATE '{_BF_FIRST}', DATE '{_BF_LAST + dt.timedelta(days=7)}', INTERVAL 7 DAY)
+),
+silver_p AS (
+  SELECT DISTINCT {s.SILVER_POSTINGS_COLUMNS_SQL} FROM postings
+  WHERE company_name IS NOT NULL AND company_name <> '' AND {_P_IN_RANGE}
+),
+silver_e AS (
+  SELECT DISTINCT company_id, employee_count, follower_count, time_recorded FROM employee_counts WHERE {_E_IN_RANGE}
+),
+counts AS (
+  SELECT 'bronze_postings' AS dataset, {_P_WEEK} AS week_start, COUNT(*) AS rows
+    FROM postings WHERE {_P_IN_RANGE} GROUP BY 2
+  UNION ALL SELECT 'silver_postings', {_P_WEEK}, COUNT(*) FROM silver_p GROUP BY 2
+  UNION ALL SELECT 'gold_postings', {_P_WEEK}, COUNT(*) FROM silver_p GROUP BY 2
+  UNION ALL SELECT 'bronze_employee_counts', {_E_WEEK}, COUNT(*) FROM employee_counts WHERE {_E_IN_RANGE} GROUP BY 2
+  UNION ALL SELECT 'silver_employee_counts', {_E_WEEK}, COUNT(*) FROM silver_e GROUP BY 2
+  UNION ALL SELECT 'gold_employee_counts', {_E_WEEK}, COUNT(*) FROM silver_e GROUP BY 2
+),
+datasets AS (
+  SELECT * FROM (VALUES ('bronze_postings'), ('silver_postings'), ('gold_postings'),
+    ('bronze_employee_counts'), ('silver_employee_counts'), ('gold_employee_counts')) d(dataset)
+)
+SELECT d.dataset, w.week_start, COALESCE(c.rows, 0) AS rows
+FROM datasets d CROSS JOIN weeks w
+LEFT JOIN counts c ON c.dataset = d.dataset AND c.week_start = w.week_start
+ORDER BY d.dataset, w.week_start
+"""

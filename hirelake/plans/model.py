@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from hirelake.operators import gold as g
 from hirelake.operators import silver as s
+from hirelake.schemas import RAW_TABLES
 
 Source = Callable[[str], DataFrame]
 
@@ -46,6 +47,14 @@ GOLD_BUILDERS: dict[str, Callable[..., DataFrame]] = {
 MART_GOLD_INPUTS = ("fact_postings", "dim_job_salaries", "dim_job_skills", "dim_job_industries")
 
 
+def silver_columns(name: str) -> list[str]:
+    """Column names of a silver dataset, in order."""
+    table, _ = s.CLEANERS[name]
+    if name == "silver_companies":
+        return [c for c in RAW_TABLES[table].names if c != "company_size"]
+    return RAW_TABLES[table].names
+
+
 def silver_table(source: Source, name: str) -> DataFrame:
     table, _ = s.CLEANERS[name]
     return s.silver(name, source(table))

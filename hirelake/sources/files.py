@@ -9,6 +9,7 @@ so a file is one split; parallelism comes from having many files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelake.functions.coerce import lenient_select
 from hirelake.schemas import POSTINGS, TableSpec, all_string_schema
@@ -19,6 +20,8 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "enforceSchema": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
     "encoding": "UTF-8",
 }
@@ -30,8 +33,13 @@ def read_csv_text(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
 
 
 def read_csv_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """CSV files converted to the spec's declared types with the lenient load rules."""
-    return lenient_select(read_csv_text(spark, path, spec), spec)
+    """CSV files converted to the spec's declared types with the lenient load rules.
+
+    Line breaks inside quoted fields are stored as LF: a CRLF pair becomes one LF.
+    """
+    text = read_csv_text(spark, path, spec)
+    unix = text.select([F.regexp_replace(F.col(c), "\r\n", "\n").alias(c) for c in text.columns])
+    return lenient_select(unix, spec)
 
 
 def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
