@@ -31,7 +31,7 @@ from hirelake.operators import silver as s
 from hirelake.plans import model
 from hirelake.schemas import RAW_TABLES, SNAPSHOT_TABLES, WEEKLY_TABLES
 from hirelake.session import run_concurrently
-from hirelake.sinks.files import WEEK_COLUMN, WriteResult
+from hirelake.sinks.files import WEEK_COLUMN, WriteResult, observed_metrics
 from hirelake.sources.lake import Lake
 from hirelake.sources.tables import RawTables
 
@@ -192,7 +192,7 @@ def load_raw(raw: RawTables, lake: Lake) -> DataFrame:
             read_obs = Observation(f"read_{name}")
             ordered = raw.ordered(name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
             loaded = lake.write("loaded", name, ingest.load_table(ordered, RAW_TABLES[name])).rows
-            rows_read = int(read_obs.get["rows"])
+            rows_read = int(observed_metrics(read_obs).get("rows", 0))
             return (name, rows_read, loaded, rows_read - loaded)
 
         return run

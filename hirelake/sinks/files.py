@@ -25,6 +25,21 @@ class WriteResult:
     columns: tuple[str, ...]
 
 
+def observed_metrics(obs: Observation) -> dict:
+    """The metrics an Observation collected during its action.
+
+    When the action's input has no partitions at all (for example a week whose
+    partitions were all pruned), no task runs and Spark reports no metrics;
+    such a write wrote no rows, so the result is an empty dict.
+    """
+    try:
+        return dict(obs.get)
+    except Exception as err:
+        if "toPyRow" in str(err):
+            return {}
+        raise
+
+
 def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
     obs = Observation(f"write_{uuid.uuid4().hex}")
     return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
@@ -34,17 +49,25 @@ def write_dataset(df: DataFrame, path: str, mode: str = "overwrite") -> WriteRes
     """Write df as a Parquet dataset at path, replacing it by default."""
     observed, obs = _observed(df)
     observed.write.mode(mode).option("partitionOverwriteMode", "static").parquet(path)
-    return WriteResult(path, int(obs.get["rows"]), tuple(df.columns))
+    return WriteResult(path, int(observed_metrics(obs).get("rows", 0)), tuple(df.columns))
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _filesystem(spark, path)
+    return bool(fs.exists(hadoop_path))
 
 
 def stored_weeks(spark: SparkSession, path: str, week_col: str = WEEK_COLUMN) -> set[dt.date]:
     """Week partitions that hold files in a week-partitioned dataset (file listing only)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception as err:  # a dataset that was never written has no weeks
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return set()
-        raise
+    if not path_exists(spark, path):
+        return set()
+    files = spark.read.parquet(path).inputFiles()
     pattern = re.compile(rf"/{re.escape(week_col)}=(\d{{4}}-\d{{2}}-\d{{2}})/")
     weeks = set()
     for f in files:
@@ -82,7 +105,7 @@ def write_weeks(
         .partitionBy(week_col)
         .parquet(path)
     )
-    metrics = obs.get
+    metrics = observed_metrics(obs)
     written = {dt.date.fromisoformat(w) for w in (metrics.get("weeks") or [])}
     requested = set(weeks)
     stale = (requested - written) & stored_weeks(spark, path, week_col)
@@ -91,14 +114,12 @@ def write_weeks(
         empty = spark.createDataFrame([], data_schema)
         for week in sorted(stale):
             empty.write.mode("overwrite").parquet(f"{path}/{week_col}={week.isoformat()}")
-    return WriteResult(path, int(metrics["rows"]), tuple(df.columns))
+    return WriteResult(path, int(metrics.get("rows", 0)), tuple(df.columns))
 
 
 def _delete_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this process created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _filesystem(spark, path)
     fs.delete(hadoop_path, True)
 
 

@@ -11,18 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hirelake.sinks.files import WriteResult, replace_staged, write_dataset
+from hirelake.sinks.files import WriteResult, path_exists, replace_staged, write_dataset
 from hirelake.sinks.schema import conform, widen_schema
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
     """The schema of a stored table, or None when there is no table at path."""
-    try:
-        return spark.read.parquet(path).schema
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
+    if not path_exists(spark, path):
+        return None
+    return spark.read.parquet(path).schema
 
 
 def bind_by_name(df: DataFrame, target: StructType) -> DataFrame:
