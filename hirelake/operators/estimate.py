@@ -11,15 +11,21 @@ coefficients reach the driver, and their size is fixed by the hash width.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Hours, weeks and months in a working year, to annualise pay by its period.
 PERIOD_TO_YEAR = {"YEARLY": 1.0, "MONTHLY": 12.0, "BIWEEKLY": 26.0, "WEEKLY": 52.0, "HOURLY": 2080.0}
 HASH_FEATURES = 1 << 18
+# Ridge strengths tried on a validation split; strong shrinkage wins when the
+# features carry little signal, so estimates fall back towards the mean.
+REG_GRID = (0.01, 0.1, 1.0, 10.0)
 
 
 def _annualise(amount: Column, period: Column) -> Column:
@@ -80,16 +86,32 @@ def posting_features(silver_postings: DataFrame, dim_job_skills: DataFrame) -> D
     )
 
 
-def fit_pay_model(training: DataFrame, reg: float = 0.05) -> PipelineModel:
-    """Fit log yearly pay on hashed tokens; `training` has tokens and yearly_pay."""
-    data = training.withColumn("label", F.log(F.col("yearly_pay")))
+def fit_pay_model(training: DataFrame, seed: int = 7) -> PipelineModel:
+    """Fit log yearly pay on hashed tokens; `training` has tokens and yearly_pay.
+
+    The ridge strength is chosen by mean absolute error on a held-out fifth
+    of the training rows, then the pipeline is refitted on all of them.  The
+    labelled rows are persisted for the search, since every optimiser
+    iteration of every candidate reads them again; the candidates are fitted
+    in parallel.
+    """
+    data = training.select("tokens", F.log(F.col("yearly_pay")).alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
+    regression = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=50)
     pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES),
-            LinearRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0, maxIter=50),
-        ]
+        stages=[HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES), regression]
+    )
+    search = TrainValidationSplit(
+        estimator=pipeline,
+        estimatorParamMaps=ParamGridBuilder().addGrid(regression.regParam, list(REG_GRID)).build(),
+        evaluator=RegressionEvaluator(labelCol="label", predictionCol="prediction", metricName="mae"),
+        trainRatio=0.8,
+        seed=seed,
+        parallelism=len(REG_GRID),
     )
-    return pipeline.fit(data)
+    try:
+        return search.fit(data).bestModel
+    finally:
+        data.unpersist()
 
 
 def predict_pay(model: PipelineModel, features: DataFrame) -> DataFrame:
