@@ -62,16 +62,18 @@ def _rows_per(df: DataFrame, *keys: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(WEIGHT))
 
 
-def _salary_stats(joined: DataFrame, key: str) -> DataFrame:
-    return (
-        joined.groupBy(key)
-        .agg(
-            _weighted_mean("med_sum", "med_n").alias("avg_salary"),
-            F.min("min_low").cast("double").alias("min_salary"),
-            F.max("max_high").cast("double").alias("max_salary"),
-        )
-        .orderBy(*_order("avg_salary", key))
+def _sorted(df: DataFrame, measure: str, key: str, ordered: bool) -> DataFrame:
+    """The mart in its defined order, or unordered for storing (order is restored on reading)."""
+    return df.orderBy(*_order(measure, key)) if ordered else df
+
+
+def _salary_stats(joined: DataFrame, key: str, ordered: bool) -> DataFrame:
+    stats = joined.groupBy(key).agg(
+        _weighted_mean("med_sum", "med_n").alias("avg_salary"),
+        F.min("min_low").cast("double").alias("min_salary"),
+        F.max("max_high").cast("double").alias("max_salary"),
     )
+    return _sorted(stats, "avg_salary", key, ordered)
 
 
 def top_companies_hiring(fact_postings: DataFrame, n: int = 20) -> DataFrame:
@@ -84,22 +86,22 @@ def top_companies_hiring(fact_postings: DataFrame, n: int = 20) -> DataFrame:
     )
 
 
-def salary_by_title(fact_postings: DataFrame, dim_job_salaries: DataFrame) -> DataFrame:
+def salary_by_title(fact_postings: DataFrame, dim_job_salaries: DataFrame, ordered: bool = True) -> DataFrame:
     """Salary statistics per exact title over postings joined to salary rows."""
     postings = _rows_per(fact_postings, "job_id", "title")
     joined = postings.join(pay_per_job(dim_job_salaries), "job_id")
-    return _salary_stats(joined, "title")
+    return _salary_stats(joined, "title", ordered)
 
 
-def salary_by_location(fact_postings: DataFrame, dim_job_salaries: DataFrame) -> DataFrame:
+def salary_by_location(fact_postings: DataFrame, dim_job_salaries: DataFrame, ordered: bool = True) -> DataFrame:
     """Salary statistics per unparsed location string."""
     postings = _rows_per(fact_postings, "job_id", "location")
     joined = postings.join(pay_per_job(dim_job_salaries), "job_id")
-    return _salary_stats(joined, "location")
+    return _salary_stats(joined, "location", ordered)
 
 
 def salary_by_skill(
-    fact_postings: DataFrame, dim_job_skills: DataFrame, dim_job_salaries: DataFrame
+    fact_postings: DataFrame, dim_job_skills: DataFrame, dim_job_salaries: DataFrame, ordered: bool = True
 ) -> DataFrame:
     """Salary statistics per skill name; a salary counts once per skill of its job."""
     posting_rows = _rows_per(fact_postings, "job_id").withColumnRenamed(WEIGHT, "_p")
@@ -110,16 +112,13 @@ def salary_by_skill(
         .join(skill_rows, "job_id")
         .withColumn(WEIGHT, F.col("_p") * F.col("_k"))
     )
-    return _salary_stats(joined, "skill_name")
+    return _salary_stats(joined, "skill_name", ordered)
 
 
-def skills_demand(dim_job_skills: DataFrame) -> DataFrame:
+def skills_demand(dim_job_skills: DataFrame, ordered: bool = True) -> DataFrame:
     """Job-skill rows per skill name; postings are not joined."""
-    return (
-        dim_job_skills.groupBy("skill_name")
-        .agg(F.count(F.lit(1)).alias("demand_count"))
-        .orderBy(*_order("demand_count", "skill_name"))
-    )
+    counts = dim_job_skills.groupBy("skill_name").agg(F.count(F.lit(1)).alias("demand_count"))
+    return _sorted(counts, "demand_count", "skill_name", ordered)
 
 
 def skills_demand_top(dim_job_skills: DataFrame, n: int = 20) -> DataFrame:
@@ -127,7 +126,7 @@ def skills_demand_top(dim_job_skills: DataFrame, n: int = 20) -> DataFrame:
 
 
 def industry_salary(
-    fact_postings: DataFrame, dim_job_industries: DataFrame, dim_job_salaries: DataFrame
+    fact_postings: DataFrame, dim_job_industries: DataFrame, dim_job_salaries: DataFrame, ordered: bool = True
 ) -> DataFrame:
     """Per industry: distinct salaried jobs and mean median, minimum and maximum pay."""
     posting_rows = _rows_per(fact_postings, "job_id").withColumnRenamed(WEIGHT, "_p")
@@ -139,16 +138,13 @@ def industry_salary(
         .withColumn(WEIGHT, F.col("_p") * F.col("_k"))
     )
     # One reduced row per (job, industry): counting rows counts distinct jobs.
-    return (
-        joined.groupBy("industry_name")
-        .agg(
-            F.count(F.lit(1)).alias("total_jobs"),
-            _weighted_mean("med_sum", "med_n").alias("avg_median_salary"),
-            _weighted_mean("min_sum", "min_n").alias("avg_min_salary"),
-            _weighted_mean("max_sum", "max_n").alias("avg_max_salary"),
-        )
-        .orderBy(*_order("avg_median_salary", "industry_name"))
+    stats = joined.groupBy("industry_name").agg(
+        F.count(F.lit(1)).alias("total_jobs"),
+        _weighted_mean("med_sum", "med_n").alias("avg_median_salary"),
+        _weighted_mean("min_sum", "min_n").alias("avg_min_salary"),
+        _weighted_mean("max_sum", "max_n").alias("avg_max_salary"),
     )
+    return _sorted(stats, "avg_median_salary", "industry_name", ordered)
 
 
 def industry_salary_top(
@@ -157,18 +153,15 @@ def industry_salary_top(
     return industry_salary(fact_postings, dim_job_industries, dim_job_salaries).limit(n)
 
 
-def hiring_trend_by_location(fact_postings: DataFrame, dim_job_salaries: DataFrame) -> DataFrame:
+def hiring_trend_by_location(fact_postings: DataFrame, dim_job_salaries: DataFrame, ordered: bool = True) -> DataFrame:
     """Per location: distinct posted jobs and mean median pay; unpaid postings stay."""
     postings = _rows_per(fact_postings, "job_id", "location")
     joined = postings.join(pay_per_job(dim_job_salaries), "job_id", "left")
-    return (
-        joined.groupBy("location")
-        .agg(
-            F.count(F.lit(1)).alias("total_jobs"),
-            _weighted_mean("med_sum", "med_n").alias("avg_salary"),
-        )
-        .orderBy(*_order("total_jobs", "location"))
+    stats = joined.groupBy("location").agg(
+        F.count(F.lit(1)).alias("total_jobs"),
+        _weighted_mean("med_sum", "med_n").alias("avg_salary"),
     )
+    return _sorted(stats, "total_jobs", "location", ordered)
 
 
 def hiring_by_location_top(fact_postings: DataFrame, dim_job_salaries: DataFrame, n: int = 10) -> DataFrame:
@@ -193,18 +186,23 @@ def sorted_mart(name: str, df: DataFrame) -> DataFrame:
     return df.orderBy(*_order(measure, key))
 
 
-def build_marts(gold: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The seven marts from the gold tables, keyed by mart name."""
+def build_marts(gold: dict[str, DataFrame], ordered: bool = False) -> dict[str, DataFrame]:
+    """The seven marts from the gold tables, keyed by mart name.
+
+    By default the rows come unordered, ready to store: a stored mart is read
+    back with sorted_mart, so sorting before the write would only add a
+    range-partitioning pass.  The top-twenty mart is always cut in order.
+    """
     fact = gold["fact_postings"]
     salaries = gold["dim_job_salaries"]
     return {
         "top_companies_hiring": top_companies_hiring(fact),
-        "salary_by_title": salary_by_title(fact, salaries),
-        "salary_by_location": salary_by_location(fact, salaries),
-        "salary_by_skill": salary_by_skill(fact, gold["dim_job_skills"], salaries),
-        "skills_demand": skills_demand(gold["dim_job_skills"]),
-        "industry_salary": industry_salary(fact, gold["dim_job_industries"], salaries),
-        "hiring_trend_by_location": hiring_trend_by_location(fact, salaries),
+        "salary_by_title": salary_by_title(fact, salaries, ordered),
+        "salary_by_location": salary_by_location(fact, salaries, ordered),
+        "salary_by_skill": salary_by_skill(fact, gold["dim_job_skills"], salaries, ordered),
+        "skills_demand": skills_demand(gold["dim_job_skills"], ordered),
+        "industry_salary": industry_salary(fact, gold["dim_job_industries"], salaries, ordered),
+        "hiring_trend_by_location": hiring_trend_by_location(fact, salaries, ordered),
     }
 
 

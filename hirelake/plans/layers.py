@@ -175,11 +175,22 @@ def week_counts(lake: Lake, datasets: list[str], first: dt.date, last: dt.date)
 
 
 def week_backfill(raw: RawTables, lake: Lake, first: str | dt.date, last: str | dt.date) -> DataFrame:
-    """Refresh weeks first..last in the six weekly datasets; report rows per dataset and week."""
+    """Refresh weeks first..last in the six weekly datasets; report rows per dataset and week.
+
+    Each week in range is replaced whole, so the rows each write counted per
+    week are the rows stored for that week afterwards.
+    """
     first, last = parse_monday(first), parse_monday(last)
-    run_concurrently([lambda t=t: refresh_weeks(raw, lake, t, first, last) for t in WEEKLY_TABLES])
-    datasets = [d for t in WEEKLY_TABLES for d in WEEKLY_DATASETS[t]]
-    return week_counts(lake, datasets, first, last)
+    results = run_concurrently([lambda t=t: refresh_weeks(raw, lake, t, first, last) for t in WEEKLY_TABLES])
+    rows = [
+        (dataset, week, count)
+        for table, written in zip(WEEKLY_TABLES, results)
+        for dataset, result in zip(WEEKLY_DATASETS[table], written)
+        for week, count in sorted(result.week_rows.items())
+    ]
+    return lake.spark.createDataFrame(rows, "dataset string, week_start date, rows bigint").orderBy(
+        "dataset", "week_start"
+    )
 
 
 # raw load and audits
