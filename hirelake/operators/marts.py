@@ -18,6 +18,8 @@ the group value with NULLs last; ties at a cut are broken by that order.
 
 from __future__ import annotations
 
+from typing import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -186,24 +188,43 @@ def sorted_mart(name: str, df: DataFrame) -> DataFrame:
     return df.orderBy(*_order(measure, key))
 
 
-def build_marts(gold: dict[str, DataFrame], ordered: bool = False) -> dict[str, DataFrame]:
-    """The seven marts from the gold tables, keyed by mart name.
+# The gold tables each stored mart reads, in argument order.
+MART_INPUTS: dict[str, tuple[str, ...]] = {
+    "top_companies_hiring": ("fact_postings",),
+    "salary_by_title": ("fact_postings", "dim_job_salaries"),
+    "salary_by_location": ("fact_postings", "dim_job_salaries"),
+    "salary_by_skill": ("fact_postings", "dim_job_skills", "dim_job_salaries"),
+    "skills_demand": ("dim_job_skills",),
+    "industry_salary": ("fact_postings", "dim_job_industries", "dim_job_salaries"),
+    "hiring_trend_by_location": ("fact_postings", "dim_job_salaries"),
+}
+
+_MART_FUNCTIONS = {
+    "salary_by_title": salary_by_title,
+    "salary_by_location": salary_by_location,
+    "salary_by_skill": salary_by_skill,
+    "skills_demand": skills_demand,
+    "industry_salary": industry_salary,
+    "hiring_trend_by_location": hiring_trend_by_location,
+}
+
+
+def build_mart(name: str, gold: Callable[[str], DataFrame], ordered: bool = False) -> DataFrame:
+    """One mart from the gold tables it reads; `gold(name)` returns a gold table.
 
     By default the rows come unordered, ready to store: a stored mart is read
     back with sorted_mart, so sorting before the write would only add a
     range-partitioning pass.  The top-twenty mart is always cut in order.
     """
-    fact = gold["fact_postings"]
-    salaries = gold["dim_job_salaries"]
-    return {
-        "top_companies_hiring": top_companies_hiring(fact),
-        "salary_by_title": salary_by_title(fact, salaries, ordered),
-        "salary_by_location": salary_by_location(fact, salaries, ordered),
-        "salary_by_skill": salary_by_skill(fact, gold["dim_job_skills"], salaries, ordered),
-        "skills_demand": skills_demand(gold["dim_job_skills"], ordered),
-        "industry_salary": industry_salary(fact, gold["dim_job_industries"], salaries, ordered),
-        "hiring_trend_by_location": hiring_trend_by_location(fact, salaries, ordered),
-    }
+    inputs = [gold(n) for n in MART_INPUTS[name]]
+    if name == "top_companies_hiring":
+        return top_companies_hiring(*inputs)
+    return _MART_FUNCTIONS[name](*inputs, ordered=ordered)
+
+
+def build_marts(gold: Callable[[str], DataFrame], ordered: bool = False) -> dict[str, DataFrame]:
+    """The seven marts, keyed by mart name."""
+    return {name: build_mart(name, gold, ordered) for name in MART_INPUTS}
 
 
 # DuckDB reference SQL over the raw tables.  Each mart is stated directly over

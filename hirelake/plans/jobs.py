@@ -142,15 +142,20 @@ def fact_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # marts
-def _mart_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def _gold_source(spark: SparkSession, tables_dir: str):
+    """Gold tables computed on demand from the raw tables, one lazy plan each."""
     raw = _raw(spark, tables_dir)
-    return {name: model.gold_from_raw(lambda t: raw[t], name) for name in model.MART_GOLD_INPUTS}
+
+    def gold(name: str) -> DataFrame:
+        return model.gold_from_raw(lambda t: raw[t], name)
+
+    return gold
 
 
 def _mart_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Build one mart from the raw tables, store it whole and read it back in order."""
     lake = _lake(spark, name)
-    df = m.build_marts(_mart_inputs(spark, tables_dir))[name]
+    df = m.build_mart(name, _gold_source(spark, tables_dir))
     lake.write("mart", name, df)
     return m.sorted_mart(name, lake.read("mart", name, df.schema))
 
@@ -184,18 +189,18 @@ def hiring_trend_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def skills_demand_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = _mart_inputs(spark, tables_dir)
-    return m.skills_demand_top(g["dim_job_skills"], 20)
+    gold = _gold_source(spark, tables_dir)
+    return m.skills_demand_top(gold("dim_job_skills"), 20)
 
 
 def industry_salary_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = _mart_inputs(spark, tables_dir)
-    return m.industry_salary_top(g["fact_postings"], g["dim_job_industries"], g["dim_job_salaries"], 10)
+    gold = _gold_source(spark, tables_dir)
+    return m.industry_salary_top(gold("fact_postings"), gold("dim_job_industries"), gold("dim_job_salaries"), 10)
 
 
 def hiring_by_location_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = _mart_inputs(spark, tables_dir)
-    return m.hiring_by_location_top(g["fact_postings"], g["dim_job_salaries"], 10)
+    gold = _gold_source(spark, tables_dir)
+    return m.hiring_by_location_top(gold("fact_postings"), gold("dim_job_salaries"), 10)
 
 
 # bronze and the weekly calendar
@@ -400,8 +405,8 @@ def approx_jobs_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_median_salary_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = _mart_inputs(spark, tables_dir)
-    return sketches.approx_median_salary_by_title(g["fact_postings"], g["dim_job_salaries"])
+    gold = _gold_source(spark, tables_dir)
+    return sketches.approx_median_salary_by_title(gold("fact_postings"), gold("dim_job_salaries"))
 
 
 def approx_top_skills(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,9 +93,11 @@ def write_gold(lake: Lake, names: tuple[str, ...]) -> list[Written]:
 
 def write_marts(lake: Lake) -> list[Written]:
     """The seven marts from the stored gold tables, each replacing its earlier table."""
-    gold = {n: lake.read("gold", n) for n in model.MART_GOLD_INPUTS}
-    marts = m.build_marts(gold)
-    return _write_all(lake, "mart", {n: (lambda n=n: marts[n]) for n in marts})
+
+    def gold(name: str) -> DataFrame:
+        return lake.read("gold", name)
+
+    return _write_all(lake, "mart", {n: (lambda n=n: m.build_mart(n, gold)) for n in m.MART_INPUTS})
 
 
 def refresh_static_layers(raw: RawTables, lake: Lake) -> DataFrame:

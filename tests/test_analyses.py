@@ -22,8 +22,8 @@ def test_approx_jobs_within_five_percent(spark, sf001):
 
 
 def test_approx_median_rank_error(spark, sf001):
-    g = jobs._mart_inputs(spark, sf001)
-    joined = g["fact_postings"].select("job_id", "title").join(g["dim_job_salaries"].select("job_id", "med_salary"), "job_id")
+    gold = jobs._gold_source(spark, sf001)
+    joined = gold("fact_postings").select("job_id", "title").join(gold("dim_job_salaries").select("job_id", "med_salary"), "job_id")
     values = joined.where(F.col("med_salary").isNotNull()).toPandas()
     groups = {t: sorted(float(v) for v in grp["med_salary"]) for t, grp in values.groupby("title", dropna=False)}
     got = jobs.approx_median_salary_by_title(spark, sf001).collect()
