@@ -46,7 +46,12 @@ def _is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and stored datasets of this session."""
+    """The shared folder for checkpoints and stored datasets of this session.
+
+    It is the folder named by spark.checkpoint.dir, else the context's
+    checkpoint folder.  Only a local-mode session with neither gets a private
+    temporary folder, which becomes its checkpoint folder.
+    """
     folder = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
@@ -54,10 +59,8 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} (or {LAKE_ROOT_CONF}) to a folder shared by all executors"
         )
-    folder = tempfile.mkdtemp(prefix="hirelake-")
-    spark.conf.set(CHECKPOINT_CONF, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hirelake-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -65,7 +68,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     folder = shared_folder(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    return spark.sparkContext.getCheckpointDir()
 
 
 def lake_root(spark: SparkSession) -> str:
