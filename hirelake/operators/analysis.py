@@ -32,6 +32,22 @@ def weekly_hiring_volume(silver_postings: DataFrame) -> DataFrame:
     )
 
 
+def remote_share_by_week(silver_postings: DataFrame) -> DataFrame:
+    """Per week of first listing: postings, remote postings and the remote share."""
+    week = week_start_of(F.col("original_listed_time"))
+    return (
+        silver_postings.select(week.alias("week_start"), "remote_allowed")
+        .where(F.col("week_start").isNotNull())
+        .groupBy("week_start")
+        .agg(
+            F.count(F.lit(1)).alias("postings"),
+            F.count_if(F.col("remote_allowed") == 1).alias("remote_postings"),
+        )
+        .withColumn("remote_share", F.col("remote_postings") / F.col("postings"))
+        .orderBy("week_start")
+    )
+
+
 def _latest() -> Column:
     """Max over (time, employees, followers): struct ordering puts NULL below
     every number, so it picks the latest record and breaks ties by the larger
@@ -106,6 +122,14 @@ SELECT week_start, COUNT(*) AS postings, COUNT(DISTINCT job_id) AS distinct_jobs
 FROM w WHERE week_start IS NOT NULL GROUP BY week_start ORDER BY week_start
 """
 
+REMOTE_SHARE_BY_WEEK_SQL = f"""
+WITH s AS ({SILVER_POSTINGS_SQL}),
+w AS (SELECT {week_start_sql('original_listed_time')} AS week_start, remote_allowed FROM s)
+SELECT week_start, COUNT(*) AS postings, COUNT(*) FILTER (WHERE remote_allowed = 1) AS remote_postings,
+  CAST(COUNT(*) FILTER (WHERE remote_allowed = 1) AS DOUBLE) / COUNT(*) AS remote_share
+FROM w WHERE week_start IS NOT NULL GROUP BY week_start ORDER BY week_start
+"""
+
 COMPANY_LATEST_HEADCOUNT_SQL = f"""
 WITH s AS ({SILVER_EMPLOYEE_COUNTS_SQL}),
 r AS (

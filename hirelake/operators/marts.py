@@ -102,6 +102,15 @@ def salary_by_location(fact_postings: DataFrame, dim_job_salaries: DataFrame, or
     return _salary_stats(joined, "location", ordered)
 
 
+def salary_by_experience_level(
+    fact_postings: DataFrame, dim_job_salaries: DataFrame, ordered: bool = True
+) -> DataFrame:
+    """Salary statistics per experience level, over the same joined rows as by title."""
+    postings = _rows_per(fact_postings, "job_id", "formatted_experience_level")
+    joined = postings.join(pay_per_job(dim_job_salaries), "job_id")
+    return _salary_stats(joined, "formatted_experience_level", ordered)
+
+
 def salary_by_skill(
     fact_postings: DataFrame, dim_job_skills: DataFrame, dim_job_salaries: DataFrame, ordered: bool = True
 ) -> DataFrame:
@@ -265,6 +274,10 @@ SALARY_BY_SKILL_SQL = _salary_stats_sql(
     "JOIN dim_job_skills k ON p.job_id = k.job_id JOIN dim_job_salaries s ON p.job_id = s.job_id",
 )
 
+SALARY_BY_EXPERIENCE_LEVEL_SQL = _salary_stats_sql(
+    "formatted_experience_level", "JOIN dim_job_salaries s ON p.job_id = s.job_id"
+)
+
 SKILLS_DEMAND_SQL = f"""{GOLD_CTES_SQL}
 SELECT skill_name, COUNT(*) AS demand_count FROM dim_job_skills
 GROUP BY skill_name

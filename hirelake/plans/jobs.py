@@ -188,6 +188,12 @@ def hiring_trend_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mart_stored(spark, tables_dir, "hiring_trend_by_location")
 
 
+def salary_by_experience_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Salary statistics per experience level over postings joined to their salary rows."""
+    gold = _gold_source(spark, tables_dir)
+    return m.salary_by_experience_level(gold("fact_postings"), gold("dim_job_salaries"))
+
+
 def skills_demand_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
     gold = _gold_source(spark, tables_dir)
     return m.skills_demand_top(gold("dim_job_skills"), 20)
@@ -396,6 +402,11 @@ def weekly_hiring_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.weekly_hiring_volume(_silver(spark, tables_dir, "silver_postings"))
 
 
+def remote_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly postings and the share that allow remote work, over the cleaned postings."""
+    return analysis.remote_share_by_week(_silver(spark, tables_dir, "silver_postings"))
+
+
 def company_latest_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.company_latest_headcount(_silver(spark, tables_dir, "silver_employee_counts"))
 

@@ -16,6 +16,8 @@ CASES = {
     "skills_demand_top20": (jobs.skills_demand_top20, marts.SKILLS_DEMAND_TOP20_SQL),
     "industry_salary_top10": (jobs.industry_salary_top10, marts.INDUSTRY_SALARY_TOP10_SQL),
     "hiring_by_location_top10": (jobs.hiring_by_location_top10, marts.HIRING_BY_LOCATION_TOP10_SQL),
+    "salary_by_experience_level": (jobs.salary_by_experience_level, marts.SALARY_BY_EXPERIENCE_LEVEL_SQL),
+    "remote_share_by_week": (jobs.remote_share_by_week, analysis.REMOTE_SHARE_BY_WEEK_SQL),
     "week_assign": (jobs.week_assign, bronze.WEEK_ASSIGN_SQL),
     "bronze_postings_week": (jobs.bronze_postings_week, bronze.BRONZE_POSTINGS_WEEK_SQL),
     "bronze_employee_counts_week": (jobs.bronze_employee_counts_week, bronze.BRONZE_EMPLOYEE_COUNTS_WEEK_SQL),
@@ -42,7 +44,13 @@ CASES = {
 }
 
 # Queries whose sort order is part of the result.
-ORDERED = set(marts.MART_SQL) | {"skills_demand_top20", "industry_salary_top10", "hiring_by_location_top10"}
+ORDERED = set(marts.MART_SQL) | {
+    "skills_demand_top20",
+    "industry_salary_top10",
+    "hiring_by_location_top10",
+    "salary_by_experience_level",
+    "remote_share_by_week",
+}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
