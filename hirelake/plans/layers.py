@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -155,44 +156,36 @@ def refresh_week(raw: RawTables, lake: Lake, table: str, week: str | dt.date) ->
 
 
 def week_counts(lake: Lake, datasets: list[str], first: dt.date, last: dt.date) -> DataFrame:
-    """Rows stored per dataset and week in the range, including weeks with none."""
+    """Rows stored per dataset and week in the range, including weeks with none.
+
+    Only the week partition column is read, so the scans touch file footers
+    and no data pages; all datasets are counted by one aggregation.
+    """
     spark = lake.spark
     weeks = mondays(first, last)
-    grid = spark.createDataFrame([(d, w) for d in datasets for w in weeks], "dataset string, week_start date")
-    counts = None
-    for d in datasets:
-        part = (
-            spark.read.parquet(lake.path("weekly", d))
-            .where((F.col(WEEK_COLUMN) >= F.lit(weeks[0])) & (F.col(WEEK_COLUMN) <= F.lit(weeks[-1])))
-            .groupBy(WEEK_COLUMN)
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .withColumn("dataset", F.lit(d))
-        )
-        counts = part if counts is None else counts.unionByName(part)
+    in_range = (F.col(WEEK_COLUMN) >= F.lit(weeks[0])) & (F.col(WEEK_COLUMN) <= F.lit(weeks[-1]))
+    stored = [
+        spark.read.schema(f"{WEEK_COLUMN} date")
+        .parquet(lake.path("weekly", d))
+        .where(in_range)
+        .select(F.lit(d).alias("dataset"), WEEK_COLUMN)
+        for d in datasets
+    ]
+    counts = reduce(DataFrame.unionByName, stored).groupBy("dataset", WEEK_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+    grid = spark.createDataFrame([(d, w) for d in datasets for w in weeks], f"dataset string, {WEEK_COLUMN} date")
     return (
-        grid.join(counts, ["dataset", "week_start"], "left")
-        .select("dataset", "week_start", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
-        .orderBy("dataset", "week_start")
+        grid.join(counts, ["dataset", WEEK_COLUMN], "left")
+        .select("dataset", WEEK_COLUMN, F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"))
+        .orderBy("dataset", WEEK_COLUMN)
     )
 
 
 def week_backfill(raw: RawTables, lake: Lake, first: str | dt.date, last: str | dt.date) -> DataFrame:
-    """Refresh weeks first..last in the six weekly datasets; report rows per dataset and week.
-
-    Each week in range is replaced whole, so the rows each write counted per
-    week are the rows stored for that week afterwards.
-    """
+    """Refresh weeks first..last in the six weekly datasets; report rows per dataset and week."""
     first, last = parse_monday(first), parse_monday(last)
-    results = run_concurrently([lambda t=t: refresh_weeks(raw, lake, t, first, last) for t in WEEKLY_TABLES])
-    rows = [
-        (dataset, week, count)
-        for table, written in zip(WEEKLY_TABLES, results)
-        for dataset, result in zip(WEEKLY_DATASETS[table], written)
-        for week, count in sorted(result.week_rows.items())
-    ]
-    return lake.spark.createDataFrame(rows, "dataset string, week_start date, rows bigint").orderBy(
-        "dataset", "week_start"
-    )
+    run_concurrently([lambda t=t: refresh_weeks(raw, lake, t, first, last) for t in WEEKLY_TABLES])
+    datasets = [d for t in WEEKLY_TABLES for d in WEEKLY_DATASETS[t]]
+    return week_counts(lake, datasets, first, last)
 
 
 # raw load and audits

@@ -23,7 +23,6 @@ class WriteResult:
     path: str
     rows: int
     columns: tuple[str, ...]
-    week_rows: dict[dt.date, int] | None = None  # rows written per requested week
 
 
 def observed_metrics(obs: Observation) -> dict:
@@ -90,14 +89,16 @@ def write_weeks(
     every other stored week untouched.  Listed weeks that come back with no
     rows are cleared too, so a rerun of an emptied week never leaves stale
     data behind.  The write is idempotent: rerunning it with the same rows
-    gives the same stored data.  Rows per listed week are counted on the
-    write itself, one counter per week, so reporting them reads nothing back.
+    gives the same stored data.  The set of weeks written is observed on the
+    write itself; it is bounded by the number of weeks, not by the rows.
     """
     spark = df.sparkSession
     obs = Observation(f"weeks_{uuid.uuid4().hex}")
-    week = F.col(week_col)
-    per_week = [F.count_if(week == F.lit(w)).alias(f"w{i}") for i, w in enumerate(weeks)]
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *per_week)
+    observed = df.observe(
+        obs,
+        F.count(F.lit(1)).alias("rows"),
+        F.collect_set(F.col(week_col).cast("string")).alias("weeks"),
+    )
     (
         observed.hint("rebalance", week_col)
         .write.mode("overwrite")
@@ -106,15 +107,15 @@ def write_weeks(
         .parquet(path)
     )
     metrics = observed_metrics(obs)
-    week_rows = {w: int(metrics.get(f"w{i}", 0)) for i, w in enumerate(weeks)}
-    emptied = {w for w, n in week_rows.items() if n == 0}
+    written = {dt.date.fromisoformat(w) for w in (metrics.get("weeks") or [])}
+    emptied = set(weeks) - written
     stale = emptied & stored_weeks(spark, path, week_col) if emptied else set()
     if stale:
         data_schema = StructType([f for f in df.schema.fields if f.name != week_col])
         empty = spark.createDataFrame([], data_schema)
         for week in sorted(stale):
             empty.write.mode("overwrite").parquet(f"{path}/{week_col}={week.isoformat()}")
-    return WriteResult(path, int(metrics.get("rows", 0)), tuple(df.columns), week_rows)
+    return WriteResult(path, int(metrics.get("rows", 0)), tuple(df.columns))
 
 
 def _delete_own_folder(spark: SparkSession, path: str) -> None:
