@@ -40,3 +40,44 @@ def test_skills_lookup_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.skills_demand_top20(spark, sf001))
     assert "ReadSchema: struct<job_id:bigint,skill_abr:string>" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "Window ")
+
+LAZY_JOBS = (
+    "silver_postings",
+    "silver_salaries",
+    "dim_job_skills",
+    "dim_job_industries",
+    "dim_company_industries",
+    "skills_demand_top20",
+    "industry_salary_top10",
+    "hiring_by_location_top10",
+    "salary_by_experience_level",
+    "remote_share_by_week",
+    "weekly_hiring_volume",
+    "company_latest_headcount",
+    "load_first_per_key",
+    "load_coerce_patch",
+    "fk_orphans",
+    "dedup_audit",
+    "week_assign",
+    "approx_jobs_by_location",
+    "approx_median_salary_by_title",
+    "approx_top_skills",
+)
+
+
+def test_no_cross_joins_windows_or_python(spark, sf001):
+    for name in LAZY_JOBS:
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+        assert not [f for f in FORBIDDEN if f in plan], name
+
+
+def test_stored_marts_plan_without_cross_joins_or_windows(spark, sf001):
+    from hirelake.operators import marts
+
+    gold = jobs._gold_source(spark, sf001)
+    for name in marts.MART_INPUTS:
+        plan = _plan(marts.build_mart(name, gold))
+        assert not [f for f in FORBIDDEN if f in plan], name
