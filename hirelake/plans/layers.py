@@ -32,6 +32,7 @@ from hirelake.operators import silver as s
 from hirelake.plans import model
 from hirelake.schemas import RAW_TABLES, SNAPSHOT_TABLES, WEEKLY_TABLES
 from hirelake.session import run_concurrently
+from hirelake.sinks.catalog import register_tables
 from hirelake.sinks.files import WEEK_COLUMN, WriteResult, observed_metrics
 from hirelake.sources.lake import Lake
 from hirelake.sources.tables import RawTables
@@ -92,13 +93,20 @@ def write_gold(lake: Lake, names: tuple[str, ...]) -> list[Written]:
     return _write_all(lake, "gold", {n: (lambda n=n: model.gold_table(silver, n)) for n in names})
 
 
-def write_marts(lake: Lake) -> list[Written]:
-    """The seven marts from the stored gold tables, each replacing its earlier table."""
+def write_marts(lake: Lake, database: str | None = None) -> list[Written]:
+    """The seven marts from the stored gold tables, each replacing its earlier table.
+
+    With a database name, each mart is also registered as a catalog table of
+    that database over its stored folder.
+    """
 
     def gold(name: str) -> DataFrame:
         return lake.read("gold", name)
 
-    return _write_all(lake, "mart", {n: (lambda n=n: m.build_mart(n, gold)) for n in m.MART_INPUTS})
+    written = _write_all(lake, "mart", {n: (lambda n=n: m.build_mart(n, gold)) for n in m.MART_INPUTS})
+    if database:
+        register_tables(lake.spark, database, {w.table_name: lake.path("mart", w.table_name) for w in written})
+    return written
 
 
 def refresh_static_layers(raw: RawTables, lake: Lake) -> DataFrame:
@@ -109,12 +117,12 @@ def refresh_static_layers(raw: RawTables, lake: Lake) -> DataFrame:
     return _report(raw.spark, written)
 
 
-def full_refresh(raw: RawTables, lake: Lake) -> DataFrame:
+def full_refresh(raw: RawTables, lake: Lake, database: str | None = None) -> DataFrame:
     """Every layer from the raw tables to the marts: 38 datasets in layer order."""
     written = write_bronze(raw, lake, SNAPSHOT_TABLES + WEEKLY_TABLES)
     written += write_silver(lake, model.SILVER_NAMES)
     written += write_gold(lake, tuple(model.GOLD_INPUTS))
-    written += write_marts(lake)
+    written += write_marts(lake, database)
     return _report(raw.spark, written)
 
 
@@ -127,10 +135,10 @@ def write_gold_from_raw(raw: RawTables, lake: Lake, names: tuple[str, ...]) -> l
     return _write_all(lake, "gold", {n: (lambda n=n: model.gold_from_raw(source, n)) for n in names})
 
 
-def build_marts(raw: RawTables, lake: Lake) -> DataFrame:
+def build_marts(raw: RawTables, lake: Lake, database: str | None = None) -> DataFrame:
     """Store the gold tables the marts read, then the seven marts; report mart rows."""
     write_gold_from_raw(raw, lake, model.MART_GOLD_INPUTS)
-    written = write_marts(lake)
+    written = write_marts(lake, database)
     return raw.spark.createDataFrame([(w.table_name, w.rows) for w in written], "mart string, rows bigint")
 
 

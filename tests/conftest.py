@@ -23,6 +23,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": f"{folder}/checkpoints",
             "spark.hirelake.lakeRoot": f"{folder}/lake",
+            "spark.sql.warehouse.dir": f"{folder}/warehouse",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

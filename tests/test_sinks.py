@@ -112,3 +112,20 @@ def test_schema_mapping(spark):
         "string",
         "double",
     ]
+
+
+def test_marts_registered_as_catalog_tables(spark, sf001, scratch):
+    from hirelake.plans import layers
+    from hirelake.sources.lake import Lake
+    from hirelake.sources.tables import RawTables
+
+    raw, lake = RawTables(spark, sf001), Lake(spark, scratch)
+    report = {r["mart"]: r["rows"] for r in layers.build_marts(raw, lake, database="job_marts").collect()}
+    for name, rows in report.items():
+        assert spark.table(f"job_marts.{name}").count() == rows
+    layers.build_marts(raw, lake, database="job_marts")
+    assert spark.sql("SELECT COUNT(*) FROM job_marts.skills_demand").first()[0] == report["skills_demand"]
+    with pytest.raises(ValueError):
+        from hirelake.sinks.catalog import register_table
+
+        register_table(spark, "job_marts", "bad name; drop", scratch)
