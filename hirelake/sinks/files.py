@@ -7,7 +7,6 @@ write itself, so the data is never read a second time to report a count.
 from __future__ import annotations
 
 import datetime as dt
-import re
 import uuid
 from dataclasses import dataclass
 
@@ -63,18 +62,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def stored_weeks(spark: SparkSession, path: str, week_col: str = WEEK_COLUMN) -> set[dt.date]:
-    """Week partitions that hold files in a week-partitioned dataset (file listing only)."""
-    if not path_exists(spark, path):
-        return set()
-    files = spark.read.parquet(path).inputFiles()
-    pattern = re.compile(rf"/{re.escape(week_col)}=(\d{{4}}-\d{{2}}-\d{{2}})/")
-    weeks = set()
-    for f in files:
-        m = pattern.search(f)
-        if m:
-            weeks.add(dt.date.fromisoformat(m.group(1)))
-    return weeks
+def _week_folder(path: str, week_col: str, week: dt.date) -> str:
+    return f"{path}/{week_col}={week.isoformat()}"
 
 
 def write_weeks(
@@ -108,13 +97,13 @@ def write_weeks(
     )
     metrics = observed_metrics(obs)
     written = {dt.date.fromisoformat(w) for w in (metrics.get("weeks") or [])}
-    emptied = set(weeks) - written
-    stale = emptied & stored_weeks(spark, path, week_col) if emptied else set()
+    emptied = sorted(set(weeks) - written)
+    stale = [w for w in emptied if path_exists(spark, _week_folder(path, week_col, w))]
     if stale:
         data_schema = StructType([f for f in df.schema.fields if f.name != week_col])
         empty = spark.createDataFrame([], data_schema)
-        for week in sorted(stale):
-            empty.write.mode("overwrite").parquet(f"{path}/{week_col}={week.isoformat()}")
+        for week in stale:
+            empty.write.mode("overwrite").parquet(_week_folder(path, week_col, week))
     return WriteResult(path, int(metrics.get("rows", 0)), tuple(df.columns))
 
 
