@@ -33,7 +33,7 @@ from hirelake.plans import model
 from hirelake.schemas import RAW_TABLES, SNAPSHOT_TABLES, WEEKLY_TABLES
 from hirelake.session import run_concurrently
 from hirelake.sinks.catalog import register_tables
-from hirelake.sinks.files import WEEK_COLUMN, WriteResult, observed_metrics
+from hirelake.sinks.files import WEEK_COLUMN, WriteResult, observed_metrics, path_exists
 from hirelake.sources.lake import Lake
 from hirelake.sources.tables import RawTables
 
@@ -188,10 +188,53 @@ def week_counts(lake: Lake, datasets: list[str], first: dt.date, last: dt.date)
     )
 
 
-def week_backfill(raw: RawTables, lake: Lake, first: str | dt.date, last: str | dt.date) -> DataFrame:
-    """Refresh weeks first..last in the six weekly datasets; report rows per dataset and week."""
+PROGRESS_SCHEMA = "first_week date, last_week date"
+
+
+def _progress_path(lake: Lake, progress: str) -> str:
+    return lake.path("weekly", f"_progress/{progress}")
+
+
+def finished_chunks(lake: Lake, progress: str) -> set[tuple[dt.date, dt.date]]:
+    """Week ranges a named backfill has finished (a bounded log, one row per chunk)."""
+    path = _progress_path(lake, progress)
+    if not path_exists(lake.spark, path):
+        return set()
+    rows = lake.spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect()
+    return {(r["first_week"], r["last_week"]) for r in rows}
+
+
+def week_backfill(
+    raw: RawTables,
+    lake: Lake,
+    first: str | dt.date,
+    last: str | dt.date,
+    chunk_weeks: int | None = None,
+    progress: str | None = None,
+) -> DataFrame:
+    """Refresh weeks first..last in the six weekly datasets; report rows per dataset and week.
+
+    By default the range is one chunk: one write per dataset.  With
+    chunk_weeks, the range is refreshed in chunks of that many weeks, still
+    one write per dataset per chunk; with a progress name, each finished
+    chunk is logged in the lake, and a rerun under the same name skips
+    finished chunks and redoes the rest, including a chunk that was cut off
+    half written.  Chunks are aligned on `first`, so a rerun over the same
+    range sees the same chunks.
+    """
     first, last = parse_monday(first), parse_monday(last)
-    run_concurrently([lambda t=t: refresh_weeks(raw, lake, t, first, last) for t in WEEKLY_TABLES])
+    weeks = mondays(first, last)
+    size = chunk_weeks or len(weeks)
+    chunks = [weeks[i : i + size] for i in range(0, len(weeks), size)]
+    done = finished_chunks(lake, progress) if progress else set()
+    for chunk in chunks:
+        key = (chunk[0], chunk[-1])
+        if key in done:
+            continue
+        run_concurrently([lambda t=t: refresh_weeks(raw, lake, t, chunk[0], chunk[-1]) for t in WEEKLY_TABLES])
+        if progress:
+            marker = lake.spark.createDataFrame([key], PROGRESS_SCHEMA)
+            marker.write.mode("append").parquet(_progress_path(lake, progress))
     datasets = [d for t in WEEKLY_TABLES for d in WEEKLY_DATASETS[t]]
     return week_counts(lake, datasets, first, last)
 

@@ -100,3 +100,23 @@ def test_weekly_silver_times_multiplied_once(spark, sf001, scratch):
     gold = spark.read.parquet(lake.path("weekly", "gold_employee_counts"))
     low, high = 1704067200000, 1704671999999
     assert gold.where((F.col("time_recorded") < low) | (F.col("time_recorded") > high)).count() == 0
+
+
+def test_resumed_backfill_skips_finished_chunks_and_equals_one_run(spark, sf001, tmp_path):
+    raw = RawTables(spark, sf001)
+    first, last = dt.date(2024, 1, 1), dt.date(2024, 3, 25)
+    one_run = Lake(spark, str(tmp_path / "one"))
+    layers.week_backfill(raw, one_run, first, last)
+    resumed = Lake(spark, str(tmp_path / "resumed"))
+    stop = dt.date(2024, 1, 22)
+    layers.week_backfill(raw, resumed, first, stop, chunk_weeks=4, progress="bf")
+    assert layers.finished_chunks(resumed, "bf") == {(first, stop)}
+    # Half of the next week's rows, as a run cut off mid-write would leave them.
+    cut = b.extract_week(raw["postings"], "postings", dt.date(2024, 1, 29)).where(F.col("job_id") % 2 == 0)
+    resumed.write_weeks("bronze_postings", cut, [dt.date(2024, 1, 29)])
+    report = layers.week_backfill(raw, resumed, first, last, chunk_weeks=4, progress="bf")
+    assert len(layers.finished_chunks(resumed, "bf")) == 4
+    for dataset in [d for t in ("postings", "employee_counts") for d in layers.WEEKLY_DATASETS[t]]:
+        got = spark.read.parquet(resumed.path("weekly", dataset))
+        assert _rows(got) == _rows(spark.read.parquet(one_run.path("weekly", dataset))), dataset
+    assert report.count() == 6 * 13
