@@ -96,7 +96,9 @@ def fit_pay_model(training: DataFrame, seed: int = 7) -> PipelineModel:
     in parallel.
     """
     data = training.select("tokens", F.log(F.col("yearly_pay")).alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
-    regression = LinearRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=50)
+    regression = LinearRegression(
+        featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=25, tol=1e-5
+    )
     pipeline = Pipeline(
         stages=[HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASH_FEATURES), regression]
     )
