@@ -78,6 +78,13 @@ def test_week_start_boundaries(spark):
     ]
 
 
+def test_absurd_times_fall_in_no_week(spark):
+    values = [9_000_000_000_000_000_000, 9_200_000_000_000_000]
+    df = _one_column(spark, values, "bigint")
+    got = df.select(week_start_of(F.col("v")).isNull(), week_start_of(F.col("v"), 1000).isNull()).collect()
+    assert [tuple(r) for r in got] == [(True, True), (False, True)]
+
+
 def test_week_start_in_seconds(spark):
     got = _one_column(spark, [1704067200, 1704671999], "bigint").select(week_start_of(F.col("v"), 1000)).collect()
     assert [r[0] for r in got] == [dt.date(2024, 1, 1)] * 2
