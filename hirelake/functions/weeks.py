@@ -93,7 +93,3 @@ def week_start_sql(column: str, unit_ms: int = 1) -> str:
     ms = f"({column} * {unit_ms})" if unit_ms != 1 else column
     monday = f"(DATE '1970-01-01' + CAST(floor((floor({ms} / {MS_PER_DAY}) + 3) / 7) * 7 - 3 AS INTEGER))"
     return f"(CASE WHEN {ms} >= {CALENDAR_START_MS} THEN {monday} END)"
-
-
-def bounds_sql(column: str, low: int, high: int) -> str:
-    return f"{column} BETWEEN {low} AND {high}"
