@@ -3,13 +3,13 @@
 The graph is bipartite: company ids on one side, normalised names on the
 other, with a link wherever a companies row or a postings row carries both.
 Components are found by iterative minimum-label propagation over the links:
-each round every name takes the smallest label among its ids, and every id
-the smallest label among its names.  Each round is a pair of partial
-aggregations and joins, so a name shared by a large share of all ids is
-reduced map-side; lineage is cut every round with a reliable checkpoint in
-the session's shared checkpoint folder, so a lost executor recomputes at
-most one round.  The loop ends when no label changes, which takes a number
-of rounds bounded by the component diameter.
+each round every name takes the smallest label among its ids, every id the
+smallest label among its names, and then every id jumps to its label's own
+label (pointer jumping), which shortens long chains by half each round.
+Each round is a few partial aggregations and joins, so a name shared by a
+large share of all ids is reduced map-side; lineage is cut every round with
+a reliable checkpoint in the session's shared checkpoint folder, so a lost
+executor recomputes at most one round.  The loop ends when no label changes.
 """
 
 from __future__ import annotations
@@ -46,13 +46,19 @@ def propagate_min_labels(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
     for _ in range(max_rounds):
         name_label = links.join(labels, "company_id").groupBy("name_key").agg(F.min("label").alias("nl"))
         candidate = links.join(name_label, "name_key").groupBy("company_id").agg(F.min("nl").alias("cand"))
+        propagated = labels.join(candidate, "company_id", "left").select(
+            "company_id", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("_old")
+        )
+        parents = propagated.select(F.col("company_id").alias("label"), F.col("label").alias("_parent"))
         updated = (
-            labels.join(candidate, "company_id", "left")
+            propagated.join(parents, "label", "left")
             .select(
                 "company_id",
-                F.least("label", F.coalesce("cand", "label")).alias("label"),
-                (F.coalesce(F.col("cand"), F.col("label")) < F.col("label")).alias("_changed"),
+                F.least("label", F.coalesce("_parent", "label")).alias("label"),
+                "_old",
             )
+            .withColumn("_changed", F.col("label") < F.col("_old"))
+            .drop("_old")
             .checkpoint()
         )
         changed = updated.where("_changed").count()

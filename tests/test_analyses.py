@@ -145,3 +145,13 @@ def test_estimates_cover_every_unpaid_posting(spark, sf001):
     known = estimate.yearly_pay(silver_postings, jobs._silver(spark, sf001, "silver_salaries"))
     unpaid = silver_postings.select("job_id").distinct().join(known, "job_id", "left_anti").count()
     assert got.select("job_id").distinct().count() == unpaid
+
+
+def test_components_on_a_long_chain(spark):
+    from hirelake.operators.components import propagate_min_labels
+
+    # Made-up links: ids 1..64 chained pairwise through shared names, plus a separate pair.
+    links = [(i, f"n{i}") for i in range(1, 65)] + [(i + 1, f"n{i}") for i in range(1, 64)] + [(100, "x"), (101, "x")]
+    df = spark.createDataFrame(links, "company_id bigint, name_key string")
+    got = {r["company_id"]: r["label"] for r in propagate_min_labels(df).collect()}
+    assert all(got[i] == 1 for i in range(1, 65)) and got[100] == got[101] == 100
