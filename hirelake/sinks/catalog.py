@@ -27,7 +27,7 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
     qualified = f"`{db}`.`{table}`"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
     location = path.replace("'", "\\'")
-    existing = spark.catalog.tableExists(table, db)
+    existing = spark.catalog.tableExists(f"{db}.{table}")
     if existing:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
         spark.sql(f"REFRESH TABLE {qualified}")
