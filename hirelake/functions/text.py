@@ -24,7 +24,10 @@ def strip_line_breaks(c: Column) -> Column:
 
 
 def normalise_name(c: Column) -> Column:
-    """Lower-case, trim and collapse inner white space; '' becomes NULL."""
-    collapsed = F.regexp_replace(F.lower(c), r"\s+", " ")
+    """Lower-case, trim and collapse inner white space; '' becomes NULL.
+
+    White space is Unicode white space, so no-break and other wide spaces count.
+    """
+    collapsed = F.regexp_replace(F.lower(c), r"(?U)\s+", " ")
     trimmed = F.regexp_replace(collapsed, r"^ | $", "")
     return F.nullif(trimmed, F.lit(""))

@@ -39,9 +39,9 @@ def test_strip_line_breaks_keeps_spaces_and_case(spark):
 
 
 def test_normalise_name(spark):
-    values = ["  Acme   Corp ", "ACME corp", "", "   ", None, "Café\tX"]
+    values = ["  Acme   Corp ", "ACME corp", "", "   ", None, "Café\tX", "\u00a0Acme\u2003Corp\u00a0"]
     got = [r[0] for r in _one_column(spark, values).select(normalise_name(F.col("v"))).collect()]
-    assert got == ["acme corp", "acme corp", None, None, None, "café x"]
+    assert got == ["acme corp", "acme corp", None, None, None, "café x", "acme corp"]
 
 
 @pytest.mark.parametrize(
