@@ -195,16 +195,19 @@ def salary_by_experience_level(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def skills_demand_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty skill names with the most job-skill rows."""
     gold = _gold_source(spark, tables_dir)
     return m.skills_demand_top(gold("dim_job_skills"), 20)
 
 
 def industry_salary_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten industries first by mean median pay, industries without a median first."""
     gold = _gold_source(spark, tables_dir)
     return m.industry_salary_top(gold("fact_postings"), gold("dim_job_industries"), gold("dim_job_salaries"), 10)
 
 
 def hiring_by_location_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten locations with the most distinct posted jobs."""
     gold = _gold_source(spark, tables_dir)
     return m.hiring_by_location_top(gold("fact_postings"), gold("dim_job_salaries"), 10)
 
@@ -238,11 +241,16 @@ def bronze_employee_counts_week(
 
 
 def bronze_postings_full(spark: SparkSession, tables_dir: str, week: str | dt.date | None = None) -> DataFrame:
-    """With no week, the whole postings table copied into bronze, replacing the earlier copy."""
+    """With no week, the whole postings table copied into bronze, replacing the earlier copy.
+
+    Given a week (a malformed one is an error), only that week is extracted and
+    stored as its bronze partition, as bronze_postings_week does.
+    """
+    if week is not None:
+        return _weekly_extract(spark, tables_dir, "postings", week)
     raw, lake = _raw(spark, tables_dir), _lake(spark, "bronze_postings_full")
-    df = b.extract_week(raw["postings"], "postings", week)
-    lake.write("bronze", "postings", df)
-    return lake.read("bronze", "postings", df.schema)
+    lake.write("bronze", "postings", raw["postings"])
+    return lake.read("bronze", "postings", RAW_TABLES["postings"].schema)
 
 
 def bronze_postings_day(spark: SparkSession, tables_dir: str, day: str | dt.date = DEFAULT_WEEK) -> DataFrame:

@@ -120,3 +120,11 @@ def test_resumed_backfill_skips_finished_chunks_and_equals_one_run(spark, sf001,
         got = spark.read.parquet(resumed.path("weekly", dataset))
         assert _rows(got) == _rows(spark.read.parquet(one_run.path("weekly", dataset))), dataset
     assert report.count() == 6 * 13
+
+
+def test_full_extract_with_a_week_stores_that_week(spark, sf001):
+    from hirelake.plans import jobs
+
+    assert _rows(jobs.bronze_postings_full(spark, sf001, "2024-01-01")) == _rows(jobs.bronze_postings_week(spark, sf001))
+    with pytest.raises(ValueError):
+        jobs.bronze_postings_full(spark, sf001, "2024-01-03")
