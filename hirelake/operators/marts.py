@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.operators.gold import (
+    DIM_JOB_BENEFITS_SQL,
     DIM_JOB_INDUSTRIES_SQL,
     DIM_JOB_SALARIES_SQL,
     DIM_JOB_SKILLS_SQL,
@@ -136,6 +137,23 @@ def skills_demand_top(dim_job_skills: DataFrame, n: int = 20) -> DataFrame:
     return skills_demand(dim_job_skills).limit(n)
 
 
+def benefit_coverage(fact_postings: DataFrame, dim_job_benefits: DataFrame) -> DataFrame:
+    """Per benefit type: distinct posted jobs offering it and their share of all posted jobs.
+
+    Only benefits of jobs that appear in the gold postings count.  The total is
+    a scalar subquery, planned once and broadcast as a value, not a cross join.
+    """
+    posted = fact_postings.select("job_id").distinct()
+    offered = dim_job_benefits.select("job_id", "benefit_type").join(posted, "job_id", "left_semi").distinct()
+    total = posted.agg(F.count(F.lit(1))).scalar()
+    return (
+        offered.groupBy("benefit_type")
+        .agg(F.count(F.lit(1)).alias("jobs"))
+        .withColumn("share", F.col("jobs") / total)
+        .orderBy(*_order("jobs", "benefit_type"))
+    )
+
+
 def industry_salary(
     fact_postings: DataFrame, dim_job_industries: DataFrame, dim_job_salaries: DataFrame, ordered: bool = True
 ) -> DataFrame:
@@ -278,6 +296,19 @@ SALARY_BY_EXPERIENCE_LEVEL_SQL = _salary_stats_sql(
     "formatted_experience_level", "JOIN dim_job_salaries s ON p.job_id = s.job_id"
 )
 
+BENEFIT_COVERAGE_SQL = f"""
+WITH fact_postings AS ({FACT_POSTINGS_SQL}),
+dim_job_benefits AS ({DIM_JOB_BENEFITS_SQL}),
+posted AS (SELECT DISTINCT job_id FROM fact_postings),
+offered AS (
+  SELECT DISTINCT b.job_id, b.benefit_type FROM dim_job_benefits b
+  WHERE EXISTS (SELECT 1 FROM posted p WHERE p.job_id = b.job_id)
+)
+SELECT benefit_type, COUNT(*) AS jobs, CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM posted) AS share
+FROM offered GROUP BY benefit_type
+ORDER BY jobs DESC NULLS FIRST, benefit_type ASC NULLS LAST
+"""
+
 SKILLS_DEMAND_SQL = f"""{GOLD_CTES_SQL}
 SELECT skill_name, COUNT(*) AS demand_count FROM dim_job_skills
 GROUP BY skill_name

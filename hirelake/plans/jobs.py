@@ -194,6 +194,12 @@ def salary_by_experience_level(spark: SparkSession, tables_dir: str) -> DataFram
     return m.salary_by_experience_level(gold("fact_postings"), gold("dim_job_salaries"))
 
 
+def benefit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per benefit type, the posted jobs offering it and their share of all posted jobs."""
+    gold = _gold_source(spark, tables_dir)
+    return m.benefit_coverage(gold("fact_postings"), gold("dim_job_benefits"))
+
+
 def skills_demand_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty skill names with the most job-skill rows."""
     gold = _gold_source(spark, tables_dir)

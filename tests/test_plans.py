@@ -55,6 +55,7 @@ LAZY_JOBS = (
     "hiring_by_location_top10",
     "salary_by_experience_level",
     "remote_share_by_week",
+    "benefit_coverage",
     "weekly_hiring_volume",
     "company_latest_headcount",
     "load_first_per_key",

@@ -18,6 +18,7 @@ CASES = {
     "hiring_by_location_top10": (jobs.hiring_by_location_top10, marts.HIRING_BY_LOCATION_TOP10_SQL),
     "salary_by_experience_level": (jobs.salary_by_experience_level, marts.SALARY_BY_EXPERIENCE_LEVEL_SQL),
     "remote_share_by_week": (jobs.remote_share_by_week, analysis.REMOTE_SHARE_BY_WEEK_SQL),
+    "benefit_coverage": (jobs.benefit_coverage, marts.BENEFIT_COVERAGE_SQL),
     "week_assign": (jobs.week_assign, bronze.WEEK_ASSIGN_SQL),
     "bronze_postings_week": (jobs.bronze_postings_week, bronze.BRONZE_POSTINGS_WEEK_SQL),
     "bronze_employee_counts_week": (jobs.bronze_employee_counts_week, bronze.BRONZE_EMPLOYEE_COUNTS_WEEK_SQL),
@@ -50,6 +51,7 @@ ORDERED = set(marts.MART_SQL) | {
     "hiring_by_location_top10",
     "salary_by_experience_level",
     "remote_share_by_week",
+    "benefit_coverage",
 }
 
 
