@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from hirelake.sinks.tables import bind_by_name
 
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
@@ -39,3 +41,14 @@ def register_table(spark: SparkSession, database: str, name: str, path: str) ->
 def register_tables(spark: SparkSession, database: str, paths: dict[str, str]) -> list[str]:
     """Register several datasets as tables of one database; returns their qualified names."""
     return [register_table(spark, database, name, path) for name, path in paths.items()]
+
+
+def replace_table_contents(df: DataFrame, qualified_name: str) -> None:
+    """Replace a catalog table's rows, keeping its schema and column order.
+
+    Columns are bound by name and cast to the table's types before the
+    positional insert.  Spark refuses to overwrite a table that the same
+    query reads, so such a replacement fails before any row is removed.
+    """
+    target = df.sparkSession.table(qualified_name).schema
+    bind_by_name(df, target).write.insertInto(qualified_name, overwrite=True)

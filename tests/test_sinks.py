@@ -129,3 +129,16 @@ def test_marts_registered_as_catalog_tables(spark, sf001, scratch):
         from hirelake.sinks.catalog import register_table
 
         register_table(spark, "job_marts", "bad name; drop", scratch)
+
+
+def test_replace_catalog_table_binds_by_name(spark, scratch):
+    from hirelake.sinks.catalog import register_table, replace_table_contents
+
+    path = f"{scratch}/t"
+    write_dataset(spark.createDataFrame([(1, "old")], "id bigint, name string"), path)
+    name = register_table(spark, "upkeep", "people", path)
+    replace_table_contents(spark.createDataFrame([("new", 7)], "name string, id int"), name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(7, "new")]
+    with pytest.raises(Exception):
+        replace_table_contents(spark.table(name), name)
+    assert [tuple(r) for r in spark.table(name).collect()] == [(7, "new")]
