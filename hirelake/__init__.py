@@ -7,4 +7,4 @@ publishes marts on hiring volume, skill demand and pay.  Every step is a lazy
 DataFrame transformation; data moves only between executors and storage.
 """
 
-__all__ = ["schemas"]
+__version__ = "0.1.0"
