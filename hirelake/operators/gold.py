@@ -72,10 +72,12 @@ def dim_company_industries(
 
 
 def dim_job_benefits(silver_benefits: DataFrame) -> DataFrame:
+    """Cleaned benefits, published unchanged."""
     return silver_benefits.select("job_id", "inferred", "benefit_type")
 
 
 def dim_job_salaries(silver_salaries: DataFrame) -> DataFrame:
+    """Cleaned salaries with imputed medians: the only salary source the marts read."""
     return silver_salaries.select(
         "salary_id",
         "job_id",
@@ -89,15 +91,18 @@ def dim_job_salaries(silver_salaries: DataFrame) -> DataFrame:
 
 
 def dim_company_specialities(silver_company_specialities: DataFrame) -> DataFrame:
+    """Unquoted company speciality tags, published unchanged."""
     return silver_company_specialities.select("company_id", "speciality")
 
 
 def dim_employee_counts(silver_employee_counts: DataFrame) -> DataFrame:
+    """Headcount snapshots with times in milliseconds (week_start kept when present)."""
     df = silver_employee_counts
     return df.select("company_id", "employee_count", "follower_count", "time_recorded", *_passed(df))
 
 
 def fact_companies(silver_companies: DataFrame) -> DataFrame:
+    """Cleaned companies, nine columns without the size band."""
     return silver_companies.select(
         "company_id", "name", "description", "state", "country", "city", "zip_code", "address", "url"
     )
