@@ -17,8 +17,6 @@ from hirelake.schemas import Column as SpecColumn
 from hirelake.schemas import TableSpec
 
 _BLANK_MARKER = "\\N"
-# Wide enough for any bigint or decimal(15,2) after rounding; wider text is out of range.
-_PARSE_TYPE = "decimal(38,10)"
 
 
 def _is_blank(c: Column) -> Column:
@@ -32,8 +30,9 @@ def lenient_column(c: Column, spec: SpecColumn) -> Column:
         return F.when(_is_blank(c), F.lit("")).otherwise(value)
     if isinstance(dtype, (LongType, IntegerType, ByteType, DecimalType)):
         scale = dtype.scale if isinstance(dtype, DecimalType) else 0
-        parsed = c.try_cast(_PARSE_TYPE)
-        rounded = F.round(parsed, scale)
+        # Reading the text straight at the column's scale rounds once, half away
+        # from zero; the second cast only checks the type's range.
+        rounded = c.try_cast(DecimalType(38, scale))
         converted = rounded.try_cast(dtype)
         return F.when(_is_blank(c), F.lit(0).cast(dtype)).otherwise(
             F.coalesce(converted, F.lit(0).cast(dtype))

@@ -128,7 +128,7 @@ def _lenient_sql(c: str, dtype: str, length: int | None) -> str:
         return f"CASE WHEN {blank} THEN '' ELSE {value} END"
     scale = 2 if dtype.startswith("decimal") else 0
     target = _SQL_TYPES[dtype]
-    parsed = f"TRY_CAST(round(TRY_CAST({c} AS DECIMAL(38,10)), {scale}) AS {target})"
+    parsed = f"TRY_CAST(TRY_CAST({c} AS DECIMAL(38,{scale})) AS {target})"
     return f"CASE WHEN {blank} THEN CAST(0 AS {target}) ELSE COALESCE({parsed}, CAST(0 AS {target})) END"
 
 

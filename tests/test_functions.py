@@ -119,6 +119,8 @@ def test_malformed_week_is_an_error(bad):
         ("1.71349E+12", "expiry", 1713490000000),
         ("2.5", "views", 3),
         ("-2.5", "views", -3),
+        ("2.49999999995", "views", 2),
+        ("12.344999999", "max_salary", Decimal("12.34")),
         ("n/a", "views", 0),
         ("300", "remote_allowed", 0),
         ("1e40", "job_id", 0),
