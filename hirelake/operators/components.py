@@ -37,35 +37,28 @@ def company_nodes(companies: DataFrame, postings: DataFrame) -> DataFrame:
     return ids.where(F.col("company_id").isNotNull() & (F.col("company_id") != 0)).distinct()
 
 
-def propagate_min_labels(links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Smallest reachable company_id for every linked company_id."""
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = links.checkpoint()
-    labels = links.select("company_id").distinct().withColumn("label", F.col("company_id")).checkpoint()
-    for _ in range(max_rounds):
-        name_label = links.join(labels, "company_id").groupBy("name_key").agg(F.min("label").alias("nl"))
-        candidate = links.join(name_label, "name_key").groupBy("company_id").agg(F.min("nl").alias("cand"))
-        propagated = labels.join(candidate, "company_id", "left").select(
-            "company_id", F.least("label", F.coalesce("cand", "label")).alias("label"), F.col("label").alias("_old")
+def propagate_min_labels(links: DataFrame, node: str = "company_id", hub: str = "name_key") -> DataFrame:
+    """Every linked node and `label`, the smallest node it is connected to."""
+    ensure_checkpoint_dir(links.sparkSession)
+    links = links.select(node, hub).checkpoint()
+    labels = links.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    while True:
+        hub_label = links.join(labels, node).groupBy(hub).agg(F.min("label").alias("_hub_label"))
+        candidate = links.join(hub_label, hub).groupBy(node).agg(F.min("_hub_label").alias("_candidate"))
+        propagated = labels.join(candidate, node, "left").select(
+            node, F.least("label", F.coalesce("_candidate", "label")).alias("label"), F.col("label").alias("_old")
         )
-        parents = propagated.select(F.col("company_id").alias("label"), F.col("label").alias("_parent"))
+        parents = propagated.select(F.col(node).alias("label"), F.col("label").alias("_parent"))
         updated = (
             propagated.join(parents, "label", "left")
-            .select(
-                "company_id",
-                F.least("label", F.coalesce("_parent", "label")).alias("label"),
-                "_old",
-            )
+            .select(node, F.least("label", F.coalesce("_parent", "label")).alias("label"), "_old")
             .withColumn("_changed", F.col("label") < F.col("_old"))
             .drop("_old")
             .checkpoint()
         )
-        changed = updated.where("_changed").count()
         labels = updated.drop("_changed")
-        if changed == 0:
+        if updated.where("_changed").isEmpty():
             return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
 
 def company_name_components(companies: DataFrame, postings: DataFrame) -> DataFrame:
