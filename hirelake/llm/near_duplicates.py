@@ -10,22 +10,24 @@ probability of their weighted Jaccard similarity.
 
 Documents that agree in a whole band of components are candidates, and the
 exact overlap of their bags decides.  Equal texts are one node throughout.
-Groups need only be connected, not compared pair by pair: a bucket with many
-texts is compared with one pivot at a time, until few enough pairs are left
-between texts that are not yet connected to compare all of those.
+Groups need only be connected, not compared pair by pair: of a bucket with
+many texts a few pivots are compared with all others first, then sixteen times as
+many in each further round, and texts that are already connected are never
+compared.  Pairs whose signatures agree in too few components are left out.
 """
 
 from __future__ import annotations
 
 import math
 from functools import lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
 from hirelake.llm.corpus import read_corpus
 from hirelake.operators.components import propagate_min_labels
@@ -34,7 +36,9 @@ from hirelake.session import ensure_checkpoint_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
-PAIRS_PER_TEXT = 32
+PIVOTS = 8
+# A pair at the least similarity falls below this share of agreeing components once in millions.
+LEAST_AGREEMENT = 0.6
 KEPT_WORDS = 500_000
 
 GOLDEN, MIX1, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -80,10 +84,10 @@ def bag_overlap(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.
 def signature(bag: tuple[np.ndarray, np.ndarray], components: int = BANDS * ROWS) -> np.ndarray:
     """For each component, the number of the earliest point of the bag's Poisson processes."""
     shingles, weights = bag
-    seeds, rates, starts, limits = [shingles], [np.ones(len(shingles))], [np.zeros(len(shingles))], [weights]
     start = 1
+    seeds, rates, starts, limits = [shingles], [np.ones(len(shingles))], [np.zeros(len(shingles))], [weights]
     while (deeper := weights > start).any():
-        seeds.append(_mix(shingles[deeper] + np.uint64(start) * GOLDEN))
+        seeds.append(_mix(shingles[deeper] ^ np.uint64(start)))
         rates.append(np.full(int(deeper.sum()), float(start)))
         starts.append(np.full(int(deeper.sum()), float(start)))
         limits.append(weights[deeper])
@@ -114,22 +118,29 @@ def signature(bag: tuple[np.ndarray, np.ndarray], components: int = BANDS * ROWS
         horizon *= 2
 
 
-def band_keys(text: str | None) -> np.ndarray:
-    """One key per band of the signature; none for a text without words."""
+def sketch(text: str | None) -> tuple[list[int], bytes] | None:
+    """One key per band of the signature, and one byte per component; None for a text without words."""
     bag = shingle_bag(text)
     if not len(bag[0]):
-        return np.empty(0, np.int64)
+        return None
+    whole = signature(bag)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in signature(bag).reshape(BANDS, ROWS).T:
+    for row in whole.reshape(BANDS, ROWS).T:
         keys = _mix(keys * GOLDEN + row)
-    return keys.view(np.int64)
+    return keys.view(np.int64).tolist(), (whole & np.uint64(0xFF)).astype(np.uint8).tobytes()
+
 
+@F.arrow_udf(StructType().add("bands", ArrayType(LongType())).add("digest", BinaryType()))
+def _sketch(texts: pa.Array) -> pa.Array:
+    found = [sketch(t.as_py()) or ([], b"") for t in texts]
+    bands = pa.array([bands for bands, _ in found], pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([bands, pa.array([d for _, d in found], pa.binary())], names=["bands", "digest"])
 
-@F.arrow_udf(ArrayType(LongType()))
-def _band_keys(texts: pa.Array) -> pa.Array:
-    keys = [band_keys(t.as_py()) for t in texts]
-    borders = np.cumsum([0, *map(len, keys)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(borders), pa.array(np.concatenate([np.empty(0, np.int64), *keys])))
+
+@F.arrow_udf(DoubleType())
+def _agreement(ones: pa.Array, others: pa.Array) -> pa.Array:
+    one, other = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (ones, others))
+    return pa.array((one == other).mean(axis=1) if len(ones) else np.empty(0))
 
 
 @lru_cache(maxsize=64)
@@ -143,46 +154,34 @@ def _similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array([bag_overlap(_recent_bag(a.as_py()), _recent_bag(b.as_py())) for a, b in pairs], pa.float64())
 
 
-def _open_pairs(members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of buckets whose nodes are not all connected: the pairs to compare now, and the members left for later.
+def _pivot_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs to compare in this round, and the members that are left for the next.
 
-    `members` has bucket, node and part (its component so far).  A bucket with
-    at most PAIRS_PER_TEXT open pairs per node is finished by comparing all
-    nodes outside its largest part; of any other bucket, one pivot is compared
-    with all nodes of other parts, and leaves the bucket.
+    `members` has bucket, node, digest and part (the node's group so far).
+    Buckets that lie in one part are finished.  Pivots are drawn by a hash, so
+    a bucket needs no order; a small bucket consists of pivots only.
     """
-    parts = members.groupBy("bucket", "part").agg(F.count("*").alias("n"))
-    sizes = parts.groupBy("bucket").agg(
-        F.sum("n").alias("nodes"),
-        F.sum(F.col("n") * F.col("n")).alias("squares"),
-        F.max(F.struct("n", "part"))["part"].alias("largest"),
-    )
-    sizes = sizes.where(F.col("squares") < F.col("nodes") * F.col("nodes"))
-    last = F.col("nodes") * F.col("nodes") - F.col("squares") <= 2 * PAIRS_PER_TEXT * F.col("nodes")
-    rows = members.join(sizes.select("bucket", "largest", last.alias("last")), "bucket")
-    outside = rows.where(F.col("last") & (F.col("part") != F.col("largest")))
-    left = outside.select("bucket", F.col("node").alias("a"), F.col("part").alias("part_a"))
-    right = rows.where("last").select("bucket", F.col("node").alias("b"), "part", "largest")
-    once = (F.col("part") == F.col("largest")) | (F.col("a") < F.col("b"))
-    finished = left.join(right, "bucket").where((F.col("part") != F.col("part_a")) & once).select("a", "b")
-    crowded = rows.where(~F.col("last"))
-    pivots = crowded.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", "bucket").alias("h"), "node", "part")).alias("p"))
-    pivots = pivots.select("bucket", F.col("p.node").alias("a"), F.col("p.part").alias("part_a"))
-    beside = crowded.join(pivots, "bucket").where(F.col("node") != F.col("a"))
-    stars = beside.where(F.col("part") != F.col("part_a")).select("a", F.col("node").alias("b"))
-    ordered = finished.union(stars).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.distinct(), beside.select("bucket", "node")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
+    open_buckets = sizes.where("low < high").select("bucket", "n")
+    draw = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.lit(1 << 40)) / float(1 << 40)
+    rows = members.join(open_buckets, "bucket").withColumn("pivot", draw * F.col("n") < PIVOTS * 16**turn)
+    pivots = rows.where("pivot").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "part", "digest")])
+    once = ~F.col("pivot") | (F.col("node_a") < F.col("node"))
+    beside = pivots.join(rows, "bucket").where((F.col("part") != F.col("part_a")) & once)
+    likely = beside.where(_agreement("digest_a", "digest") >= LEAST_AGREEMENT)
+    ordered = likely.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
+    return ordered.distinct(), rows.where(~F.col("pivot")).select("bucket", "node", "digest")
 
 
 def _connected(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
     """Nodes with at least one near-duplicate and the smallest node of their group; None if there are none."""
     links, labels = None, None
     members = buckets
-    while True:
+    for turn in count():
         known = members.withColumn("part", F.col("node"))
         if labels is not None:
-            known = members.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("part"))
-        pairs, members = _open_pairs(known.checkpoint())
+            known = members.join(labels, "node", "left").select(*members.columns, F.coalesce("label", "node").alias("part"))
+        pairs, members = _pivot_pairs(known.checkpoint(), turn)
         sides = [texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in ("a", "b")]
         compared = pairs.join(sides[0], "a").join(sides[1], "b")
         similar = compared.where(_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b")
@@ -206,10 +205,11 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     ensure_checkpoint_dir(docs.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
     texts = docs.select(F.md5(whole.cast("binary")).alias("node"), F.col(key), whole.alias("text"))
-    sketches = texts.select("node", key, _band_keys("text").alias("bands")).checkpoint()
+    sketches = texts.select("node", key, _sketch("text").alias("s")).select("node", key, "s.*").checkpoint()
     banded = sketches.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    buckets = banded.join(shared, "bucket").checkpoint()
+    digests = sketches.select("node", "digest").distinct()
+    buckets = banded.join(shared, "bucket").join(digests, "node").checkpoint()
     involved = buckets.select("node").distinct()
     candidates = texts.select("node", "text").join(involved, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
     labels = _connected(buckets, candidates)
