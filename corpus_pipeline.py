@@ -39,7 +39,7 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep the document with the smallest id of each group of near-duplicates; an id stands for one document."""
     groups = near_duplicate_groups(docs).select("group_id").distinct()
     return docs.join(groups, F.col("doc_id").eqNullSafe(F.col("group_id")), "left_semi").dropDuplicates(["doc_id"])
 

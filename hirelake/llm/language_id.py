@@ -58,8 +58,8 @@ class LanguageFilter:
     @classmethod
     def build(cls, ngrams: dict[str, np.ndarray]) -> LanguageFilter:
         """A filter of each language's n-gram hashes; at most 64 languages."""
-        if not 1 <= len(ngrams) <= 64:
-            raise ValueError(f"between 1 and 64 languages are possible, not {len(ngrams)}")
+        if len(ngrams) > 64:
+            raise ValueError(f"at most 64 languages are possible, not {len(ngrams)}")
         items = sum(map(len, ngrams.values()))
         slots = np.zeros(1 << max(10, int(items * SLOTS_PER_NGRAM).bit_length()), np.uint64)
         for bit, hashes in enumerate(ngrams.values()):
@@ -84,7 +84,7 @@ class LanguageFilter:
     def identify(self, text: str | None) -> tuple[str, float]:
         """The language and its share of all language hits (0 when nothing was found)."""
         hashes = ngram_hashes(text) if text else ()
-        if not len(hashes):
+        if not len(hashes) or not self.languages:
             return UNKNOWN, 0.0
         masks, times = np.unique(self.members(hashes), return_counts=True)
         bits = (masks[:, None] >> np.arange(len(self.languages), dtype=np.uint64)) & np.uint64(1)
@@ -106,7 +106,7 @@ def train_filter(sample: list[tuple[str, str]], least_share: float = 0.25, least
     for language, text in sample:
         grouped.setdefault(language, []).append(ngram_hashes(text))
     counted = {k: np.unique(np.concatenate(v), return_counts=True) for k, v in sorted(grouped.items())}
-    known = np.unique(np.concatenate([hashes for hashes, _ in counted.values()]))
+    known = np.unique(np.concatenate([np.empty(0, np.uint64), *(hashes for hashes, _ in counted.values())]))
     top = np.zeros(len(known))
     rates = {}
     for language, (hashes, times) in counted.items():

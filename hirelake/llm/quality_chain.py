@@ -120,7 +120,7 @@ def train_chain(sample: Iterable[tuple[int, str]], steps: int = 200, rate: float
     for row, (_, features) in zip(lines, chains):
         row[: len(features)] = features
     real = lines[:, :, 0] != empty
-    good = np.array([[bool(label)] for label, _ in chains]) & real
+    good = np.array([bool(label) for label, _ in chains], bool).reshape(-1, 1) & real
     pairs = real[:, 1:]
     same_good, same_bad = (good[:, 1:] & pairs).sum(), (~good[:, 1:] & pairs).sum()
     used = lines[real]
