@@ -4,7 +4,7 @@ Yearly pay is known for a posting when the source gives a normalised yearly
 figure, or when its own or its salary rows' pay can be annualised from the
 pay period.  A regularised linear model on the log of yearly pay is trained
 on those postings with Spark ML: features are hashed tokens of the title,
-the exact location string, the currency and the job's skill names.  Training
+the exact location string and the job's skill names.  Training
 and scoring are distributed (L-BFGS over tree aggregates); only the model
 coefficients reach the driver, and their size is fixed by the hash width.
 """
@@ -59,30 +59,27 @@ def yearly_pay(silver_postings: DataFrame, silver_salaries: DataFrame) -> DataFr
     )
 
 
-def _tokens(title: Column, location: Column, currency: Column, skills: Column) -> Column:
+def _tokens(title: Column, location: Column, skills: Column) -> Column:
     words = F.filter(F.split(F.lower(F.coalesce(title, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
     title_tokens = F.transform(words, lambda w: F.concat(F.lit("t:"), w))
-    extras = F.array(
-        F.concat(F.lit("l:"), F.coalesce(location, F.lit(""))),
-        F.concat(F.lit("c:"), F.coalesce(currency, F.lit(""))),
-    )
+    extras = F.array(F.concat(F.lit("l:"), F.coalesce(location, F.lit(""))))
     skill_tokens = F.transform(F.coalesce(skills, F.array().cast("array<string>")), lambda s: F.concat(F.lit("s:"), s))
     return F.concat(title_tokens, extras, skill_tokens)
 
 
 def posting_features(silver_postings: DataFrame, dim_job_skills: DataFrame) -> DataFrame:
-    """One row per distinct (job_id, title, location, currency) with its token list."""
+    """One row per distinct (job_id, title, location) with its token list."""
     skills = (
         dim_job_skills.where(F.col("skill_name").isNotNull())
         .groupBy("job_id")
         .agg(F.array_sort(F.collect_set("skill_name")).alias("skills"))
     )
-    postings = silver_postings.select("job_id", "title", "location", "currency").distinct()
+    postings = silver_postings.select("job_id", "title", "location").distinct()
     return postings.join(skills, "job_id", "left").select(
         "job_id",
         "title",
         "location",
-        _tokens(F.col("title"), F.col("location"), F.col("currency"), F.col("skills")).alias("tokens"),
+        _tokens(F.col("title"), F.col("location"), F.col("skills")).alias("tokens"),
     )
 
 

@@ -1,7 +1,7 @@
 """Approximate analyses with stated error, in one bounded-memory pass each.
 
 All three are Spark aggregates with partial (map-side) states that merge:
-HyperLogLog++ for distinct counts, the Greenwald-Khanna style quantile
+HyperLogLog for distinct counts, the Greenwald-Khanna style quantile
 summary behind percentile_approx, and a frequent-items sketch for heavy
 hitters.  State per group is bounded by the accuracy parameter, never by
 the number of rows.
@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count estimate.  The stated
-# bound is 5% for every group, five standard deviations away.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2^14 registers: it is exact or nearly so for small
+# groups, and its standard error of 0.8% keeps large ones far inside the stated 5%.
+DISTINCT_LOG_REGISTERS = 14
 # percentile_approx accuracy: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Items the frequent-items sketch tracks; its count error is at most about
@@ -26,7 +26,7 @@ def approx_jobs_by_location(fact_postings: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct job_ids per exact location string."""
     return fact_postings.groupBy("location").agg(
         F.count(F.lit(1)).alias("exact_rows"),
-        F.approx_count_distinct("job_id", DISTINCT_RSD).cast("double").alias("estimated_jobs"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("job_id", DISTINCT_LOG_REGISTERS)), F.lit(0)).cast("double").alias("estimated_jobs"),
     )
 
 

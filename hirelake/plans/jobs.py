@@ -390,8 +390,8 @@ def table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def schema_widen(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The analytic-store type of every postings column."""
-    return schema_mapping(spark, _raw(spark, tables_dir)["postings"].schema)
+    """The analytic-store type of every postings column, as the table is stored."""
+    return schema_mapping(spark, _raw(spark, tables_dir).raw("postings").schema)
 
 
 # Target of the schema-conforming job: two required ids, a title, views as a

@@ -16,6 +16,7 @@ way is finished by running it again over the same range.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
@@ -188,20 +189,33 @@ def week_counts(lake: Lake, datasets: list[str], first: dt.date, last: dt.date)
     )
 
 
-PROGRESS_SCHEMA = "first_week date, last_week date"
+# A row without weeks closes the log of the runs before it.
+PROGRESS_SCHEMA = "run string, source bigint, first_week date, last_week date"
 
 
 def _progress_path(lake: Lake, progress: str) -> str:
     return lake.path("weekly", f"_progress/{progress}")
 
 
-def finished_chunks(lake: Lake, progress: str) -> set[tuple[dt.date, dt.date]]:
-    """Week ranges a named backfill has finished (a bounded log, one row per chunk)."""
+def _source_state(raw: RawTables) -> int:
+    """A digest of the files behind the weekly tables: their paths, sizes and times of change."""
+    files = [
+        raw[t].select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        for t in WEEKLY_TABLES
+    ]
+    return reduce(DataFrame.union, files).agg(F.expr("coalesce(bit_xor(xxhash64(*)), 0)")).first()[0]
+
+
+def _unfinished_run(lake: Lake, progress: str, source: int) -> tuple[str, set[tuple[dt.date, dt.date]]]:
+    """The open run of a named backfill over the same source files and its finished chunks, or a new run."""
     path = _progress_path(lake, progress)
-    if not path_exists(lake.spark, path):
-        return set()
-    rows = lake.spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect()
-    return {(r["first_week"], r["last_week"]) for r in rows}
+    rows = lake.spark.read.schema(PROGRESS_SCHEMA).parquet(path).collect() if path_exists(lake.spark, path) else []
+    closed = {r["run"] for r in rows if r["first_week"] is None}
+    open_rows = [r for r in rows if r["run"] not in closed and r["source"] == source]
+    if not open_rows:
+        return uuid.uuid4().hex, set()
+    run = open_rows[0]["run"]
+    return run, {(r["first_week"], r["last_week"]) for r in open_rows if r["run"] == run}
 
 
 def week_backfill(
@@ -217,24 +231,32 @@ def week_backfill(
     By default the range is one chunk: one write per dataset.  With
     chunk_weeks, the range is refreshed in chunks of that many weeks, still
     one write per dataset per chunk; with a progress name, each finished
-    chunk is logged in the lake, and a rerun under the same name skips
-    finished chunks and redoes the rest, including a chunk that was cut off
-    half written.  Chunks are aligned on `first`, so a rerun over the same
+    chunk is logged in the lake.  If the run is cut off, the next one under
+    the same name skips finished chunks and redoes the rest, including a chunk
+    left half written.  A run that reaches its end closes its log, and changed
+    source files void it, so later runs do all their weeks.  Chunks are aligned on `first`, so a rerun over the same
     range sees the same chunks.
     """
     first, last = parse_monday(first), parse_monday(last)
     weeks = mondays(first, last)
     size = chunk_weeks or len(weeks)
     chunks = [weeks[i : i + size] for i in range(0, len(weeks), size)]
-    done = finished_chunks(lake, progress) if progress else set()
+    source = _source_state(raw) if progress else 0
+    run, done = _unfinished_run(lake, progress, source) if progress else ("", set())
+
+    def log(chunk_range: tuple[dt.date | None, dt.date | None]) -> None:
+        row = lake.spark.createDataFrame([(run, source, *chunk_range)], PROGRESS_SCHEMA)
+        row.write.mode("append").parquet(_progress_path(lake, progress))
+
     for chunk in chunks:
         key = (chunk[0], chunk[-1])
         if key in done:
             continue
         run_concurrently([lambda t=t: refresh_weeks(raw, lake, t, chunk[0], chunk[-1]) for t in WEEKLY_TABLES])
         if progress:
-            marker = lake.spark.createDataFrame([key], PROGRESS_SCHEMA)
-            marker.write.mode("append").parquet(_progress_path(lake, progress))
+            log(key)
+    if progress:
+        log((None, None))
     datasets = [d for t in WEEKLY_TABLES for d in WEEKLY_DATASETS[t]]
     return week_counts(lake, datasets, first, last)
 
@@ -298,7 +320,7 @@ def publish_serving(lake: Lake, first: dt.date, last: dt.date) -> DataFrame:
             gold = lake.read("gold", source)
             if serving in SERVING_WEEKLY:
                 weekly = gold.withColumn(WEEK_COLUMN, week_start_of(F.col(SERVING_WEEKLY[serving])))
-                written = lake.write_weeks(f"serving_{serving}", weekly, mondays(first, last))
+                written = lake.write_weeks(f"serving_{serving}", weekly, mondays(first, last), whole=True)
             else:
                 written = lake.write("serving", serving, gold)
             return (serving, source, written.rows)

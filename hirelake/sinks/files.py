@@ -71,13 +71,15 @@ def write_weeks(
     path: str,
     weeks: list[dt.date],
     week_col: str = WEEK_COLUMN,
+    whole: bool = False,
 ) -> WriteResult:
     """Replace the listed weeks of a week-partitioned dataset with df's rows.
 
     Weeks with rows are replaced by one dynamic-overwrite write, leaving
-    every other stored week untouched.  Listed weeks that come back with no
-    rows are cleared too, so a rerun of an emptied week never leaves stale
-    data behind.  The write is idempotent: rerunning it with the same rows
+    every other stored week untouched; with `whole`, df is the whole dataset
+    and all other weeks go.  Listed weeks without rows are stored as empty
+    weeks, so a rerun of an emptied week never leaves stale data behind and
+    the week can be read.  The write is idempotent: rerunning it with the same rows
     gives the same stored data.  The set of weeks written is observed on the
     write itself; it is bounded by the number of weeks, not by the rows.
     """
@@ -91,14 +93,20 @@ def write_weeks(
     (
         observed.hint("rebalance", week_col)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(week_col)
         .parquet(path)
     )
     metrics = observed_metrics(obs)
     written = {dt.date.fromisoformat(w) for w in (metrics.get("weeks") or [])}
     emptied = sorted(set(weeks) - written)
-    stale = [w for w in emptied if path_exists(spark, _week_folder(path, week_col, w))]
+    stale = []
+    for week in emptied:
+        fs, folder = _filesystem(spark, _week_folder(path, week_col, week))
+        if fs.exists(folder):
+            stale.append(week)
+        else:
+            fs.mkdirs(folder)
     if stale:
         data_schema = StructType([f for f in df.schema.fields if f.name != week_col])
         empty = spark.createDataFrame([], data_schema)
@@ -107,30 +115,38 @@ def write_weeks(
     return WriteResult(path, int(metrics.get("rows", 0)), tuple(df.columns))
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created earlier in the same run."""
-    fs, hadoop_path = _filesystem(spark, path)
-    fs.delete(hadoop_path, True)
+def _side_folder(path: str, kind: str) -> str:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return f"{parent}/{kind}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def staging_path(path: str) -> str:
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    fs, folder = _filesystem(spark, target)
+    fs.mkdirs(folder.getParent())
+    if not fs.rename(_filesystem(spark, source)[1], folder):
+        raise OSError(f"could not move {source} to {target}")
 
 
 def replace_staged(df: DataFrame, path: str) -> WriteResult:
-    """Replace a dataset only after its new content is completely written.
+    """Replace a dataset by a new version that is written once, in full, beside it.
 
-    The new rows are first written in full to a staging folder.  A failure
-    while computing them leaves the stored dataset as it was.  Only then is
-    the dataset overwritten from the staged copy, which is also what makes it
-    safe to replace a dataset that df itself reads.
+    A failure while the rows are computed or written leaves the stored dataset
+    as it was.  Then the folders change places: the earlier version moves to
+    `_replaced/`, where it stays until its owner removes it, and the new one
+    takes its name.  If that fails, the earlier version moves back.  df may
+    read the dataset that it replaces.
     """
     spark = df.sparkSession
-    stage = staging_path(path)
+    stage, earlier = _side_folder(path, "_staging"), _side_folder(path, "_replaced")
     staged = write_dataset(df, stage)
+    replaces = path_exists(spark, path)
+    if replaces:
+        _move(spark, path, earlier)
     try:
-        write_dataset(spark.read.schema(df.schema).parquet(stage), path)
-    finally:
-        _delete_own_folder(spark, stage)
+        _move(spark, stage, path)
+    except BaseException:
+        if replaces:
+            _move(spark, earlier, path)
+        raise
+    spark.catalog.refreshByPath(path)
     return WriteResult(path, staged.rows, staged.columns)

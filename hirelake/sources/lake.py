@@ -49,8 +49,8 @@ class Lake:
         return reader.parquet(self.path(layer, name))
 
     # week-partitioned datasets
-    def write_weeks(self, name: str, df: DataFrame, weeks: list[dt.date]) -> WriteResult:
-        return write_weeks(df, self.path("weekly", name), weeks)
+    def write_weeks(self, name: str, df: DataFrame, weeks: list[dt.date], whole: bool = False) -> WriteResult:
+        return write_weeks(df, self.path("weekly", name), weeks, whole=whole)
 
     def read_weeks(
         self, name: str, schema: StructType, week: str | dt.date | None = None

@@ -36,7 +36,7 @@ def _store_batch(path: str):
 
 
 def start_latest_headcount(
-    spark: SparkSession, landing: str, out: str, checkpoints: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoints: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     use_rocksdb_state(spark)
     stream = read_landing(spark, landing, EMPLOYEE_COUNTS.schema, files_per_batch)

@@ -30,8 +30,12 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+def read_landing(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Landed files as a stream; a batch takes all new files unless files_per_batch bounds it."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def start_weekly_bronze(
@@ -40,7 +44,7 @@ def start_weekly_bronze(
     weekly_out: str,
     quarantine_out: str,
     checkpoints: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> list[StreamingQuery]:
     """Route each posting to its week's bronze partition, or to quarantine when it has no week.
 
@@ -76,7 +80,7 @@ def _overwrite_into(path: str):
 
 
 def start_weekly_counts(
-    spark: SparkSession, landing: str, out: str, checkpoints: str, files_per_batch: int = 1
+    spark: SparkSession, landing: str, out: str, checkpoints: str, files_per_batch: int | None = None
 ) -> list[StreamingQuery]:
     """Running posting rows and distinct jobs per week of first listing.
 

@@ -113,7 +113,7 @@ def test_pay_model_learns_a_planted_signal(spark):
         pay *= 1 + ((i * 37) % 11 - 5) / 100
         rows.append((i, f"Senior {title}", location, "USD", None, pay))
     df = spark.createDataFrame(rows, "job_id bigint, title string, location string, currency string, skills array<string>, yearly_pay double")
-    features = df.select("job_id", "yearly_pay", estimate._tokens(F.col("title"), F.col("location"), F.col("currency"), F.col("skills")).alias("tokens"))
+    features = df.select("job_id", "yearly_pay", estimate._tokens(F.col("title"), F.col("location"), F.col("skills")).alias("tokens"))
     train, held_out = features.where(F.col("job_id") % 5 != 0), features.where(F.col("job_id") % 5 == 0)
     scored = estimate.predict_pay(estimate.fit_pay_model(train), held_out)
     rel = scored.agg(F.avg(F.abs(F.col("estimated_yearly_pay") / F.col("yearly_pay") - 1))).first()[0]

@@ -67,6 +67,25 @@ def test_replace_keeps_schema_order_and_earlier_content_on_failure(spark, scratc
     assert _rows(spark.read.parquet(path)) == [(5, "new")]
 
 
+@pytest.mark.parametrize("failing_move", [1, 2])
+def test_replace_keeps_earlier_content_when_a_move_fails(spark, scratch, monkeypatch, failing_move):
+    from hirelake.sinks import files
+
+    path, move, moves = f"{scratch}/t", files._move, []
+    write_dataset(spark.createDataFrame([(1, "old")], "id bigint, name string"), path)
+
+    def failing(session, source, target):
+        moves.append(target)
+        if len(moves) == failing_move:
+            raise OSError("storage is away")
+        move(session, source, target)
+
+    monkeypatch.setattr(files, "_move", failing)
+    with pytest.raises(OSError):
+        replace_table(spark.createDataFrame([(5, "new")], "id bigint, name string"), path)
+    assert _rows(spark.read.parquet(path)) == [(1, "old")]
+
+
 def test_append_skips_empty_batches_and_keeps_repeats(spark, scratch):
     path = f"{scratch}/t"
     df = spark.createDataFrame([(1, Decimal("2.50"))], "a int, b decimal(15,2)")

@@ -102,24 +102,45 @@ def test_weekly_silver_times_multiplied_once(spark, sf001, scratch):
     assert gold.where((F.col("time_recorded") < low) | (F.col("time_recorded") > high)).count() == 0
 
 
-def test_resumed_backfill_skips_finished_chunks_and_equals_one_run(spark, sf001, tmp_path):
+def test_backfill_resumes_after_a_failure_and_starts_afresh_once_finished(spark, sf001, tmp_path, monkeypatch):
     raw = RawTables(spark, sf001)
     first, last = dt.date(2024, 1, 1), dt.date(2024, 3, 25)
-    one_run = Lake(spark, str(tmp_path / "one"))
+    one_run, resumed = Lake(spark, str(tmp_path / "one")), Lake(spark, str(tmp_path / "resumed"))
     layers.week_backfill(raw, one_run, first, last)
-    resumed = Lake(spark, str(tmp_path / "resumed"))
-    stop = dt.date(2024, 1, 22)
-    layers.week_backfill(raw, resumed, first, stop, chunk_weeks=4, progress="bf")
-    assert layers.finished_chunks(resumed, "bf") == {(first, stop)}
-    # Half of the next week's rows, as a run cut off mid-write would leave them.
-    cut = b.extract_week(raw["postings"], "postings", dt.date(2024, 1, 29)).where(F.col("job_id") % 2 == 0)
-    resumed.write_weeks("bronze_postings", cut, [dt.date(2024, 1, 29)])
+    refresh, begun = layers.refresh_weeks, []
+
+    def cut_off(raw, lake, table, start, end):
+        begun.append(start)
+        if start == dt.date(2024, 1, 29) and begun.count(start) <= 2:
+            half = b.extract_week(raw["postings"], "postings", start).where(F.col("job_id") % 2 == 0)
+            lake.write_weeks("bronze_postings", half, [start])
+            raise RuntimeError("cut off")
+        return refresh(raw, lake, table, start, end)
+
+    monkeypatch.setattr(layers, "refresh_weeks", cut_off)
+    with pytest.raises(RuntimeError):
+        layers.week_backfill(raw, resumed, first, last, chunk_weeks=4, progress="bf")
     report = layers.week_backfill(raw, resumed, first, last, chunk_weeks=4, progress="bf")
-    assert len(layers.finished_chunks(resumed, "bf")) == 4
+    assert begun.count(first) == 2  # once per table: the finished chunk was not done again
     for dataset in [d for t in ("postings", "employee_counts") for d in layers.WEEKLY_DATASETS[t]]:
         got = spark.read.parquet(resumed.path("weekly", dataset))
         assert _rows(got) == _rows(spark.read.parquet(one_run.path("weekly", dataset))), dataset
     assert report.count() == 6 * 13
+    layers.week_backfill(raw, resumed, first, last, chunk_weeks=4, progress="bf")
+    assert begun.count(first) == 4
+
+
+def test_empty_weeks_are_stored_and_whole_writes_clear_the_rest(spark, tmp_path):
+    lake, weeks = Lake(spark, str(tmp_path)), [dt.date(2024, 1, 1), dt.date(2024, 1, 8)]
+    schema = "id bigint, week_start date"
+    rows = spark.createDataFrame([(1, weeks[0]), (2, None)], schema)
+    lake.write_weeks("t", rows, weeks)
+    data_schema = spark.createDataFrame([], "id bigint").schema
+    assert lake.read_weeks("t", data_schema, weeks[1]).count() == 0
+    with pytest.raises(Exception):
+        lake.read_weeks("t", data_schema, dt.date(2024, 1, 15)).count()
+    lake.write_weeks("t", rows.where("id = 1").withColumn("week_start", F.lit(weeks[1])), weeks, whole=True)
+    assert [tuple(r) for r in lake.read_weeks("t", data_schema).collect()] == [(1, weeks[1])]
 
 
 def test_full_extract_with_a_week_stores_that_week(spark, sf001):
