@@ -141,12 +141,13 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
     phrases) and `kept` (passes the base rules and every given rule).  An
     existing column of that name is replaced.
     """
-    measured = docs.withColumn("quality", text_measures(F.col(text)))
-    base = passes(F.col("quality"), BASE_RULES)
-    return measured.withColumn(
-        "quality",
-        F.col("quality").withField("base_failed", ~base).withField("kept", base & passes(F.col("quality"), rules)),
-    )
+
+    def judged(measures: Column) -> Column:
+        base = passes(measures, BASE_RULES)
+        return measures.withField("base_failed", ~base).withField("kept", base & passes(measures, rules))
+
+    # one expression, so that a filter on the verdict measures the text once
+    return docs.withColumn("quality", let(text_measures(F.col(text)), judged))
 
 
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
