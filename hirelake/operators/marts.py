@@ -112,6 +112,20 @@ def salary_by_experience_level(
     return _salary_stats(joined, "formatted_experience_level", ordered)
 
 
+def postings_by_company_size(fact_postings: DataFrame, companies: DataFrame) -> DataFrame:
+    """Posting rows and distinct jobs per size band of the company that posts them.
+
+    `companies` has one row per company_id.  Postings of unknown companies, and
+    of companies of unknown size, form the NULL band.
+    """
+    jobs = fact_postings.groupBy("company_id", "job_id").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        jobs.join(companies.select("company_id", "company_size"), "company_id", "left")
+        .groupBy("company_size")
+        .agg(F.sum("n").alias("postings"), F.countDistinct("job_id").alias("distinct_jobs"))
+    )
+
+
 def salary_by_skill(
     fact_postings: DataFrame, dim_job_skills: DataFrame, dim_job_salaries: DataFrame, ordered: bool = True
 ) -> DataFrame:

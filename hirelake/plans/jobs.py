@@ -194,6 +194,12 @@ def salary_by_experience_level(spark: SparkSession, tables_dir: str) -> DataFram
     return m.salary_by_experience_level(gold("fact_postings"), gold("dim_job_salaries"))
 
 
+def postings_by_company_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posting rows and distinct jobs per company size band; the first row of a company counts."""
+    companies = ingest.load_table(_raw(spark, tables_dir).ordered("companies"), RAW_TABLES["companies"])
+    return m.postings_by_company_size(_gold_source(spark, tables_dir)("fact_postings"), companies)
+
+
 def benefit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per benefit type, the posted jobs offering it and their share of all posted jobs."""
     gold = _gold_source(spark, tables_dir)

@@ -155,3 +155,12 @@ def test_components_on_a_long_chain(spark):
     df = spark.createDataFrame(links, "company_id bigint, name_key string")
     got = {r["company_id"]: r["label"] for r in propagate_min_labels(df).collect()}
     assert all(got[i] == 1 for i in range(1, 65)) and got[100] == got[101] == 100
+
+
+def test_postings_by_company_size_keeps_every_posting(spark):
+    from hirelake.operators.marts import postings_by_company_size
+
+    postings = [(1, 0), (1, 0), (2, 5), (3, None), (4, 99), (5, 6), (2, 0)]
+    companies = spark.createDataFrame([(0, 0), (5, 7), (6, None)], "company_id bigint, company_size int")
+    got = postings_by_company_size(spark.createDataFrame(postings, "job_id bigint, company_id bigint"), companies)
+    assert {tuple(r) for r in got.collect()} == {(0, 3, 2), (7, 1, 1), (None, 3, 3)}
