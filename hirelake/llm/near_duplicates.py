@@ -13,21 +13,23 @@ exact overlap of their bags decides.  Equal texts are one node throughout.
 Groups need only be connected, not compared pair by pair: of a bucket with
 many texts a few pivots are compared with all others first, then sixteen times as
 many in each further round, and texts that are already connected are never
-compared.  Pairs whose signatures agree in too few components are left out.
+compared.  Pairs whose signatures agree in too few components are left out
+while the pairs are formed, by two bits of every component.
 """
 
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from functools import reduce
 from itertools import count
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from hirelake.llm.corpus import read_corpus
 from hirelake.operators.components import propagate_min_labels
@@ -37,8 +39,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 PIVOTS = 8
-# A pair at the least similarity falls below this share of agreeing components once in millions.
-LEAST_AGREEMENT = 0.6
+COMPONENTS = 256
+# Two bits of a component also agree by chance once in four times: 218 of 256 agree in
+# pairs at the least similarity, and more than this differ once in 30,000 such pairs.
+MOST_DIFFERENCES = 62
 KEPT_WORDS = 500_000
 
 GOLDEN, MIX1, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -74,14 +78,7 @@ def shingle_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(runs, return_counts=True)
 
 
-def bag_overlap(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two bags."""
-    _, a, b = np.intersect1d(one[0], other[0], assume_unique=True, return_indices=True)
-    common = int(np.minimum(one[1][a], other[1][b]).sum())
-    return common / max(int(one[1].sum() + other[1].sum()) - common, 1)
-
-
-def signature(bag: tuple[np.ndarray, np.ndarray], components: int = BANDS * ROWS) -> np.ndarray:
+def signature(bag: tuple[np.ndarray, np.ndarray], components: int = COMPONENTS) -> np.ndarray:
     """For each component, the number of the earliest point of the bag's Poisson processes."""
     shingles, weights = bag
     start = 1
@@ -93,20 +90,26 @@ def signature(bag: tuple[np.ndarray, np.ndarray], components: int = BANDS * ROWS
         limits.append(weights[deeper])
         start *= 2
     seed, rate, low, limit = (np.concatenate(x) for x in (seeds, rates, starts, limits))
-    horizon = (math.log(components) + 4) / float(weights.sum())
+    horizon = (math.log(components) + 2.5) / float(weights.sum())
     while True:
         times, points = [], []
         state, now, r, a, w = seed, np.zeros(len(seed)), rate, low, limit
         while len(state):
-            state = state + GOLDEN
-            draw = _mix(state)
-            now = now - np.log(((draw >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53) / (r * components)
-            going = now <= horizon
-            state, now, r, a, w, draw = state[going], now[going], r[going], a[going], w[going], draw[going]
-            point = _mix(draw ^ GOLDEN)
-            counts = a + (point & np.uint64(0xFFFFFFFF)).astype(np.float64) * 2.0**-32 * r < w
-            times.append(now[counts])
+            # As many points at once as most processes have up to the horizon.
+            expected = horizon * components * float(r.mean())
+            steps = np.arange(1, int(expected + 3 * math.sqrt(expected)) + 2, dtype=np.uint64)
+            draws = _mix(state[:, None] + steps * GOLDEN)
+            gaps = -np.log(((draws >> np.uint64(11)).astype(np.float64) + 1) * 2.0**-53) / (r * components)[:, None]
+            gaps[:, 0] += now
+            reached = np.cumsum(gaps, axis=1)
+            process, step = np.nonzero(reached <= horizon)
+            point = _mix(draws[process, step] ^ GOLDEN)
+            place = a[process] + (point & np.uint64(0xFFFFFFFF)).astype(np.float64) * 2.0**-32 * r[process]
+            counts = place < w[process]
+            times.append(reached[process, step][counts])
             points.append(point[counts])
+            going = reached[:, -1] <= horizon
+            state, now, r, a, w = state[going] + steps[-1:] * GOLDEN, reached[going, -1], r[going], a[going], w[going]
         time, point = np.concatenate(times), np.concatenate(points)
         latest_first = np.argsort(-time, kind="stable")
         component = ((point >> np.uint64(32)) % np.uint64(components)).astype(np.int64)
@@ -118,40 +121,54 @@ def signature(bag: tuple[np.ndarray, np.ndarray], components: int = BANDS * ROWS
         horizon *= 2
 
 
-def sketch(text: str | None) -> tuple[list[int], bytes] | None:
-    """One key per band of the signature, and one byte per component; None for a text without words."""
+def sketch(text: str | None) -> tuple[list[int], list[int]] | None:
+    """One key per band of the signature, and two bits per component; None for a text without words.
+
+    The bits are 64-bit words: first the lowest bit of all components, then the next one.
+    """
     bag = shingle_bag(text)
     if not len(bag[0]):
         return None
     whole = signature(bag)
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in whole.reshape(BANDS, ROWS).T:
+    for row in whole[: BANDS * ROWS].reshape(BANDS, ROWS).T:
         keys = _mix(keys * GOLDEN + row)
-    return keys.view(np.int64).tolist(), (whole & np.uint64(0xFF)).astype(np.uint8).tobytes()
+    bits = np.packbits([whole & np.uint64(1), whole >> np.uint64(1) & np.uint64(1)], axis=1)
+    return keys.view(np.int64).tolist(), bits.view(np.int64).ravel().tolist()
 
 
-@F.arrow_udf(StructType().add("bands", ArrayType(LongType())).add("digest", BinaryType()))
+@F.arrow_udf(StructType().add("bands", ArrayType(LongType())).add("digest", ArrayType(LongType())))
 def _sketch(texts: pa.Array) -> pa.Array:
-    found = [sketch(t.as_py()) or ([], b"") for t in texts]
+    found = [sketch(t.as_py()) or ([], []) for t in texts]
     bands = pa.array([bands for bands, _ in found], pa.list_(pa.int64()))
-    return pa.StructArray.from_arrays([bands, pa.array([d for _, d in found], pa.binary())], names=["bands", "digest"])
+    digests = pa.array([digest for _, digest in found], pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([bands, digests], names=["bands", "digest"])
+
+
+def _differences(one: str, other: str) -> Column:
+    """In how many components the bits of two digests differ."""
+    unlike = [F.col(one)[i].bitwiseXOR(F.col(other)[i]) for i in range(COMPONENTS // 32)]
+    half = len(unlike) // 2
+    return reduce(add, [F.bit_count(low.bitwiseOR(high)) for low, high in zip(unlike[:half], unlike[half:])])
 
 
-@F.arrow_udf(DoubleType())
-def _agreement(ones: pa.Array, others: pa.Array) -> pa.Array:
-    one, other = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (ones, others))
-    return pa.array((one == other).mean(axis=1) if len(ones) else np.empty(0))
+def occurrences(text: str | None) -> np.ndarray:
+    """A hash for every occurrence of a shingle: two bags share as many of them as their overlap."""
+    shingles, weights = shingle_bag(text)
+    first = np.repeat(np.cumsum(weights) - weights, weights)
+    nth = np.arange(len(first)) - first
+    return _mix(np.repeat(shingles, weights) + nth.astype(np.uint64) * GOLDEN)
 
 
-@lru_cache(maxsize=64)
-def _recent_bag(text: str) -> tuple[np.ndarray, np.ndarray]:
-    return shingle_bag(text)
+@F.arrow_udf(ArrayType(LongType()))
+def _occurrences(texts: pa.Array) -> pa.Array:
+    return pa.array([occurrences(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
-@F.arrow_udf(DoubleType())
-def _similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
-    pairs = zip(ones, others)
-    return pa.array([bag_overlap(_recent_bag(a.as_py()), _recent_bag(b.as_py())) for a, b in pairs], pa.float64())
+def _similarity(one: str, other: str) -> Column:
+    """Weighted Jaccard similarity of two bags, given as hashed occurrences."""
+    common = F.size(F.array_intersect(one, other))
+    return common / (F.size(one) + F.size(other) - common)
 
 
 def _pivot_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
@@ -167,13 +184,13 @@ def _pivot_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     rows = members.join(open_buckets, "bucket").withColumn("pivot", draw * F.col("n") < PIVOTS * 16**turn)
     pivots = rows.where("pivot").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "part", "digest")])
     once = ~F.col("pivot") | (F.col("node_a") < F.col("node"))
-    beside = pivots.join(rows, "bucket").where((F.col("part") != F.col("part_a")) & once)
-    likely = beside.where(_agreement("digest_a", "digest") >= LEAST_AGREEMENT)
+    alike = _differences("digest_a", "digest") <= MOST_DIFFERENCES
+    likely = pivots.join(rows, "bucket").where((F.col("part") != F.col("part_a")) & once & alike)
     ordered = likely.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
     return ordered.distinct(), rows.where(~F.col("pivot")).select("bucket", "node", "digest")
 
 
-def _connected(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
+def _connected(buckets: DataFrame, bags: DataFrame) -> DataFrame | None:
     """Nodes with at least one near-duplicate and the smallest node of their group; None if there are none."""
     links, labels = None, None
     members = buckets
@@ -182,12 +199,12 @@ def _connected(buckets: DataFrame, texts: DataFrame) -> DataFrame | None:
         if labels is not None:
             known = members.join(labels, "node", "left").select(*members.columns, F.coalesce("label", "node").alias("part"))
         pairs, members = _pivot_pairs(known.checkpoint(), turn)
-        sides = [texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in ("a", "b")]
+        sides = [bags.select(F.col("node").alias(n), F.col("bag").alias(f"bag_{n}")) for n in ("a", "b")]
         compared = pairs.join(sides[0], "a").join(sides[1], "b")
-        similar = compared.where(_similarity("text_a", "text_b") >= SIMILARITY).select("a", "b")
-        found = similar.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct()
-        links = (found if links is None else links.union(found)).checkpoint()
-        if not links.isEmpty():
+        similar = compared.where(_similarity("bag_a", "bag_b") >= SIMILARITY).select("a", "b")
+        found = similar.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct().checkpoint()
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
             labels = propagate_min_labels(links, "node", "hub")
         members = members.checkpoint()
         if members.isEmpty():
@@ -211,8 +228,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     digests = sketches.select("node", "digest").distinct()
     buckets = banded.join(shared, "bucket").join(digests, "node").checkpoint()
     involved = buckets.select("node").distinct()
-    candidates = texts.select("node", "text").join(involved, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-    labels = _connected(buckets, candidates)
+    candidates = texts.select("node", "text").join(involved, "node", "left_semi").dropDuplicates(["node"])
+    labels = _connected(buckets, candidates.select("node", _occurrences("text").alias("bag")).checkpoint())
     grouped = sketches.select(key, "node")
     if labels is None:
         grouped = grouped.withColumn("label", F.col("node"))

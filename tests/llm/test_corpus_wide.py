@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
 from hirelake.llm.line_dedup import LEAST_WORDS, drop_repeated_lines
-from hirelake.llm.near_duplicates import bag_overlap, near_duplicate_groups, shingle_bag
+from hirelake.llm.near_duplicates import near_duplicate_groups
 from hirelake.llm.packing import pack
 from hirelake.llm.revisits import resolve_revisits
 
@@ -53,6 +54,14 @@ def test_lines_match_brute_force(spark):
         assert got[doc_id] == (None if text is None else "\n".join(kept) if any_words else "")
 
 
+def _overlap(one: str | None, other: str | None) -> float:
+    bags = []
+    for words in ((one or "").split(), (other or "").split()):
+        size = max(min(5, len(words)), 1)
+        bags.append(Counter(tuple(words[i : i + size]) for i in range(len(words) - size + 1)))
+    return (bags[0] & bags[1]).total() / max((bags[0] | bags[1]).total(), 1)
+
+
 def test_groups_match_brute_force(spark):
     draw = random.Random(8)
     texts = [None, "", " ", "one two", "one two", "w " * 5000]
@@ -63,10 +72,10 @@ def test_groups_match_brute_force(spark):
             for _ in range(draw.randint(0, 4)):
                 copy[draw.randrange(len(copy))] = f"x{draw.randint(0, 99)}"
             texts.append(" ".join(copy))
-    bags, group = [shingle_bag(t) for t in texts], list(range(len(texts)))
+    group = list(range(len(texts)))
     for i in range(len(texts)):
         for j in range(i):
-            if (texts[i] or "") == (texts[j] or "") or bag_overlap(bags[i], bags[j]) >= 0.8:
+            if (texts[i] or "") == (texts[j] or "") or _overlap(texts[i], texts[j]) >= 0.8:
                 group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
     rows = spark.createDataFrame([(i, t, "b", None) for i, t in enumerate(texts)], DOCS)
     assert {r.doc_id: r.group_id for r in near_duplicate_groups(rows).collect()} == dict(enumerate(group))
