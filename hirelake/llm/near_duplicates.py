@@ -13,8 +13,10 @@ exact overlap of their bags decides.  Equal texts are one node throughout.
 Groups need only be connected, not compared pair by pair: of a bucket with
 many texts a few pivots are compared with all others first, then sixteen times as
 many in each further round, and texts that are already connected are never
-compared.  Pairs whose signatures agree in too few components are left out
-while the pairs are formed, by two bits of every component.
+compared.  Most pairs below the least similarity are never formed: a text has
+1,024 bits that say whether an even or odd number of its shingles fall there.
+Each shingle that only one of two texts has changes one bit, so texts in which
+more bits differ than shingles may differ cannot be similar enough.
 """
 
 from __future__ import annotations
@@ -39,10 +41,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 PIVOTS = 8
-COMPONENTS = 256
-# Two bits of a component also agree by chance once in four times: 218 of 256 agree in
-# pairs at the least similarity, and more than this differ once in 30,000 such pairs.
-MOST_DIFFERENCES = 62
+PARITY_BITS = 1024
 KEPT_WORDS = 500_000
 
 GOLDEN, MIX1, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -78,7 +77,7 @@ def shingle_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(runs, return_counts=True)
 
 
-def signature(bag: tuple[np.ndarray, np.ndarray], components: int = COMPONENTS) -> np.ndarray:
+def signature(bag: tuple[np.ndarray, np.ndarray], components: int = BANDS * ROWS) -> np.ndarray:
     """For each component, the number of the earliest point of the bag's Poisson processes."""
     shingles, weights = bag
     start = 1
@@ -121,48 +120,47 @@ def signature(bag: tuple[np.ndarray, np.ndarray], components: int = COMPONENTS)
         horizon *= 2
 
 
-def sketch(text: str | None) -> tuple[list[int], list[int]] | None:
-    """One key per band of the signature, and two bits per component; None for a text without words.
+def occurrences(bag: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """A hash for every occurrence of a shingle: two bags share as many of them as their overlap."""
+    shingles, weights = bag
+    first = np.repeat(np.cumsum(weights) - weights, weights)
+    nth = np.arange(len(first)) - first
+    return _mix(np.repeat(shingles, weights) + nth.astype(np.uint64) * GOLDEN)
 
-    The bits are 64-bit words: first the lowest bit of all components, then the next one.
-    """
+
+def sketch(text: str | None) -> dict[str, list[int] | int]:
+    """One key per band of the signature, the parity bits and the number of shingles; no keys for a text without words."""
     bag = shingle_bag(text)
     if not len(bag[0]):
-        return None
-    whole = signature(bag)
+        return {"bands": [], "parities": [], "size": 0}
     keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for row in whole[: BANDS * ROWS].reshape(BANDS, ROWS).T:
+    for row in signature(bag).reshape(BANDS, ROWS).T:
         keys = _mix(keys * GOLDEN + row)
-    bits = np.packbits([whole & np.uint64(1), whole >> np.uint64(1) & np.uint64(1)], axis=1)
-    return keys.view(np.int64).tolist(), bits.view(np.int64).ravel().tolist()
+    places = (occurrences(bag) % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.packbits(np.bincount(places, minlength=PARITY_BITS) & 1)
+    return {"bands": keys.view(np.int64).tolist(), "parities": odd.view(np.int64).tolist(), "size": len(places)}
 
 
-@F.arrow_udf(StructType().add("bands", ArrayType(LongType())).add("digest", ArrayType(LongType())))
-def _sketch(texts: pa.Array) -> pa.Array:
-    found = [sketch(t.as_py()) or ([], []) for t in texts]
-    bands = pa.array([bands for bands, _ in found], pa.list_(pa.int64()))
-    digests = pa.array([digest for _, digest in found], pa.list_(pa.int64()))
-    return pa.StructArray.from_arrays([bands, digests], names=["bands", "digest"])
+SKETCH = StructType().add("bands", ArrayType(LongType())).add("parities", ArrayType(LongType())).add("size", LongType())
 
 
-def _differences(one: str, other: str) -> Column:
-    """In how many components the bits of two digests differ."""
-    unlike = [F.col(one)[i].bitwiseXOR(F.col(other)[i]) for i in range(COMPONENTS // 32)]
-    half = len(unlike) // 2
-    return reduce(add, [F.bit_count(low.bitwiseOR(high)) for low, high in zip(unlike[:half], unlike[half:])])
+@F.arrow_udf(SKETCH)
+def _sketch(texts: pa.Array) -> pa.Array:
+    numbers = pa.list_(pa.int64())
+    fields = pa.struct([("bands", numbers), ("parities", numbers), ("size", pa.int64())])
+    return pa.array([sketch(t.as_py()) for t in texts], fields)
 
 
-def occurrences(text: str | None) -> np.ndarray:
-    """A hash for every occurrence of a shingle: two bags share as many of them as their overlap."""
-    shingles, weights = shingle_bag(text)
-    first = np.repeat(np.cumsum(weights) - weights, weights)
-    nth = np.arange(len(first)) - first
-    return _mix(np.repeat(shingles, weights) + nth.astype(np.uint64) * GOLDEN)
+def _may_be_similar() -> Column:
+    """False only for pairs below the least similarity, which have too many differing shingles."""
+    changed = [F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities")[i])) for i in range(PARITY_BITS // 64)]
+    most = (F.col("size_a") + F.col("size")) * ((1 - SIMILARITY) / (1 + SIMILARITY))
+    return reduce(add, changed) <= most + 1e-6
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def _occurrences(texts: pa.Array) -> pa.Array:
-    return pa.array([occurrences(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))
+    return pa.array([occurrences(shingle_bag(t.as_py())).view(np.int64) for t in texts], pa.list_(pa.int64()))
 
 
 def _similarity(one: str, other: str) -> Column:
@@ -174,7 +172,7 @@ def _similarity(one: str, other: str) -> Column:
 def _pivot_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """The pairs to compare in this round, and the members that are left for the next.
 
-    `members` has bucket, node, digest and part (the node's group so far).
+    `members` has bucket, node, parities, size and part (the node's group so far).
     Buckets that lie in one part are finished.  Pivots are drawn by a hash, so
     a bucket needs no order; a small bucket consists of pivots only.
     """
@@ -182,12 +180,11 @@ def _pivot_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     open_buckets = sizes.where("low < high").select("bucket", "n")
     draw = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.lit(1 << 40)) / float(1 << 40)
     rows = members.join(open_buckets, "bucket").withColumn("pivot", draw * F.col("n") < PIVOTS * 16**turn)
-    pivots = rows.where("pivot").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "part", "digest")])
+    pivots = rows.where("pivot").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "part", "parities", "size")])
     once = ~F.col("pivot") | (F.col("node_a") < F.col("node"))
-    alike = _differences("digest_a", "digest") <= MOST_DIFFERENCES
-    likely = pivots.join(rows, "bucket").where((F.col("part") != F.col("part_a")) & once & alike)
+    likely = pivots.join(rows, "bucket").where((F.col("part") != F.col("part_a")) & once & _may_be_similar())
     ordered = likely.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
-    return ordered.distinct(), rows.where(~F.col("pivot")).select("bucket", "node", "digest")
+    return ordered.distinct(), rows.where(~F.col("pivot")).select("bucket", "node", "parities", "size")
 
 
 def _connected(buckets: DataFrame, bags: DataFrame) -> DataFrame | None:
@@ -225,8 +222,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     sketches = texts.select("node", key, _sketch("text").alias("s")).select("node", key, "s.*").checkpoint()
     banded = sketches.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    digests = sketches.select("node", "digest").distinct()
-    buckets = banded.join(shared, "bucket").join(digests, "node").checkpoint()
+    parities = sketches.select("node", "parities", "size").dropDuplicates(["node"])
+    buckets = banded.join(shared, "bucket").join(parities, "node").checkpoint()
     involved = buckets.select("node").distinct()
     candidates = texts.select("node", "text").join(involved, "node", "left_semi").dropDuplicates(["node"])
     labels = _connected(buckets, candidates.select("node", _occurrences("text").alias("bag")).checkpoint())
