@@ -40,7 +40,7 @@ from hirelake.session import ensure_checkpoint_dir
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
-PIVOTS = 8
+PIVOTS = 2
 PARITY_BITS = 1024
 KEPT_WORDS = 500_000
 
@@ -189,8 +189,7 @@ def _pivot_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
 
 def _connected(buckets: DataFrame, bags: DataFrame) -> DataFrame | None:
     """Nodes with at least one near-duplicate and the smallest node of their group; None if there are none."""
-    links, labels = None, None
-    members = buckets
+    labels, members = None, buckets
     for turn in count():
         known = members.withColumn("part", F.col("node"))
         if labels is not None:
@@ -201,7 +200,8 @@ def _connected(buckets: DataFrame, bags: DataFrame) -> DataFrame | None:
         similar = compared.where(_similarity("bag_a", "bag_b") >= SIMILARITY).select("a", "b")
         found = similar.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct().checkpoint()
         if not found.isEmpty():
-            links = found if links is None else links.union(found)
+            # Labels stand for all links found before.
+            links = found if labels is None else found.union(labels.select("node", "label"))
             labels = propagate_min_labels(links, "node", "hub")
         members = members.checkpoint()
         if members.isEmpty():
