@@ -54,6 +54,19 @@ def test_lines_match_brute_force(spark):
         assert got[doc_id] == (None if text is None else "\n".join(kept) if any_words else "")
 
 
+def test_long_lines_may_differ_by_more_words(spark):
+    line = [f"w{i}" for i in range(100)]
+    changed = {10: "x", 30: "x", 50: "x", 70: "x", 90: "x"}
+    five = [changed.get(i, w) for i, w in enumerate(line)]
+    moved = ["x", *line[:40], *line[41:80], "y", "z", *line[80:]]
+    six = ["y" if i in (5, 20, 40, 60, 80, 95) else w for i, w in enumerate(line)]
+    short = line[:39]
+    two_of_short = ["x", *short[1:-1], "x"]
+    rows = [(i, " ".join(words)) for i, words in enumerate([line, five, moved, six, short, two_of_short])]
+    got = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("text != ''")
+    assert sorted(r.doc_id for r in got.collect()) == [0, 3, 4, 5]
+
+
 def _overlap(one: str | None, other: str | None) -> float:
     bags = []
     for words in ((one or "").split(), (other or "").split()):
