@@ -21,8 +21,15 @@ from hirelake.session import run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language is found, and set `lang` to the one found."""
-    found = docs.withColumn("_found", language_of(F.col("text"), learn_languages(docs)))
+    """Drop documents in which no language is found, and set `lang` to the one found.
+
+    If the labels of `docs` teach no language, only texts without letters go,
+    and `lang` stays as it is.
+    """
+    languages = learn_languages(docs)
+    if not languages.slots.any():
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_of(F.col("text"), languages))
     kept = found.where((F.col("_found.lang_pred") != UNKNOWN) & (F.col("_found.score") > 0))
     return kept.withColumn("lang", F.col("_found.lang_pred")).select(*docs.columns)
 

@@ -150,6 +150,19 @@ def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_unlabelled_texts_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !?", None), (3, None, None), (4, "слова", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
+def test_texts_with_the_same_id_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (7, texts[3])]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.text, r.doc_id) for r in kept) == list(zip(texts, [None, None, 7, 7]))
+
+
 def test_pipeline_packs_what_it_keeps(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     documents = spark.read.parquet(f"{sf001}/documents.parquet").count()
