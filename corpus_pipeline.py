@@ -36,7 +36,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def good_prose(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return judge_quality(docs).where("quality.kept").select(*docs.columns)
+    return judge_quality(docs, lang="lang").where("quality.kept").select(*docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,6 +22,9 @@ from hirelake.llm.corpus import read_corpus
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = r"[#*$%&|<>]"
 
+# Languages that the stop words cover.
+STOP_WORD_LANGUAGES = ("de", "en", "es", "fr")
+
 # Common function words of English, German, French and Spanish, counted in lower case or capitalised.
 STOP_WORDS = (
     "a", "and", "are", "as", "at", "be", "for", "from", "in", "is", "it", "of", "on", "that", "the", "this", "to",
@@ -134,17 +137,27 @@ def passes(measures: Column, rules: tuple[Rule, ...]) -> Column:
     return verdict
 
 
-def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = PROSE_RULES) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = PROSE_RULES, lang: str | None = None
+) -> DataFrame:
     """All rows and columns of `docs` plus a struct `quality`.
 
     The struct holds the measures, `base_failed` (too short or mostly repeated
     phrases) and `kept` (passes the base rules and every given rule).  An
-    existing column of that name is replaced.
+    existing column of that name is replaced.  If `lang` names a column of
+    language codes, rules on stop words hold only for STOP_WORD_LANGUAGES and
+    for texts without a code; without it they hold for every text.
     """
+    general = tuple(r for r in rules if r.measure != "n_stop_words")
+    special = tuple(r for r in rules if r.measure == "n_stop_words")
+    foreign = F.lit(False)
+    if lang is not None:
+        code = F.lower(F.regexp_extract(lang, "^[A-Za-z]*", 0))
+        foreign = F.coalesce(~code.isin("", *STOP_WORD_LANGUAGES), F.lit(False))
 
     def judged(measures: Column) -> Column:
         base = passes(measures, BASE_RULES)
-        return measures.withField("base_failed", ~base).withField("kept", base & passes(measures, rules))
+        return measures.withField("base_failed", ~base).withField("kept", base & passes(measures, general) & (foreign | passes(measures, special)))
 
     # one expression, so that a filter on the verdict measures the text once
     return docs.withColumn("quality", let(text_measures(F.col(text)), judged))
@@ -153,5 +166,5 @@ def judge_quality(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] =
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document."""
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    judged = judge_quality(read_corpus(spark, folder).select("doc_id", "text"))
+    judged = judge_quality(read_corpus(spark, folder).select("doc_id", "text", "lang"), lang="lang")
     return judged.select("doc_id", *[f"quality.{n}" for n in names])

@@ -119,6 +119,18 @@ def test_quality_measures_match_plain_python(odd_rows):
         assert not got.kept and got.base_failed
 
 
+def test_stop_words_count_only_in_listed_languages(spark):
+    text = " ".join(f"sana{i}" for i in range(60))
+    docs = spark.createDataFrame([(c, text) for c in ("fi", "en", "de-AT", None)], "lang string, text string")
+    assert [r.lang for r in judge_quality(docs, lang="lang").where("quality.kept").collect()] == ["fi"]
+
+
+def test_more_than_64_languages():
+    words = {f"l{i:03}": f"{chr(0x4E00 + 2 * i)}{chr(0x4E01 + 2 * i)} " * 5 for i in range(130)}
+    languages = train_filter(list(words.items()))
+    assert [languages.identify(text)[0] for text in words.values()] == list(words)
+
+
 def test_language_of_odd_texts(odd_rows):
     languages = train_filter([("aa", "the cat and the dog " * 9), ("bb", "der hund und die katze " * 9)])
     found = {r.text: r.f for r in odd_rows.select("text", language_of(F.col("text"), languages).alias("f")).collect()}
