@@ -1,6 +1,6 @@
 """Language identification with one Bloom filter for all languages.
 
-Every slot of the filter holds one bit per language.  Looking an n-gram up
+Every slot of the filter holds one bit per language, in as many 64-bit words as that takes.  Looking an n-gram up
 reads a few slots and combines them with AND, which answers for all languages
 at once which of them use the n-gram.  A text's language is the one with the
 most of its n-grams, after the expected number of false positives is taken
@@ -52,20 +52,21 @@ def ngram_hashes(text: str) -> np.ndarray:
 @dataclass(frozen=True)
 class LanguageFilter:
     languages: tuple[str, ...]
-    slots: np.ndarray  # one bit per language in each slot
+    slots: np.ndarray  # a row of slots for every 64 languages, with one bit per language in each slot
     false_positives: np.ndarray  # by language
 
     @classmethod
     def build(cls, ngrams: dict[str, np.ndarray]) -> LanguageFilter:
-        """A filter of each language's n-gram hashes; at most 64 languages."""
-        if len(ngrams) > 64:
-            raise ValueError(f"at most 64 languages are possible, not {len(ngrams)}")
+        """A filter of each language's n-gram hashes."""
         items = sum(map(len, ngrams.values()))
-        slots = np.zeros(1 << max(10, int(items * SLOTS_PER_NGRAM).bit_length()), np.uint64)
-        for bit, hashes in enumerate(ngrams.values()):
-            for place in cls._places(hashes, len(slots)):
-                slots[place] |= np.uint64(1 << bit)
-        filled = [np.mean((slots >> np.uint64(bit)) & np.uint64(1)) for bit in range(len(ngrams))]
+        size = 1 << max(10, int(items * SLOTS_PER_NGRAM).bit_length())
+        slots = np.zeros((-(-len(ngrams) // 64), size), np.uint64)
+        filled = []
+        for number, hashes in enumerate(ngrams.values()):
+            row, bit = slots[number // 64], number % 64
+            for place in cls._places(hashes, size):
+                row[place] |= np.uint64(1 << bit)
+            filled.append(np.mean((row >> np.uint64(bit)) & np.uint64(1)))
         return cls(tuple(ngrams), slots, np.array(filled) ** PROBES)
 
     @staticmethod
@@ -73,22 +74,22 @@ class LanguageFilter:
         step = (hashes >> np.uint64(32)) | np.uint64(1)
         return [(hashes + np.uint64(i) * step) & np.uint64(size - 1) for i in range(PROBES)]
 
-    def members(self, hashes: np.ndarray) -> np.ndarray:
-        """For each n-gram, the bit mask of the languages that contain it."""
-        first, *rest = self._places(hashes, len(self.slots))
-        found = self.slots[first]
-        for place in rest:
-            found = found & self.slots[place]
-        return found
+    def members(self, hashes: np.ndarray) -> list[np.ndarray]:
+        """For every 64 languages, the bit mask of those that contain each n-gram."""
+        places = self._places(hashes, self.slots.shape[1])
+        return [np.bitwise_and.reduce([row[place] for place in places]) for row in self.slots]
 
     def identify(self, text: str | None) -> tuple[str, float]:
         """The language and its share of all language hits (0 when nothing was found)."""
         hashes = ngram_hashes(text) if text else ()
         if not len(hashes) or not self.languages:
             return UNKNOWN, 0.0
-        masks, times = np.unique(self.members(hashes), return_counts=True)
-        bits = (masks[:, None] >> np.arange(len(self.languages), dtype=np.uint64)) & np.uint64(1)
-        hits = times @ bits.astype(np.int64)
+        counts = []
+        for start, members in zip(range(0, len(self.languages), 64), self.members(hashes)):
+            masks, times = np.unique(members, return_counts=True)
+            bits = (masks[:, None] >> np.arange(min(len(self.languages) - start, 64), dtype=np.uint64)) & np.uint64(1)
+            counts.append(times @ bits.astype(np.int64))
+        hits = np.concatenate(counts)
         true_hits = np.maximum((hits - len(hashes) * self.false_positives) / (1 - self.false_positives), 0)
         best = int(true_hits.argmax())
         total = float(true_hits.sum())
