@@ -46,9 +46,14 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates; an id stands for one document."""
-    groups = near_duplicate_groups(docs).select("group_id").distinct()
-    return docs.join(groups, F.col("doc_id").eqNullSafe(F.col("group_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Ids may be missing or repeated: a hash of the whole row decides between equal ones.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64(*docs.columns).alias("row"))
+    placed = docs.withColumn("_place", place)
+    groups = near_duplicate_groups(placed, key="_place").select(F.col("group_id").alias("_place")).distinct()
+    return placed.join(groups, "_place", "left_semi").dropDuplicates(["_place"]).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
