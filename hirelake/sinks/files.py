@@ -62,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """The names of the files and folders in a folder, sorted; none if it does not exist."""
+    fs, folder = _filesystem(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(folder)) if fs.exists(folder) else []
+
+
 def _week_folder(path: str, week_col: str, week: dt.date) -> str:
     return f"{path}/{week_col}={week.isoformat()}"
 
