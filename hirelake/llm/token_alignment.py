@@ -35,7 +35,9 @@ from hirelake.session import run_folder
 
 # How text is split before the byte-level merges.
 PRE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 3_000_000
+# What follows a token when groups are written out: another of its side, the other side, the next group.
+SIGNS = (",", "|", ";")
 
 
 class TokenizerPair:
@@ -54,6 +56,7 @@ class TokenizerPair:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))
         ]
+        self.spelt = [f"{i}{sign}" for i in range(max(len(self.a_bytes), len(self.b_bytes))) for sign in SIGNS]
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
         """Ids of a space and the text by A and by B; none if the text is empty or either spells other bytes."""
@@ -111,20 +114,19 @@ def _group_counts(tokens: pd.DataFrame, ids: int, groups: int) -> tuple[np.ndarr
     return group, key % ids, times, np.searchsorted(group, np.arange(groups + 1))
 
 
-def _spelt_groups(a: pd.DataFrame, b: pd.DataFrame, docs: int) -> list[str]:
+def _spelt_groups(a: pd.DataFrame, b: pd.DataFrame, docs: int, spelt: list[str]) -> list[str]:
     """SHA-256 of each text's groups, written as `a1,a2|b1;a3|b2,b3`; '' without tokens."""
     groups = int(a["group"].iloc[-1]) + 1 if len(a) else 0
-    place, word, sign = np.empty((3, len(a) + len(b)), np.int64)
+    place, word = np.empty((2, len(a) + len(b)), np.int64)
     for tokens, other, side, end in ((a, b, "left", 1), (b, a, "right", 2)):
         group = tokens["group"].to_numpy()
         at = tokens["at"].to_numpy() + np.searchsorted(other["group"], group, side)
-        place[at], word[at] = tokens["doc"], tokens["token"]
-        sign[at] = np.where(np.append(group[1:], groups) != group, end, 0)
-    signs, borders = (",", "|", ";"), np.searchsorted(place, np.arange(docs + 1))
-    out = []
+        place[at] = tokens["doc"]
+        word[at] = tokens["token"] * len(SIGNS) + np.where(np.append(group[1:], groups) != group, end, 0)
+    borders, out = np.searchsorted(place, np.arange(docs + 1)), []
     for start, end in zip(borders[:-1], borders[1:]):
-        spelt = "".join([f"{w}{signs[s]}" for w, s in zip(word[start:end].tolist(), sign[start:end].tolist())])
-        out.append(hashlib.sha256(spelt[:-1].encode()).hexdigest() if spelt else "")
+        written = "".join(map(spelt.__getitem__, word[start:end].tolist()))
+        out.append(hashlib.sha256(written[:-1].encode()).hexdigest() if written else "")
     return out
 
 
@@ -156,7 +158,7 @@ def _block(keys: pa.Array, texts: pa.Array, pair: TokenizerPair, number: int) ->
     counts = [np.bincount(x, minlength=docs) for x in (a["doc"], b["doc"], a["doc"][a["group"].diff() != 0])]
     total = np.bincount(doc, times, docs).astype(np.int64)
     fields = {"key": keys, "n_a": pa.array(counts[0]), "n_b": pa.array(counts[1]), "n_groups": pa.array(counts[2])}
-    fields |= {"n_links": pa.array(total), "groups_sha256": pa.array(_spelt_groups(a, b, docs), pa.string())}
+    fields |= {"n_links": pa.array(total), "groups_sha256": pa.array(_spelt_groups(a, b, docs, pair.spelt), pa.string())}
     fields["entry"], fields["times"] = _lists([entry.astype(np.int32), times], doc, docs)
     held = np.bincount(entry, minlength=len(pairs))
     listed = pa.StructArray.from_arrays(
