@@ -51,18 +51,27 @@ def day_bounds_ms(day: dt.date, unit_ms: int = 1) -> tuple[int, int]:
     return low, low + MS_PER_DAY // unit_ms - 1
 
 
+def week_number(ms: Column) -> Column:
+    """The number of the Monday-start week of an epoch time in milliseconds; week 0 has 1970-01-01.
+
+    1970-01-01 was a Thursday, so shifting the day number by 3 aligns weeks on Mondays.
+    """
+    return F.floor((F.floor(ms / F.lit(MS_PER_DAY)) + F.lit(3)) / F.lit(7))
+
+
+def monday_of(number: Column) -> Column:
+    """The Monday of a week number; NULL if it cannot be represented as a date."""
+    return F.date_from_unix_date((number * F.lit(7) - F.lit(3)).try_cast("int"))
+
+
 def week_start_of(t: Column, unit_ms: int = 1) -> Column:
     """The Monday on or before the UTC date of epoch value t.
 
     NULL when t is NULL or before the calendar start, and also when t is so
     large that its date cannot be represented, rather than failing the job.
-    1970-01-01 was a Thursday, so shifting the day number by 3 aligns weeks
-    on Mondays.
     """
     ms = t if unit_ms == 1 else F.try_multiply(t, F.lit(unit_ms))
-    days = F.floor(ms / F.lit(MS_PER_DAY))
-    day_number = (F.floor((days + F.lit(3)) / F.lit(7)) * F.lit(7) - F.lit(3)).try_cast("int")
-    return F.when(ms >= F.lit(CALENDAR_START_MS), F.date_from_unix_date(day_number))
+    return F.when(ms >= F.lit(CALENDAR_START_MS), monday_of(week_number(ms)))
 
 
 def week_end(week_start: Column) -> Column:

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from hirelake.functions.weeks import mondays, parse_monday
-from hirelake.operators import analysis, components, estimate, ingest, sketches
+from hirelake.operators import analysis, components, estimate, hiring, ingest, sketches
 from hirelake.operators import bronze as b
 from hirelake.operators import marts as m
 from hirelake.operators import silver as silver_ops
-from hirelake.plans import layers, model
-from hirelake.schemas import POSTINGS_PAY_COLUMNS, RAW_TABLES, SNAPSHOT_TABLES
+from hirelake.plans import lake_runs, layers, model
+from hirelake.schemas import RAW_TABLES, SNAPSHOT_TABLES
 from hirelake.session import run_folder
 from hirelake.sinks.schema import conform, schema_mapping
 from hirelake.sinks.tables import upsert_table
@@ -38,8 +38,9 @@ def _raw(spark: SparkSession, tables_dir: str) -> RawTables:
     return RawTables(spark, tables_dir)
 
 
-def _lake(spark: SparkSession, job: str) -> Lake:
-    return Lake(spark, run_folder(spark, job))
+def _lake(spark: SparkSession, job: str, lake: str | None = None) -> Lake:
+    """The given lake, or a new one for this run."""
+    return Lake(spark, lake or run_folder(spark, job))
 
 
 def _silver(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -284,24 +285,22 @@ def lake_read_week(spark: SparkSession, tables_dir: str, week: str | dt.date | N
     return lake.read_weeks(layers.WEEKLY_DATASETS["postings"][0], RAW_TABLES["postings"].schema, week)
 
 
-def weekly_postings_refresh(spark: SparkSession, tables_dir: str, week: str | dt.date = DEFAULT_WEEK) -> DataFrame:
-    """Refresh one week of postings through bronze, silver and gold; return the gold week."""
-    raw, lake = _raw(spark, tables_dir), _lake(spark, "weekly_postings_refresh")
-    layers.refresh_week(raw, lake, "postings", week)
-    return lake.read_weeks(layers.WEEKLY_DATASETS["postings"][2], _gold_postings_schema(), week)
-
-
-def _gold_postings_schema():
-    return StructType([f for f in RAW_TABLES["postings"].schema.fields if f.name not in POSTINGS_PAY_COLUMNS])
+def weekly_postings_refresh(
+    spark: SparkSession, tables_dir: str, week: str | dt.date = DEFAULT_WEEK, lake: str | None = None
+) -> DataFrame:
+    """Refresh one week of postings through bronze, silver and gold, log the writes, return the gold week."""
+    target = _lake(spark, "weekly_postings_refresh", lake)
+    lake_runs.refresh_week(_raw(spark, tables_dir), target, "postings", week)
+    return target.read_weeks(layers.WEEKLY_DATASETS["postings"][2], layers.GOLD_POSTINGS_SCHEMA, week)
 
 
 def weekly_employee_counts_refresh(
-    spark: SparkSession, tables_dir: str, week: str | dt.date = DEFAULT_WEEK
+    spark: SparkSession, tables_dir: str, week: str | dt.date = DEFAULT_WEEK, lake: str | None = None
 ) -> DataFrame:
-    """Refresh one week of employee counts through bronze, silver and gold; return the gold week."""
-    raw, lake = _raw(spark, tables_dir), _lake(spark, "weekly_employee_counts_refresh")
-    layers.refresh_week(raw, lake, "employee_counts", week)
-    return lake.read_weeks(layers.WEEKLY_DATASETS["employee_counts"][2], RAW_TABLES["employee_counts"].schema, week)
+    """Refresh one week of employee counts through bronze, silver and gold, log the writes, return the gold week."""
+    target = _lake(spark, "weekly_employee_counts_refresh", lake)
+    lake_runs.refresh_week(_raw(spark, tables_dir), target, "employee_counts", week)
+    return target.read_weeks(layers.WEEKLY_DATASETS["employee_counts"][2], RAW_TABLES["employee_counts"].schema, week)
 
 
 def week_backfill(
@@ -309,18 +308,38 @@ def week_backfill(
     tables_dir: str,
     first: str | dt.date = CALENDAR_FIRST_WEEK,
     last: str | dt.date = CALENDAR_LAST_WEEK,
+    lake: str | None = None,
 ) -> DataFrame:
     """Refresh a range of weeks in the six weekly datasets; rows per dataset and week."""
-    return layers.week_backfill(_raw(spark, tables_dir), _lake(spark, "week_backfill"), first, last)
+    return layers.week_backfill(_raw(spark, tables_dir), _lake(spark, "week_backfill", lake), first, last)
+
+
+def lake_scheduled_run(
+    spark: SparkSession,
+    tables_dir: str,
+    lake: str | None = None,
+    first: str | dt.date | None = None,
+    last: str | dt.date | None = None,
+) -> DataFrame:
+    """Bring a lasting lake up to date for the weeks first..last; return its write log.
+
+    Without weeks, a first run fills the calendar up to its last week but one
+    and a second run adds the last week.
+    """
+    raw, target = _raw(spark, tables_dir), _lake(spark, "lake", lake)
+    if first or last:
+        return lake_runs.scheduled_run(raw, target, first or last, last or first)
+    lake_runs.scheduled_run(raw, target, CALENDAR_FIRST_WEEK, CALENDAR_LAST_WEEK - dt.timedelta(days=7))
+    return lake_runs.scheduled_run(raw, target, CALENDAR_LAST_WEEK, CALENDAR_LAST_WEEK)
 
 
 # whole-flow refreshes
-def static_layers_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.refresh_static_layers(_raw(spark, tables_dir), _lake(spark, "static_layers_refresh"))
+def static_layers_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    return layers.refresh_static_layers(_raw(spark, tables_dir), _lake(spark, "static_layers_refresh", lake))
 
 
-def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return layers.full_refresh(_raw(spark, tables_dir), _lake(spark, "full_refresh"))
+def full_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    return layers.full_refresh(_raw(spark, tables_dir), _lake(spark, "full_refresh", lake))
 
 
 def marts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,6 +450,27 @@ def company_latest_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analysis.company_latest_headcount(_silver(spark, tables_dir, "silver_employee_counts"))
 
 
+def _posted_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold postings with their exact repeats, for analyses that count distinct jobs: nothing is shuffled to drop repeats."""
+    return silver_ops.clean_postings(_raw(spark, tables_dir)["postings"])
+
+
+def hiring_by_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs per company and week beside the company's headcount known at that time."""
+    counts = silver_ops.clean_employee_counts(_raw(spark, tables_dir)["employee_counts"])
+    return hiring.hiring_by_headcount(_posted_jobs(spark, tables_dir), counts)
+
+
+def open_jobs_by_week(
+    spark: SparkSession,
+    tables_dir: str,
+    first: str | dt.date = CALENDAR_FIRST_WEEK,
+    last: str | dt.date = CALENDAR_LAST_WEEK,
+) -> DataFrame:
+    """Jobs open and jobs newly listed in each week."""
+    return hiring.open_jobs_by_week(_posted_jobs(spark, tables_dir), parse_monday(first), parse_monday(last))
+
+
 def approx_jobs_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_jobs_by_location(_gold(spark, tables_dir, "fact_postings"))
 

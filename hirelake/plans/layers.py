@@ -17,12 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from dataclasses import dataclass
 from functools import reduce
 from typing import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake.functions.weeks import mondays, parse_monday, week_bounds_ms, week_start_of, week_start_sql
 from hirelake.operators import bronze as b
@@ -31,10 +31,11 @@ from hirelake.operators import ingest
 from hirelake.operators import marts as m
 from hirelake.operators import silver as s
 from hirelake.plans import model
-from hirelake.schemas import RAW_TABLES, SNAPSHOT_TABLES, WEEKLY_TABLES
+from hirelake.schemas import POSTINGS_PAY_COLUMNS, RAW_TABLES, SNAPSHOT_TABLES, WEEKLY_TABLES
 from hirelake.session import run_concurrently
 from hirelake.sinks.catalog import register_tables
 from hirelake.sinks.files import WEEK_COLUMN, WriteResult, observed_metrics, path_exists
+from hirelake.sinks.write_log import Written
 from hirelake.sources.lake import Lake
 from hirelake.sources.tables import RawTables
 
@@ -50,13 +51,15 @@ WEEKLY_DATASETS = {
     "employee_counts": ("bronze_employee_counts", "silver_employee_counts", "gold_employee_counts"),
 }
 _WEEKLY_GOLD = {"postings": "fact_postings", "employee_counts": "dim_employee_counts"}
-
-
-@dataclass(frozen=True)
-class Written:
-    layer: str
-    table_name: str
-    rows: int
+# Layer and table name of each weekly dataset, as in the reports of whole-table refreshes.
+WEEKLY_LABELS = {
+    dataset: label
+    for table, datasets in WEEKLY_DATASETS.items()
+    for dataset, label in zip(
+        datasets, (("bronze", table), ("silver", s.WEEKLY_SILVER[table]), ("gold", _WEEKLY_GOLD[table]))
+    )
+}
+GOLD_POSTINGS_SCHEMA = StructType([f for f in RAW_TABLES["postings"].schema.fields if f.name not in POSTINGS_PAY_COLUMNS])
 
 
 def _report(spark: SparkSession, written: list[Written]) -> DataFrame:
@@ -65,7 +68,11 @@ def _report(spark: SparkSession, written: list[Written]) -> DataFrame:
 
 def _write_all(lake: Lake, layer: str, frames: dict[str, Callable[[], DataFrame]]) -> list[Written]:
     def task(name: str, build: Callable[[], DataFrame]) -> Callable[[], Written]:
-        return lambda: Written(layer, name, lake.write(layer, name, build()).rows)
+        def run() -> Written:
+            result = lake.write(layer, name, build())
+            return Written(layer, name, result.rows, result.columns)
+
+        return run
 
     return run_concurrently([task(n, f) for n, f in frames.items()])
 
@@ -94,16 +101,16 @@ def write_gold(lake: Lake, names: tuple[str, ...]) -> list[Written]:
     return _write_all(lake, "gold", {n: (lambda n=n: model.gold_table(silver, n)) for n in names})
 
 
-def write_marts(lake: Lake, database: str | None = None) -> list[Written]:
-    """The seven marts from the stored gold tables, each replacing its earlier table.
+def write_marts(
+    lake: Lake, database: str | None = None, gold: Callable[[str], DataFrame] | None = None
+) -> list[Written]:
+    """The seven marts, each replacing its earlier table.
 
-    With a database name, each mart is also registered as a catalog table of
-    that database over its stored folder.
+    `gold(name)` gives a gold table; by default it is read from the lake.  With
+    a database name, each mart is also registered as a catalog table of that
+    database over its stored folder.
     """
-
-    def gold(name: str) -> DataFrame:
-        return lake.read("gold", name)
-
+    gold = gold or (lambda name: lake.read("gold", name))
     written = _write_all(lake, "mart", {n: (lambda n=n: m.build_mart(n, gold)) for n in m.MART_INPUTS})
     if database:
         register_tables(lake.spark, database, {w.table_name: lake.path("mart", w.table_name) for w in written})
@@ -147,16 +154,21 @@ def build_marts(raw: RawTables, lake: Lake, database: str | None = None) -> Data
 def refresh_weeks(raw: RawTables, lake: Lake, table: str, first: dt.date, last: dt.date) -> list[WriteResult]:
     """Replace weeks first..last of one table's bronze, silver and gold weekly datasets."""
     weeks = mondays(first, last)
+    extracted = b.extract_weeks(raw[table], table, weeks[0], weeks[-1])
+    return [lake.write_weeks(WEEKLY_DATASETS[table][0], extracted, weeks), *model_weeks(lake, table, weeks)]
+
+
+def model_weeks(lake: Lake, table: str, weeks: list[dt.date]) -> list[WriteResult]:
+    """Replace the given weeks of a table's silver and gold weekly datasets from its stored bronze weeks."""
     bronze_name, silver_name, gold_name = WEEKLY_DATASETS[table]
-    in_range = (F.col(WEEK_COLUMN) >= F.lit(weeks[0])) & (F.col(WEEK_COLUMN) <= F.lit(weeks[-1]))
-    results = [lake.write_weeks(bronze_name, b.extract_weeks(raw[table], table, weeks[0], weeks[-1]), weeks)]
-    bronze = lake.read_weeks(bronze_name, RAW_TABLES[table].schema).where(in_range)
+    chosen = F.col(WEEK_COLUMN).isin(weeks)
+    bronze = lake.read_weeks(bronze_name, RAW_TABLES[table].schema).where(chosen)
     silver = model.silver_table(lambda _: bronze, s.WEEKLY_SILVER[table])
-    results.append(lake.write_weeks(silver_name, silver, weeks))
-    stored_silver = lake.read_weeks(silver_name, silver.drop(WEEK_COLUMN).schema).where(in_range)
+    results = [lake.write_weeks(silver_name, silver, weeks)]
+    stored_silver = lake.read_weeks(silver_name, silver.drop(WEEK_COLUMN).schema).where(chosen)
     gold = model.GOLD_BUILDERS[_WEEKLY_GOLD[table]](stored_silver)
-    results.append(lake.write_weeks(gold_name, gold, weeks))
-    return results
+    # Gold only projects silver, whose files already hold one week each.
+    return [*results, lake.write_weeks(gold_name, gold, weeks, arranged=True)]
 
 
 def refresh_week(raw: RawTables, lake: Lake, table: str, week: str | dt.date) -> list[WriteResult]:
@@ -164,23 +176,24 @@ def refresh_week(raw: RawTables, lake: Lake, table: str, week: str | dt.date) ->
     return refresh_weeks(raw, lake, table, monday, monday)
 
 
-def week_counts(lake: Lake, datasets: list[str], first: dt.date, last: dt.date) -> DataFrame:
-    """Rows stored per dataset and week in the range, including weeks with none.
+def week_counts(lake: Lake, datasets: list[str], weeks: list[dt.date]) -> DataFrame:
+    """Rows stored per dataset and given week, including weeks with none and datasets not stored yet.
 
     Only the week partition column is read, so the scans touch file footers
     and no data pages; all datasets are counted by one aggregation.
     """
     spark = lake.spark
-    weeks = mondays(first, last)
-    in_range = (F.col(WEEK_COLUMN) >= F.lit(weeks[0])) & (F.col(WEEK_COLUMN) <= F.lit(weeks[-1]))
     stored = [
         spark.read.schema(f"{WEEK_COLUMN} date")
         .parquet(lake.path("weekly", d))
-        .where(in_range)
+        .where(F.col(WEEK_COLUMN).isin(weeks))
         .select(F.lit(d).alias("dataset"), WEEK_COLUMN)
         for d in datasets
+        if path_exists(spark, lake.path("weekly", d))
     ]
-    counts = reduce(DataFrame.unionByName, stored).groupBy("dataset", WEEK_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
+    nothing = spark.createDataFrame([], f"dataset string, {WEEK_COLUMN} date")
+    rows = reduce(DataFrame.unionByName, stored, nothing)
+    counts = rows.groupBy("dataset", WEEK_COLUMN).agg(F.count(F.lit(1)).alias("rows"))
     grid = spark.createDataFrame([(d, w) for d in datasets for w in weeks], f"dataset string, {WEEK_COLUMN} date")
     return (
         grid.join(counts, ["dataset", WEEK_COLUMN], "left")
@@ -258,7 +271,7 @@ def week_backfill(
     if progress:
         log((None, None))
     datasets = [d for t in WEEKLY_TABLES for d in WEEKLY_DATASETS[t]]
-    return week_counts(lake, datasets, first, last)
+    return week_counts(lake, datasets, weeks)
 
 
 # raw load and audits

@@ -78,6 +78,7 @@ def write_weeks(
     weeks: list[dt.date],
     week_col: str = WEEK_COLUMN,
     whole: bool = False,
+    arranged: bool = False,
 ) -> WriteResult:
     """Replace the listed weeks of a week-partitioned dataset with df's rows.
 
@@ -85,7 +86,8 @@ def write_weeks(
     every other stored week untouched; with `whole`, df is the whole dataset
     and all other weeks go.  Listed weeks without rows are stored as empty
     weeks, so a rerun of an emptied week never leaves stale data behind and
-    the week can be read.  The write is idempotent: rerunning it with the same rows
+    the week can be read.  With `arranged`, df's partitions already hold few weeks
+    each and are written as they are.  The write is idempotent: rerunning it with the same rows
     gives the same stored data.  The set of weeks written is observed on the
     write itself; it is bounded by the number of weeks, not by the rows.
     """
@@ -97,7 +99,7 @@ def write_weeks(
         F.collect_set(F.col(week_col).cast("string")).alias("weeks"),
     )
     (
-        observed.hint("rebalance", week_col)
+        (observed if arranged else observed.hint("rebalance", week_col))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(week_col)

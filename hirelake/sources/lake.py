@@ -2,7 +2,8 @@
 
 Whole datasets live under `bronze/`, `silver/`, `gold/`, `mart/`, `loaded/`
 and `serving/`; week-partitioned datasets live under `weekly/` and carry a
-`week_start` partition column.
+`week_start` partition column.  `deliveries/` records what was taken in late
+and `log/` every write.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from hirelake.functions.weeks import parse_monday
 from hirelake.sinks.files import WEEK_COLUMN, WriteResult, replace_staged, write_dataset, write_weeks
 
-LAYERS = ("loaded", "bronze", "silver", "gold", "mart", "serving", "weekly", "olap")
+LAYERS = ("loaded", "bronze", "silver", "gold", "mart", "serving", "weekly", "olap", "deliveries", "log")
 
 
 def with_week_column(schema: StructType) -> StructType:
@@ -49,8 +50,10 @@ class Lake:
         return reader.parquet(self.path(layer, name))
 
     # week-partitioned datasets
-    def write_weeks(self, name: str, df: DataFrame, weeks: list[dt.date], whole: bool = False) -> WriteResult:
-        return write_weeks(df, self.path("weekly", name), weeks, whole=whole)
+    def write_weeks(
+        self, name: str, df: DataFrame, weeks: list[dt.date], whole: bool = False, arranged: bool = False
+    ) -> WriteResult:
+        return write_weeks(df, self.path("weekly", name), weeks, whole=whole, arranged=arranged)
 
     def read_weeks(
         self, name: str, schema: StructType, week: str | dt.date | None = None
