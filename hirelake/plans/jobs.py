@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from hirelake.functions.weeks import mondays, parse_monday
-from hirelake.operators import analysis, components, estimate, hiring, ingest, sketches
+from hirelake.operators import analysis, components, estimate, hiring, ingest, pay_model, sketches, titles
 from hirelake.operators import bronze as b
 from hirelake.operators import marts as m
 from hirelake.operators import silver as silver_ops
@@ -471,6 +471,16 @@ def open_jobs_by_week(
     return hiring.open_jobs_by_week(_posted_jobs(spark, tables_dir), parse_monday(first), parse_monday(last))
 
 
+def title_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every posted title with its occupation, and the demand and pay of that occupation."""
+    return titles.title_families(_posted_jobs(spark, tables_dir), _gold(spark, tables_dir, "dim_job_salaries"))
+
+
+def pay_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly pay of every recorded job beside an estimate that has not seen the job."""
+    return pay_model.pay_model_backtest(_raw(spark, tables_dir).raw("pay_records"))
+
+
 def approx_jobs_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_jobs_by_location(_gold(spark, tables_dir, "fact_postings"))
 
