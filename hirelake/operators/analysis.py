@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.weeks import week_start_of, week_start_sql
-from hirelake.operators.silver import SILVER_EMPLOYEE_COUNTS_SQL, SILVER_POSTINGS_SQL, SILVER_SQL
+from hirelake.operators.silver import SILVER_EMPLOYEE_COUNTS_SQL, SILVER_POSTINGS_SQL, SILVER_SQL, row_digest
 
 
 def weekly_hiring_volume(silver_postings: DataFrame) -> DataFrame:
@@ -82,12 +82,12 @@ def company_latest_headcount(silver_employee_counts: DataFrame) -> DataFrame:
 def dedup_audit(cleaned: dict[str, DataFrame]) -> DataFrame:
     """Rows before and after exact-repeat removal, per cleaned dataset, in one plan.
 
-    Each dataset is grouped on all its columns once: the group count is the
-    row count after removal and the sum of group sizes the count before.
+    Each dataset is grouped once by a digest of the whole row: the group count
+    is the row count after removal and the sum of group sizes the count before.
     """
     parts = []
     for name, df in cleaned.items():
-        groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = df.groupBy(row_digest(df)).agg(F.count(F.lit(1)).alias("_n"))
         parts.append(
             groups.agg(
                 F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_before"),

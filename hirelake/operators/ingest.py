@@ -1,10 +1,10 @@
 """Raw ingest: keyed load, lenient conversion, the postings repair and orphan reports.
 
 A keyed SQL load keeps the first row per primary key in file order and skips
-later ones.  Here the first row is found with an aggregation, not a window:
-`min` over a struct that starts with the row's position is a partial
-aggregate, so a key holding a large share of the rows is reduced on the map
-side instead of being collected into one task.
+later ones.  Here the first position of each repeated key is found with an
+aggregation over keys and positions alone, and the rows at later positions are
+taken out.  These are few in usual tables: Spark then broadcasts their positions
+after measuring them, and whole rows are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -39,11 +39,12 @@ def first_per_key(ordered: DataFrame, key: tuple[str, ...], columns: list[str] |
     """
     columns = columns or [c for c in ordered.columns if c not in ORDER_COLUMNS]
     keyed = ordered.where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key]))
-    first = F.min(F.struct(*[F.col(c) for c in ORDER_COLUMNS], *[F.col(c) for c in columns]))
-    grouped = keyed.groupBy(*[_key_expr(keyed, k).alias(f"_key{i}") for i, k in enumerate(key)]).agg(
-        first.alias("_first")
-    )
-    return grouped.select(*[F.col(f"_first.{c}").alias(c) for c in columns])
+    keyed = keyed.withColumn("_place", F.struct(*ORDER_COLUMNS))
+    names = [f"_key{i}" for i in range(len(key))]
+    places = keyed.select("_place", *[_key_expr(keyed, k).alias(name) for k, name in zip(key, names)])
+    repeated = places.groupBy(*names).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    skipped = places.join(repeated, names).where("_place > _first").select("_place")
+    return keyed.join(skipped, "_place", "left_anti").select(*columns)
 
 
 def load_table(ordered: DataFrame, spec: TableSpec) -> DataFrame:

@@ -240,6 +240,16 @@ MART_INPUTS: dict[str, tuple[str, ...]] = {
     "hiring_trend_by_location": ("fact_postings", "dim_job_salaries"),
 }
 
+# The columns of the gold postings that each stored mart reads.
+MART_POSTINGS_COLUMNS: dict[str, tuple[str, ...]] = {
+    "top_companies_hiring": ("company_name",),
+    "salary_by_title": ("job_id", "title"),
+    "salary_by_location": ("job_id", "location"),
+    "salary_by_skill": ("job_id",),
+    "industry_salary": ("job_id",),
+    "hiring_trend_by_location": ("job_id", "location"),
+}
+
 _MART_FUNCTIONS = {
     "salary_by_title": salary_by_title,
     "salary_by_location": salary_by_location,

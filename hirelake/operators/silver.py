@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelake.functions.pay import impute_median
@@ -117,10 +117,25 @@ CLEANERS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 WEEKLY_SILVER = {"postings": "silver_postings", "employee_counts": "silver_employee_counts"}
 
 
-def silver(name: str, source: DataFrame) -> DataFrame:
-    """Clean a source table into the named silver dataset (repeats removed)."""
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a whole row.  Every field is led by its length, so borders count and NULL is not ''."""
+    texts = [F.col(c).cast("string") for c in df.columns]
+    fields = [F.coalesce(F.concat(F.length(t), F.lit(":"), t), F.lit("-")) for t in texts]
+    return F.unhex(F.sha2(F.concat(*fields).cast("binary"), 256))
+
+
+def silver(name: str, source: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Clean a source table into the named silver dataset (repeats removed).
+
+    With `columns`, only these are returned, one row per silver row.  A digest
+    stands for the rest of the row, so wide columns such as descriptions are
+    read but not shuffled.
+    """
     _, clean = CLEANERS[name]
-    return clean(source).distinct()
+    cleaned = clean(source)
+    if not columns:
+        return cleaned.distinct()
+    return cleaned.select(*columns, row_digest(cleaned).alias("_row")).distinct().select(*columns)
 
 
 def silver_companies(df: DataFrame) -> DataFrame:

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from hirelake.functions.weeks import mondays, parse_monday
-from hirelake.operators import analysis, components, estimate, hiring, ingest, pay_model, sketches, titles
+from hirelake.operators import analysis, companies, components, estimate, forecast, hiring, ingest, pay_model, sketches, titles
 from hirelake.operators import bronze as b
 from hirelake.operators import marts as m
 from hirelake.operators import silver as silver_ops
 from hirelake.plans import lake_runs, layers, model
-from hirelake.schemas import RAW_TABLES, SNAPSHOT_TABLES
+from hirelake.schemas import POSTINGS_PAY_COLUMNS, RAW_TABLES, SNAPSHOT_TABLES
 from hirelake.session import run_folder
 from hirelake.sinks.schema import conform, schema_mapping
 from hirelake.sinks.tables import upsert_table
@@ -143,11 +143,21 @@ def fact_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # marts
-def _gold_source(spark: SparkSession, tables_dir: str):
-    """Gold tables computed on demand from the raw tables, one lazy plan each."""
+def _postings(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The given columns of the cleaned postings, one row per posting row; nothing else is shuffled."""
+    return silver_ops.silver("silver_postings", _raw(spark, tables_dir)["postings"], columns)
+
+
+def _gold_source(spark: SparkSession, tables_dir: str, *columns: str):
+    """Gold tables computed on demand from the raw tables, one lazy plan each.
+
+    With `columns`, the gold postings have only these.
+    """
     raw = _raw(spark, tables_dir)
 
     def gold(name: str) -> DataFrame:
+        if name == "fact_postings" and columns:
+            return _postings(spark, tables_dir, *columns)
         return model.gold_from_raw(lambda t: raw[t], name)
 
     return gold
@@ -156,7 +166,7 @@ def _gold_source(spark: SparkSession, tables_dir: str):
 def _mart_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Build one mart from the raw tables, store it whole and read it back in order."""
     lake = _lake(spark, name)
-    df = m.build_mart(name, _gold_source(spark, tables_dir))
+    df = m.build_mart(name, _gold_source(spark, tables_dir, *m.MART_POSTINGS_COLUMNS.get(name, ())))
     lake.write("mart", name, df)
     return m.sorted_mart(name, lake.read("mart", name, df.schema))
 
@@ -191,20 +201,21 @@ def hiring_trend_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def salary_by_experience_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Salary statistics per experience level over postings joined to their salary rows."""
-    gold = _gold_source(spark, tables_dir)
+    gold = _gold_source(spark, tables_dir, "job_id", "formatted_experience_level")
     return m.salary_by_experience_level(gold("fact_postings"), gold("dim_job_salaries"))
 
 
 def postings_by_company_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posting rows and distinct jobs per company size band; the first row of a company counts."""
-    companies = ingest.load_table(_raw(spark, tables_dir).ordered("companies"), RAW_TABLES["companies"])
-    return m.postings_by_company_size(_gold_source(spark, tables_dir)("fact_postings"), companies)
+    ordered = _raw(spark, tables_dir).ordered("companies")
+    companies = ingest.first_per_key(ordered, ("company_id",), ["company_id", "company_size"])
+    return m.postings_by_company_size(_postings(spark, tables_dir, "company_id", "job_id"), companies)
 
 
 def benefit_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per benefit type, the posted jobs offering it and their share of all posted jobs."""
     gold = _gold_source(spark, tables_dir)
-    return m.benefit_coverage(gold("fact_postings"), gold("dim_job_benefits"))
+    return m.benefit_coverage(_posted_jobs(spark, tables_dir), gold("dim_job_benefits"))
 
 
 def skills_demand_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,13 +226,13 @@ def skills_demand_top20(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def industry_salary_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten industries first by mean median pay, industries without a median first."""
-    gold = _gold_source(spark, tables_dir)
+    gold = _gold_source(spark, tables_dir, "job_id")
     return m.industry_salary_top(gold("fact_postings"), gold("dim_job_industries"), gold("dim_job_salaries"), 10)
 
 
 def hiring_by_location_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten locations with the most distinct posted jobs."""
-    gold = _gold_source(spark, tables_dir)
+    gold = _gold_source(spark, tables_dir, "job_id", "location")
     return m.hiring_by_location_top(gold("fact_postings"), gold("dim_job_salaries"), 10)
 
 
@@ -438,12 +449,12 @@ def schema_conform(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # analyses
 def weekly_hiring_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return analysis.weekly_hiring_volume(_silver(spark, tables_dir, "silver_postings"))
+    return analysis.weekly_hiring_volume(_postings(spark, tables_dir, "original_listed_time", "job_id", "company_id"))
 
 
 def remote_share_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly postings and the share that allow remote work, over the cleaned postings."""
-    return analysis.remote_share_by_week(_silver(spark, tables_dir, "silver_postings"))
+    return analysis.remote_share_by_week(_postings(spark, tables_dir, "original_listed_time", "remote_allowed"))
 
 
 def company_latest_headcount(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,6 +482,31 @@ def open_jobs_by_week(
     return hiring.open_jobs_by_week(_posted_jobs(spark, tables_dir), parse_monday(first), parse_monday(last))
 
 
+def company_profile(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Store one serving row per company and return the stored table."""
+    target = _lake(spark, "company_profile", lake)
+    first = ingest.first_per_key(
+        _raw(spark, tables_dir).ordered("companies"), ("company_id",), ["company_id", "name", "company_size"]
+    )
+    dimensions = [
+        _gold(spark, tables_dir, name) for name in ("dim_company_industries", "dim_company_specialities", "dim_employee_counts")
+    ]
+    target.replace("serving", "company_profile", companies.company_profile(first, *dimensions, _posted_jobs(spark, tables_dir)))
+    return target.read("serving", "company_profile")
+
+
+def company_id_repair(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Store the gold postings with repaired company ids; return the ids that were missing or unknown."""
+    target, known = _lake(spark, "company_id_repair", lake), _raw(spark, tables_dir)["companies"]
+    target.replace("gold", "fact_postings", companies.repaired_postings(_gold(spark, tables_dir, "fact_postings"), known))
+    return companies.company_id_report(_posted_jobs(spark, tables_dir), known)
+
+
+def location_hiring_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs expected per location in the four weeks after the last one with postings."""
+    return forecast.location_hiring_forecast(_posted_jobs(spark, tables_dir))
+
+
 def title_families(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every posted title with its occupation, and the demand and pay of that occupation."""
     return titles.title_families(_posted_jobs(spark, tables_dir), _gold(spark, tables_dir, "dim_job_salaries"))
@@ -482,11 +518,11 @@ def pay_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_jobs_by_location(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sketches.approx_jobs_by_location(_gold(spark, tables_dir, "fact_postings"))
+    return sketches.approx_jobs_by_location(_postings(spark, tables_dir, "job_id", "location"))
 
 
 def approx_median_salary_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
-    gold = _gold_source(spark, tables_dir)
+    gold = _gold_source(spark, tables_dir, "job_id", "title")
     return sketches.approx_median_salary_by_title(gold("fact_postings"), gold("dim_job_salaries"))
 
 
@@ -502,7 +538,7 @@ def company_name_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 def salary_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated yearly pay for postings without pay, learned from those with pay."""
     return estimate.salary_estimate(
-        _silver(spark, tables_dir, "silver_postings"),
+        _postings(spark, tables_dir, "job_id", "title", "location", "normalized_salary", *POSTINGS_PAY_COLUMNS),
         _silver(spark, tables_dir, "silver_salaries"),
         _gold(spark, tables_dir, "dim_job_skills"),
     )

@@ -20,7 +20,7 @@ import uuid
 from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,7 +34,7 @@ from hirelake.plans import model
 from hirelake.schemas import POSTINGS_PAY_COLUMNS, RAW_TABLES, SNAPSHOT_TABLES, WEEKLY_TABLES
 from hirelake.session import run_concurrently
 from hirelake.sinks.catalog import register_tables
-from hirelake.sinks.files import WEEK_COLUMN, WriteResult, observed_metrics, path_exists
+from hirelake.sinks.files import WEEK_COLUMN, WriteResult, path_exists
 from hirelake.sinks.write_log import Written
 from hirelake.sources.lake import Lake
 from hirelake.sources.tables import RawTables
@@ -281,10 +281,8 @@ def load_raw(raw: RawTables, lake: Lake) -> DataFrame:
 
     def task(name: str) -> Callable[[], tuple[str, int, int, int]]:
         def run() -> tuple[str, int, int, int]:
-            read_obs = Observation(f"read_{name}")
-            ordered = raw.ordered(name).observe(read_obs, F.count(F.lit(1)).alias("rows"))
-            loaded = lake.write("loaded", name, ingest.load_table(ordered, RAW_TABLES[name])).rows
-            rows_read = int(observed_metrics(read_obs).get("rows", 0))
+            rows_read = raw[name].count()
+            loaded = lake.write("loaded", name, ingest.load_table(raw.ordered(name), RAW_TABLES[name])).rows
             return (name, rows_read, loaded, rows_read - loaded)
 
         return run

@@ -164,3 +164,17 @@ def test_postings_by_company_size_keeps_every_posting(spark):
     companies = spark.createDataFrame([(0, 0), (5, 7), (6, None)], "company_id bigint, company_size int")
     got = postings_by_company_size(spark.createDataFrame(postings, "job_id bigint, company_id bigint"), companies)
     assert {tuple(r) for r in got.collect()} == {(0, 3, 2), (7, 1, 1), (None, 3, 3)}
+
+
+def test_narrow_postings_keep_every_distinct_row(spark):
+    # Postings made up for the test; they differ only in columns that are not asked for.
+    from hirelake.operators.silver import silver
+    from hirelake.schemas import RAW_TABLES
+
+    schema = RAW_TABLES["postings"].schema
+    texts = [(None, ""), ("", None), ("", ""), (None, None), ("ab", "c"), ("a", "bc"), ("a", "bc"), ("1:a", "-"), ("1", ":a-")]
+    rows = [{"job_id": 1, "company_name": "x", "title": "t", "description": a, "skills_desc": b} for a, b in texts]
+    postings = spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema)
+    whole, narrow = silver("silver_postings", postings), silver("silver_postings", postings, ("job_id", "title"))
+    assert narrow.columns == ["job_id", "title"]
+    assert narrow.count() == whole.count() == len(texts) - 1

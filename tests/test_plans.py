@@ -82,3 +82,38 @@ def test_stored_marts_plan_without_cross_joins_or_windows(spark, sf001):
     for name in marts.MART_INPUTS:
         plan = _plan(marts.build_mart(name, gold))
         assert not [f for f in FORBIDDEN if f in plan], name
+
+
+def _shuffled(plan: str) -> str:
+    """The lines of a plan that tell what each exchange carries."""
+    lines = plan.splitlines()
+    return "\n".join(f"{a} {b}" for a, b in zip(lines, lines[1:]) if "Exchange" in a)
+
+
+NARROW_JOBS = (
+    "industry_salary_top10",
+    "hiring_by_location_top10",
+    "salary_by_experience_level",
+    "postings_by_company_size",
+    "benefit_coverage",
+    "weekly_hiring_volume",
+    "remote_share_by_week",
+    "approx_jobs_by_location",
+    "approx_median_salary_by_title",
+    "hiring_by_headcount",
+    "open_jobs_by_week",
+    "title_families",
+    "dedup_audit",
+)
+
+
+def test_descriptions_are_never_shuffled(spark, sf001):
+    from hirelake.operators import marts
+
+    plans = {name: _plan(getattr(jobs, name)(spark, sf001)) for name in NARROW_JOBS}
+    for name in marts.MART_INPUTS:
+        columns = marts.MART_POSTINGS_COLUMNS.get(name, ())
+        plans[name] = _plan(marts.build_mart(name, jobs._gold_source(spark, sf001, *columns)))
+    for name, plan in plans.items():
+        assert "Exchange" in plan and "description" not in _shuffled(plan), name
+    assert "description" in _shuffled(_plan(jobs.silver_postings(spark, sf001)))
