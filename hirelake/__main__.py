@@ -20,10 +20,16 @@ from hirelake.session import build_session
 
 
 def available_jobs() -> dict:
+    """Functions of a session and a folder of tables; all else has defaults."""
+
+    def runnable(fn) -> bool:
+        required = [n for n, p in inspect.signature(fn).parameters.items() if p.default is p.empty]
+        return required == ["spark", "tables_dir"]
+
     return {
         name: fn
         for name, fn in vars(jobs).items()
-        if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
+        if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__ and runnable(fn)
     }
 
 

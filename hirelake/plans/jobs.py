@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from hirelake.functions.weeks import mondays, parse_monday
-from hirelake.operators import analysis, companies, components, estimate, forecast, hiring, ingest, pay_model, sketches, titles
+from hirelake.operators import analysis, companies, components, demand, estimate, forecast, hiring, ingest, pay_model, sketches, titles
 from hirelake.operators import bronze as b
 from hirelake.operators import marts as m
 from hirelake.operators import silver as silver_ops
@@ -400,16 +400,28 @@ def _patch_first_per_job(raw: RawTables) -> DataFrame:
     return ingest.first_per_key(coerced, ("job_id",), RAW_TABLES["postings"].names)
 
 
-def postings_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load postings (first row per job_id), apply the repair file in place, return the table."""
-    raw, lake = _raw(spark, tables_dir), _lake(spark, "postings_repair")
+def loaded_postings(spark: SparkSession, tables_dir: str, lake: Lake) -> DataFrame:
+    """Load postings into a lake, the first row per job_id, and return them."""
     spec = RAW_TABLES["postings"]
-    lake.write("loaded", "postings", ingest.load_table(raw.ordered("postings"), spec))
-    base = lake.read("loaded", "postings", spec.schema)
-    lake.replace("loaded", "postings", ingest.repair_postings(base, _patch_first_per_job(raw)))
+    lake.write("loaded", "postings", ingest.load_table(_raw(spark, tables_dir).ordered("postings"), spec))
     return lake.read("loaded", "postings", spec.schema)
 
 
+def repair_loaded_postings(spark: SparkSession, tables_dir: str, lake: Lake) -> DataFrame:
+    """Apply the repair file to the postings loaded into a lake, and return them."""
+    schema = RAW_TABLES["postings"].schema
+    patch = _patch_first_per_job(_raw(spark, tables_dir))
+    lake.replace("loaded", "postings", ingest.repair_postings(lake.read("loaded", "postings", schema), patch))
+    return lake.read("loaded", "postings", schema)
+
+
+def postings_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load postings (first row per job_id), apply the repair file in place, return the table."""
+    lake = _lake(spark, "postings_repair")
+    loaded_postings(spark, tables_dir, lake)
+    return repair_loaded_postings(spark, tables_dir, lake)
+
+
 def fk_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = _raw(spark, tables_dir)
     return ingest.fk_orphans({t: raw[t] for t in RAW_TABLES})
@@ -502,6 +514,12 @@ def company_id_repair(spark: SparkSession, tables_dir: str, lake: str | None = N
     return companies.company_id_report(_posted_jobs(spark, tables_dir), known)
 
 
+def demand_shifts(spark: SparkSession, tables_dir: str, last: str | dt.date = CALENDAR_LAST_WEEK) -> DataFrame:
+    """What gains or loses ground in hiring, in the 13 weeks up to `last` against a year before."""
+    dimensions = [_gold(spark, tables_dir, name) for name in ("dim_job_skills", "dim_job_industries")]
+    return demand.demand_shifts(_posted_jobs(spark, tables_dir), *dimensions, last)
+
+
 def location_hiring_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs expected per location in the four weeks after the last one with postings."""
     return forecast.location_hiring_forecast(_posted_jobs(spark, tables_dir))

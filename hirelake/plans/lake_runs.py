@@ -10,9 +10,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirelake.functions.weeks import mondays, parse_monday, week_bounds_ms, week_start_of
+from hirelake.operators.bronze import extract_weeks
 from hirelake.operators.marts import MART_SQL
+from hirelake.operators.silver import row_digest
 from hirelake.plans import layers
 from hirelake.schemas import RAW_TABLES, SNAPSHOT_TABLES, WEEKLY_TABLES
 from hirelake.session import run_concurrently
@@ -119,6 +122,89 @@ def take_delivery(lake: Lake, table: str, delivery: DataFrame, name: str) -> Dat
     return spark.read.parquet(report)
 
 
+def follow_source(lake: Lake, table: str, source: DataFrame, key: str = "job_id") -> DataFrame:
+    """Bring the stored weeks of a table in line with its changed source; report the weeks that differed.
+
+    Rows are compared by a digest, so NULL differs from an empty text and
+    from 0.  Only weeks in which rows changed, came or went are replaced, and a
+    week that lost all its rows is stored empty.  Bronze is written last: until
+    it is, a run that stopped leaves the difference in place and the next run
+    finds it again.
+    """
+    spec, (bronze, _, gold) = RAW_TABLES[table], layers.WEEKLY_DATASETS[table]
+    week = week_start_of(F.col(spec.time_column), spec.time_unit_ms)
+    rows = source.select(*spec.names, week.alias(WEEK_COLUMN)).where(F.col(WEEK_COLUMN).isNotNull())
+    stored = lake.read_weeks(bronze, spec.schema)
+
+    def digests(df: DataFrame, sign: int) -> DataFrame:
+        return df.select(WEEK_COLUMN, key, row_digest(df.select(*spec.names)).alias("row"), F.lit(sign).alias("n"))
+
+    changed = (
+        digests(rows, 1)
+        .unionByName(digests(stored, -1))
+        .groupBy(WEEK_COLUMN, key, "row")
+        .agg(F.sum("n").alias("n"))
+        .where("n != 0")
+        .groupBy(WEEK_COLUMN)
+        .agg(F.count_distinct(key).alias("changed"))
+    )
+    changes = {r[0]: r[1] for r in changed.collect()}  # at most one entry per week
+    weeks = sorted(changes)
+
+    def counted(dataset: str) -> dict[dt.date, int]:
+        return {r[WEEK_COLUMN]: r["rows"] for r in layers.week_counts(lake, [dataset], weeks).collect()}
+
+    before = counted(bronze)
+    if weeks:
+        fresh = rows.where(F.col(WEEK_COLUMN).isin(weeks))
+        modelled = layers.model_weeks(lake, table, weeks, fresh)
+        _log_weeks(WriteLog(lake), lake, table, weeks, [lake.write_weeks(bronze, fresh, weeks), *modelled])
+    after, served = counted(bronze), counted(gold)
+    report = [(w, before[w], after[w], changes[w], served[w]) for w in weeks]
+    names = ("bronze_before", "bronze_after", f"changed_{key.removesuffix('_id')}s", "gold_after")
+    return lake.spark.createDataFrame(report, f"{WEEK_COLUMN} date, {', '.join(f'{n} bigint' for n in names)}")
+
+
+COLUMNS_SCHEMA = "dataset string, position int, name string, type string"
+
+
+def stored_columns(lake: Lake, dataset: str) -> dict[str, str]:
+    """Names and types of all columns that a growing weekly dataset has had, in the order in which they came."""
+    path = lake.path("log", "columns")
+    if not path_exists(lake.spark, path):
+        return {}
+    known = lake.spark.read.schema(COLUMNS_SCHEMA).parquet(path).where(F.col("dataset") == dataset)
+    return {r["name"]: r["type"] for r in known.distinct().orderBy("position").collect()}
+
+
+def copy_weeks(lake: Lake, table: str, source: DataFrame, first: str | dt.date, last: str | dt.date) -> WriteResult:
+    """Store the weeks first..last of a source as they are, with all columns that the source has.
+
+    Columns go by name.  New ones are recorded and stored from then on.  If the
+    source lacks a stored column or has it with another type, nothing is written
+    and the error names it.
+    """
+    dataset = layers.WEEKLY_DATASETS[table][0]
+    known, given = stored_columns(lake, dataset), {f.name: f.dataType.simpleString() for f in source.schema.fields}
+    lost = [name for name in known if name not in given]
+    retyped = [f"{name} ({known[name]}, now {given[name]})" for name in known if name in given and known[name] != given[name]]
+    if lost or retyped:
+        raise ValueError(f"{table}: source lacks stored columns {lost} and has other types for {retyped}")
+    new = [(dataset, len(known) + i, name, given[name]) for i, name in enumerate(n for n in given if n not in known)]
+    if new:
+        rows = lake.spark.createDataFrame(new, COLUMNS_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(lake.path("log", "columns"))
+    weeks = mondays(parse_monday(first), parse_monday(last))
+    return lake.write_weeks(dataset, extract_weeks(source, table, weeks[0], weeks[-1]), weeks)
+
+
+def read_copied_weeks(lake: Lake, table: str) -> DataFrame:
+    """All stored weeks of a source copied with copy_weeks; columns that a week lacks are NULL."""
+    dataset = layers.WEEKLY_DATASETS[table][0]
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in stored_columns(lake, dataset).items())
+    return lake.read_weeks(dataset, StructType.fromDDL(schema))
+
+
 # DuckDB reference SQL over the raw tables: the log, without its columns, after a first run up to the last week
 # but one of the calendar and a second run over the last week.
 _LAST = dt.date(2024, 12, 23)

@@ -158,11 +158,15 @@ def refresh_weeks(raw: RawTables, lake: Lake, table: str, first: dt.date, last:
     return [lake.write_weeks(WEEKLY_DATASETS[table][0], extracted, weeks), *model_weeks(lake, table, weeks)]
 
 
-def model_weeks(lake: Lake, table: str, weeks: list[dt.date]) -> list[WriteResult]:
-    """Replace the given weeks of a table's silver and gold weekly datasets from its stored bronze weeks."""
+def model_weeks(lake: Lake, table: str, weeks: list[dt.date], bronze: DataFrame | None = None) -> list[WriteResult]:
+    """Replace the given weeks of a table's silver and gold weekly datasets.
+
+    `bronze` has the bronze rows of these weeks; by default they are read from the lake.
+    """
     bronze_name, silver_name, gold_name = WEEKLY_DATASETS[table]
     chosen = F.col(WEEK_COLUMN).isin(weeks)
-    bronze = lake.read_weeks(bronze_name, RAW_TABLES[table].schema).where(chosen)
+    if bronze is None:
+        bronze = lake.read_weeks(bronze_name, RAW_TABLES[table].schema).where(chosen)
     silver = model.silver_table(lambda _: bronze, s.WEEKLY_SILVER[table])
     results = [lake.write_weeks(silver_name, silver, weeks)]
     stored_silver = lake.read_weeks(silver_name, silver.drop(WEEK_COLUMN).schema).where(chosen)

@@ -129,3 +129,52 @@ def test_an_empty_delivery_changes_nothing(delivered):
     stored = _stored(lake)
     assert lake_runs.take_delivery(lake, "postings", late.limit(0), "nothing").collect() == []
     assert _stored(lake) == stored
+
+
+@pytest.mark.parametrize("stopped_after", [None, 0, 1, 2])
+def test_a_changed_source_is_followed_week_by_week(spark, delivered, monkeypatch, stopped_after):
+    lake, late, _ = delivered
+    stored = lake.read_weeks("bronze_postings", layers.RAW_TABLES["postings"].schema).drop("week_start")
+    week = week_start_of(F.col("original_listed_time"))
+    source = stored.where(week != SECOND).withColumn("skills_desc", F.when(week == THIRD, "").otherwise(F.col("skills_desc")))
+    source.write.parquet(f"{lake.root}/source")
+    source, before = spark.read.parquet(f"{lake.root}/source"), _files(lake, "bronze_postings")
+    if stopped_after is not None:
+        write, done = Lake.write_weeks, []
+
+        def cut_off(self, name, df, weeks, **how):
+            if len(done) == stopped_after:
+                raise RuntimeError("cut off")
+            done.append(name)
+            return write(self, name, df, weeks, **how)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(Lake, "write_weeks", cut_off)
+            with pytest.raises(RuntimeError):
+                lake_runs.follow_source(lake, "postings", source)
+    report = {r.week_start: r for r in lake_runs.follow_source(lake, "postings", source).collect()}
+    assert set(report) == {SECOND, THIRD}
+    assert (report[SECOND].bronze_after, report[SECOND].gold_after) == (0, 0) and report[SECOND].changed_jobs > 0
+    whole = Lake(spark, f"{lake.root}/anew")
+    layers.refresh_weeks({"postings": source}, whole, "postings", FIRST, dt.date(2024, 5, 6))
+    assert _stored(lake) == _stored(whole)
+    assert {w: f for w, f in _files(lake, "bronze_postings").items() if str(SECOND) not in w and str(THIRD) not in w} == {
+        w: f for w, f in before.items() if str(SECOND) not in w and str(THIRD) not in w
+    }
+    assert lake_runs.follow_source(lake, "postings", source).collect() == []
+
+
+def test_new_columns_are_kept_and_lost_ones_stop_the_copy(spark, odd, tmp_path):
+    lake, postings = Lake(spark, str(tmp_path)), RawTables(spark, odd)["postings"]
+    narrow = postings.select("original_listed_time", "job_id")
+    lake_runs.copy_weeks(lake, "postings", narrow, FIRST, FIRST)
+    wide = postings.select("job_id", F.lit(1.5).alias("Bonus"), "original_listed_time")
+    lake_runs.copy_weeks(lake, "postings", wide, SECOND, SECOND)
+    got = lake_runs.read_copied_weeks(lake, "postings")
+    assert got.columns == ["original_listed_time", "job_id", "Bonus", "week_start"]
+    assert {tuple(r) for r in got.select("week_start", "Bonus").distinct().collect()} == {(FIRST, None), (SECOND, 1.5)}
+    files = _files(lake, "bronze_postings")
+    for source, column in ((narrow, "Bonus"), (wide.withColumn("job_id", F.col("job_id").cast("string")), "job_id")):
+        with pytest.raises(ValueError, match=column):
+            lake_runs.copy_weeks(lake, "postings", source, FIRST, THIRD)
+    assert _files(lake, "bronze_postings") == files

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from reference import assert_same_rows
 
-from hirelake.operators import analysis, bronze, gold, hiring, ingest, marts, silver
+from hirelake.operators import analysis, bronze, gold, demand, hiring, ingest, marts, silver
 from hirelake.plans import jobs, layers
 
 CASES = {
@@ -29,6 +29,7 @@ CASES = {
     "company_latest_headcount": (jobs.company_latest_headcount, analysis.COMPANY_LATEST_HEADCOUNT_SQL),
     "hiring_by_headcount": (jobs.hiring_by_headcount, hiring.HIRING_BY_HEADCOUNT_SQL),
     "open_jobs_by_week": (jobs.open_jobs_by_week, hiring.OPEN_JOBS_BY_WEEK_SQL),
+    "demand_shifts": (jobs.demand_shifts, demand.DEMAND_SHIFTS_SQL),
     "dedup_audit": (jobs.dedup_audit, analysis.DEDUP_AUDIT_SQL),
     "fk_orphans": (jobs.fk_orphans, ingest.FK_ORPHANS_SQL),
     "load_coerce_patch": (jobs.load_coerce_patch, ingest.LOAD_COERCE_PATCH_SQL),
