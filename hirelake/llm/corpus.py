@@ -32,11 +32,32 @@ def class_sample(
     whatever the size of the table; the rows come back in a fixed order.
     """
     usable = rows.where(F.col(label).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in usable.groupBy(label).count().collect()}
+    chosen = _drawn(usable, label, key, per_class).where(F.length(text) <= max_chars)
+    return _in_fixed_order(chosen.select(label, text))
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int = 50_000
+) -> list[tuple[object, str]]:
+    """As class_sample, for texts in `docs` and labels in a table of their own, joined by doc_id.
+
+    The documents are drawn from the labels alone.  So their number is bounded
+    before any text is read, and their ids are broadcast: no text is shuffled.
+    """
+    drawn = _drawn(labels.where(F.col(label).isNotNull()), label, "doc_id", per_class).select("doc_id", label)
+    chosen = docs.where(F.length("text") <= max_chars).join(F.broadcast(drawn), "doc_id")
+    return _in_fixed_order(chosen.select(label, "text"))
+
+
+def _drawn(rows: DataFrame, label: str, key: str, per_class: int) -> DataFrame:
+    """About `per_class` rows of every class, by a hash of their key."""
+    counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     if not counts:
-        return []
+        return rows.limit(0)
     scale = 1 << 30
     share = F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, int(min(1.0, per_class / n) * scale))])
-    draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(scale))
-    chosen = usable.where((draw < share[F.col(label)]) & (F.length(text) <= max_chars))
-    return sorted(((r[0], r[1]) for r in chosen.select(label, text).collect()), key=lambda r: (str(r[0]), r[1]))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(scale)) < share[F.col(label)])
+
+
+def _in_fixed_order(chosen: DataFrame) -> list[tuple[object, str]]:
+    return sorted(((r[0], r[1]) for r in chosen.collect()), key=lambda r: (str(r[0]), r[1]))

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.corpus import class_sample, fold_of, read_corpus
+from hirelake.llm.corpus import fold_of, labelled_sample, read_corpus
 
 SIGNS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) not in ".,'-")
 DIGITS = b"0123456789"
@@ -173,7 +173,6 @@ def document_quality(spark: SparkSession, folder: str, per_class: int = 1500) ->
     docs = read_corpus(spark, folder).select("doc_id", "text")
     held_out = fold_of("doc_id", 4) == 2
     labels = read_corpus(spark, folder, "labels").select("doc_id", "quality")
-    labelled = docs.where(~held_out).join(labels, "doc_id")
-    chain = train_chain(class_sample(labelled, "quality", "doc_id", "text", per_class))
+    chain = train_chain(labelled_sample(docs, labels.where(~held_out), "quality", per_class))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_of(F.col("text"), chain).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelake.llm.corpus import class_sample, fold_of, read_corpus
+from hirelake.llm.corpus import fold_of, labelled_sample, read_corpus
 
 # Characters that pass for a Latin letter: digits and signs, then Greek and Cyrillic look-alikes.
 LOOKALIKES = {
@@ -83,11 +83,13 @@ class Lexicon:
         folded = fold(text or "")
         if not self.weights:
             return 0.0
-        found = [(end - size + 1, end, weight) for end, (size, weight) in self.automaton.iter(folded)]
-        harmless = [(start, end) for start, end, weight in found if weight is None]
-        total = 0.0
-        for start, end, weight in found:
-            if weight is not None and not any(a <= start and end <= b for a, b in harmless):
+        # Sorted by where they start, exceptions first, so one pass tells which entries lie inside an exception.
+        found = sorted((end - size + 1, weight is not None, end, weight or 0.0) for end, (size, weight) in self.automaton.iter(folded))
+        total, harmless_up_to = 0.0, -1
+        for _, weighs, end, weight in found:
+            if not weighs:
+                harmless_up_to = max(harmless_up_to, end)
+            elif end > harmless_up_to:
                 total += weight
         return total / max(folded.count(" ") - 1, 1)
 
@@ -178,6 +180,6 @@ def document_toxicity(spark: SparkSession, folder: str, per_class: int = 2000) -
     docs = read_corpus(spark, folder).select("doc_id", "text")
     held_out = fold_of("doc_id", 5) == 0
     labels = read_corpus(spark, folder, "labels").select("doc_id", "toxic")
-    lexicon = learn_lexicon(class_sample(docs.where(~held_out).join(labels, "doc_id"), "toxic", "doc_id", "text", per_class))
+    lexicon = learn_lexicon(labelled_sample(docs, labels.where(~held_out), "toxic", per_class))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_of(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

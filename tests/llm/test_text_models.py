@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hirelake.llm.bpe_automaton import BpeAutomaton, decode, encode
+from hirelake.llm.corpus import labelled_sample
 from hirelake.llm.fingerprints import fingerprint, likeness, winnow
 from hirelake.llm.language_id import document_languages, language_of, train_filter
 from hirelake.llm.packing import WordTokenizer, plan_sequences
@@ -150,6 +151,23 @@ def test_lexicon_sees_through_disguises_and_exceptions():
     assert Lexicon({" trash": 5.0}, 0.1).score("the trash can is full") == 0
 
 
+def test_entries_inside_exceptions_do_not_count():
+    # Texts made up for the test, against a plain search; the long one has 600,000 exceptions.
+    lexicon = Lexicon({" trash": 5.0, " can": 2.0, "h c": 1.0}, 0.1)
+    assert lexicon.density("trash can") == 0 and lexicon.density("trash can trash") == 5 / 3
+    assert lexicon.density("can trash can can") == (2 + 2) / 4
+    assert lexicon.density("trash can " * 600_000) == 0
+
+
+def test_training_texts_are_not_shuffled(spark):
+    docs = spark.createDataFrame([(i, f"text {i}" if i % 7 else None) for i in range(400)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if i % 5 else None) for i in range(0, 400, 2)] + [(1, 1), (999, 1)], "doc_id long, toxic int")
+    sample = labelled_sample(docs, labels, "toxic", per_class=50)
+    assert 20 < sum(label == 0 for label, _ in sample) < 80 and (1, "text 1") in sample
+    assert all(label == int(text.split()[1]) % 2 for label, text in sample)
+    assert labelled_sample(docs, labels.limit(0), "toxic", 5) == []
+
+
 def test_chain_learns_from_neighbours():
     good, bad = "some words that form a calm line of prose", "### $$$ %%% &&& ### $$$"
     chain = train_chain([(1, "\n".join([good] * 5)), (0, "\n".join([bad] * 5))] * 20, steps=60)
