@@ -8,9 +8,10 @@ behind `left` is replaced by a copy without the arc for `right`, and wherever
 
 A copy differs from its original by one missing arc, so the automaton stores
 only those cuts.  Arcs that texts use are worked out once from the cuts and
-then kept in a transition table.  Every prefix of a word has one accepted
-reading, so a word is encoded in a single forward pass; decoding emits the
-bytes that label the arcs.
+then kept in a transition table.  A word is encoded by following arcs, the
+longest token first.  Every prefix of a word has one accepted reading, so each
+position is left at most once for good if no arc leads on from it.  Decoding
+emits the bytes that label the arcs.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelake.llm.corpus import read_corpus
+from hirelake.llm.kept import MOST_BYTES, Kept
 
 # White space as the tokenizer's own pattern engine defines it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -40,9 +41,8 @@ PRE_SPLIT = regex.compile(
 # A white-space run with the word that follows it.  No piece of the pre-split crosses the start of such a chunk.
 CHUNK = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
-KEPT_ENTRIES = 500_000
-LONGEST_KEPT = 64
 NEVER = 1 << 62
+SLOTS = 1_048_573  # a prime, which spreads the arcs
 TOKEN = 256
 
 
@@ -57,22 +57,6 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-class Table(dict):
-    """Values computed on first use; it starts afresh when full, and does not keep long keys."""
-
-    def __init__(self, compute: Callable):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key):
-        value = self.compute(key)
-        if len(key) <= LONGEST_KEPT:
-            if len(self) >= KEPT_ENTRIES:
-                self.clear()
-            self[key] = value
-        return value
-
-
 class BpeAutomaton:
     """Encoder and decoder for one byte-level vocabulary with its merges.
 
@@ -141,22 +125,25 @@ class BpeAutomaton:
         return root
 
     @cached_property
-    def transitions(self) -> Table:
-        """Whether an arc exists, by (token before, token)."""
-        return Table(lambda arc: self.follows(*arc))
+    def transitions(self) -> array:
+        """The transition table: in each slot the arc met last and, in the lowest bit, whether it exists.
 
-    @cached_property
-    def chunks(self) -> Table:
-        """The packed ids of chunks met so far."""
-        return Table(self._packed)
+        An arc is numbered by the token before it and its own, 31 bits each.
+        """
+        return array("q", [-1]) * SLOTS
+
+    def _enter(self, arc: int) -> int:
+        """Work out whether an arc exists and note it in the transition table."""
+        self.transitions[arc % SLOTS] = entry = arc << 1 | self.follows(arc >> 31, arc & 0x7FFFFFFF)
+        return entry
 
     @cached_property
-    def words(self) -> Table:
-        """The ids of words met so far."""
-        return Table(lambda word: self.encode_word(word.encode("utf-8", "replace")))
+    def chunks(self) -> Kept:
+        """The packed ids of chunks met so far."""
+        return Kept(self._packed, 4 * MOST_BYTES)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("spellings", "transitions", "chunks", "words")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("spellings", "transitions", "chunks")}
 
     def encode_word(self, word: bytes) -> list[int]:
         """The only accepted token sequence that spells the word.
@@ -164,7 +151,7 @@ class BpeAutomaton:
         Tokens are tried longest first.  As a prefix has one accepted reading,
         a position from which no reading goes on need not be tried again.
         """
-        spellings, allowed = self.spellings, self.transitions
+        spellings, transitions = self.spellings, self.transitions
         ids: list[int] = []
         starts: list[int] = []
         arcs: dict[int, list[tuple[int, int]]] = {}
@@ -184,11 +171,17 @@ class BpeAutomaton:
                 readable = arcs[at]
             while readable:
                 end, token = readable.pop()
-                if arcs.get(end) != [] and (not ids or allowed[ids[-1], token]):
-                    ids.append(token)
-                    starts.append(at)
-                    at = end
-                    break
+                if arcs.get(end) == []:
+                    continue
+                if ids:
+                    arc = ids[-1] << 31 | token
+                    entry = transitions[arc % SLOTS]
+                    if not (entry if entry >> 1 == arc else self._enter(arc)) & 1:
+                        continue
+                ids.append(token)
+                starts.append(at)
+                at = end
+                break
             else:
                 ids.pop()
                 at = starts.pop()
@@ -197,7 +190,7 @@ class BpeAutomaton:
     def _packed(self, chunk: str) -> bytes:
         ids = array("i")
         for word in PRE_SPLIT.findall(chunk):
-            ids.extend(self.words[word])
+            ids.extend(self.encode_word(word.encode("utf-8", "replace")))
         return ids.tobytes()
 
     @cached_property

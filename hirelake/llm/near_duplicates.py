@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from hirelake.llm.corpus import read_corpus
+from hirelake.llm.kept import Kept
 from hirelake.operators.components import propagate_min_labels
 from hirelake.session import ensure_checkpoint_dir
 
@@ -42,7 +43,6 @@ SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
 PIVOTS = 2
 PARITY_BITS = 1024
-KEPT_WORDS = 500_000
 
 GOLDEN, MIX1, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -53,15 +53,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) >= KEPT_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word.encode("utf-8", "replace"))
-        return value
-
-
-_WORD_HASHES = _WordHashes()
+_WORD_HASHES = Kept(lambda word: xxhash.xxh64_intdigest(word.encode("utf-8", "replace")))
 
 
 def shingle_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
@@ -172,31 +164,38 @@ def _similarity(one: str, other: str) -> Column:
 def _pivot_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
     """The pairs to compare in this round, and the members that are left for the next.
 
-    `members` has bucket, node, parities, size and part (the node's group so far).
-    Buckets that lie in one part are finished.  Pivots are drawn by a hash, so
-    a bucket needs no order; a small bucket consists of pivots only.
+    `members` has bucket, node and part (the node's group so far).  Buckets
+    that lie in one part are finished.  Pivots are drawn by a hash of the node
+    alone: texts that share many buckets have the same pivots in all of them,
+    so most of their pairs are formed once.  A small bucket consists of pivots only.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
     open_buckets = sizes.where("low < high").select("bucket", "n")
-    draw = F.pmod(F.xxhash64("node", "bucket", F.lit(turn)), F.lit(1 << 40)) / float(1 << 40)
+    draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 40)) / float(1 << 40)
     rows = members.join(open_buckets, "bucket").withColumn("pivot", draw * F.col("n") < PIVOTS * 16**turn)
-    pivots = rows.where("pivot").select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "part", "parities", "size")])
+    pivots = rows.where("pivot").select("bucket", F.col("node").alias("node_a"), F.col("part").alias("part_a"))
     once = ~F.col("pivot") | (F.col("node_a") < F.col("node"))
-    likely = pivots.join(rows, "bucket").where((F.col("part") != F.col("part_a")) & once & _may_be_similar())
-    ordered = likely.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
-    return ordered.distinct(), rows.where(~F.col("pivot")).select("bucket", "node", "parities", "size")
+    met = pivots.join(rows, "bucket").where((F.col("part") != F.col("part_a")) & once)
+    ordered = met.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
+    return ordered.distinct(), rows.where(~F.col("pivot")).select("bucket", "node")
 
 
-def _connected(buckets: DataFrame, bags: DataFrame) -> DataFrame | None:
-    """Nodes with at least one near-duplicate and the smallest node of their group; None if there are none."""
+def _connected(buckets: DataFrame, sketches: DataFrame, bags: DataFrame) -> DataFrame | None:
+    """Nodes with at least one near-duplicate and the smallest node of their group; None if there are none.
+
+    `buckets` has bucket and node, `sketches` the parities and size of every
+    node, and `bags` its hashed occurrences.
+    """
     labels, members = None, buckets
+    first = sketches.select(F.col("node").alias("a"), F.col("parities").alias("parities_a"), F.col("size").alias("size_a"))
+    sides = [bags.select(F.col("node").alias(n), F.col("bag").alias(f"bag_{n}")) for n in ("a", "b")]
     for turn in count():
         known = members.withColumn("part", F.col("node"))
         if labels is not None:
             known = members.join(labels, "node", "left").select(*members.columns, F.coalesce("label", "node").alias("part"))
         pairs, members = _pivot_pairs(known.checkpoint(), turn)
-        sides = [bags.select(F.col("node").alias(n), F.col("bag").alias(f"bag_{n}")) for n in ("a", "b")]
-        compared = pairs.join(sides[0], "a").join(sides[1], "b")
+        sketched = pairs.join(first, "a").join(sketches.withColumnRenamed("node", "b"), "b")
+        compared = sketched.where(_may_be_similar()).select("a", "b").join(sides[0], "a").join(sides[1], "b")
         similar = compared.where(_similarity("bag_a", "bag_b") >= SIMILARITY).select("a", "b")
         found = similar.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct().checkpoint()
         if not found.isEmpty():
@@ -218,15 +217,16 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     ensure_checkpoint_dir(docs.sparkSession)
     whole = F.coalesce(F.col(text), F.lit(""))
-    texts = docs.select(F.md5(whole.cast("binary")).alias("node"), F.col(key), whole.alias("text"))
+    texts = docs.select(F.unhex(F.md5(whole.cast("binary"))).alias("node"), F.col(key), whole.alias("text"))
     sketches = texts.select("node", key, _sketch("text").alias("s")).select("node", key, "s.*").checkpoint()
     banded = sketches.select("node", F.explode("bands").alias("bucket")).distinct()
     shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
-    parities = sketches.select("node", "parities", "size").dropDuplicates(["node"])
-    buckets = banded.join(shared, "bucket").join(parities, "node").checkpoint()
-    involved = buckets.select("node").distinct()
+    buckets = banded.join(shared, "bucket").checkpoint()
+    involved = buckets.select("node").distinct().checkpoint()
+    parities = sketches.select("node", "parities", "size").join(involved, "node", "left_semi").dropDuplicates(["node"])
     candidates = texts.select("node", "text").join(involved, "node", "left_semi").dropDuplicates(["node"])
-    labels = _connected(buckets, candidates.select("node", _occurrences("text").alias("bag")).checkpoint())
+    bags = candidates.select("node", _occurrences("text").alias("bag")).checkpoint()
+    labels = _connected(buckets, parities.checkpoint(), bags)
     grouped = sketches.select(key, "node")
     if labels is None:
         grouped = grouped.withColumn("label", F.col("node"))

@@ -17,7 +17,6 @@ import os
 import re
 from array import array
 from collections import Counter
-from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -29,11 +28,10 @@ from tokenizers import Tokenizer
 
 from hirelake.llm.bpe_automaton import byte_alphabet
 from hirelake.llm.corpus import read_corpus
+from hirelake.llm.kept import Kept
 from hirelake.session import ensure_checkpoint_dir
 
 CAPACITY = 4096
-KEPT_TEXTS = 500_000
-LONGEST_KEPT = 64
 END_OF_DOCUMENT = 1
 
 
@@ -187,22 +185,6 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) ->
     return placed.select(*own.columns, "_place.sequence_id", "_place.offset")
 
 
-class _Kept(dict):
-    """Packed ids by text, computed on first use; starts afresh when full and does not keep long texts."""
-
-    def __init__(self, compute: Callable[[str], bytes]):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, text: str) -> bytes:
-        packed = self.compute(text)
-        if len(text) <= LONGEST_KEPT:
-            if len(self) >= KEPT_TEXTS:
-                self.clear()
-            self[text] = packed
-        return packed
-
-
 class WordTokenizer:
     """Token ids of words without spaces, the same as the tokenizers library gives.
 
@@ -221,8 +203,8 @@ class WordTokenizer:
         self.tokenizer.no_padding()
         self.model = self.tokenizer.model
         self.to_bytes = {byte: character for character, byte in byte_alphabet().items()}
-        self.words = _Kept(self._word)
-        self.parts = _Kept(self._part)
+        self.words = Kept(self._word)
+        self.parts = Kept(self._part)
 
     def _word(self, word: str) -> bytes:
         if self.LATIN.fullmatch(word) and "<|" not in word:
