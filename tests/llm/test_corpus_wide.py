@@ -167,3 +167,10 @@ def test_pipeline_packs_what_it_keeps(spark, sf001):
     packed = corpus_pipeline.run(spark, sf001)
     documents = spark.read.parquet(f"{sf001}/documents.parquet").count()
     assert 0.5 * documents < packed.select("doc_id").distinct().count() < documents
+
+
+def test_lines_from_one_form_stay(spark):
+    # made-up lines that differ in two words each, so none repeats another
+    lines = [f"n{i} this entry was posted by the editors of our page on m{i}" for i in range(20_000)]
+    docs = spark.createDataFrame([(k, "\n".join(lines[k::50])) for k in range(50)], "doc_id long, text string")
+    assert drop_repeated_lines(docs).agg({"lines_removed": "sum"}).first()[0] == 0
