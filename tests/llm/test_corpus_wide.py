@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from hirelake.llm.line_dedup import LEAST_WORDS, drop_repeated_lines
+from hirelake.llm.line_dedup import LEAST_WORDS, _alike_lines, drop_repeated_lines
 from hirelake.llm.near_duplicates import near_duplicate_groups
 from hirelake.llm.packing import pack
 from hirelake.llm.revisits import resolve_revisits
@@ -67,6 +67,17 @@ def test_long_lines_may_differ_by_more_words(spark):
     assert sorted(r.doc_id for r in got.collect()) == [0, 3, 4, 5]
 
 
+def test_only_lines_like_another_are_compared(spark):
+    """Made-up lines of random words, two of which have a close neighbour each."""
+    draw = random.Random(6)
+    lines = [[f"w{draw.randint(0, 300)}" for _ in range(n)] for n in (5, 10, 11, 25, 39, 40, 41, 80, 200) for _ in range(20)]
+    short, long = lines[60], lines[150]
+    close = [short[:3] + short[4:], ["x", *long[1:40], "y", *long[40:]]]
+    rows = [(i, 0, " ".join(words)) for i, words in enumerate([*lines, *close, lines[0]])]
+    found = _alike_lines(spark.createDataFrame(rows, "doc long, copy long, text string")).collect()
+    assert sorted(r.place.doc for r in found) == [60, 150, len(lines), len(lines) + 1]
+
+
 def _overlap(one: str | None, other: str | None) -> float:
     bags = []
     for words in ((one or "").split(), (other or "").split()):
