@@ -38,6 +38,8 @@ PRE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BATCH_CHARS = 3_000_000
 # What follows a token when groups are written out: another of its side, the other side, the next group.
 SIGNS = (",", "|", ";")
+# Spark reads a whole row group at once, and a row holds a batch of texts: a group is closed after a row or two.
+ROW_GROUPS = {"parquet.block.size": 1 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
 
 
 class TokenizerPair:
@@ -238,7 +240,7 @@ def align_corpus(docs: DataFrame, files: tuple[bytes, bytes], folder: str, key:
     kind = docs.schema[key].dataType.simpleString()
     aligned = "n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups_sha256: string, entry: array<int>, times: array<bigint>"
     fields = f"block bigint, docs array<struct<key: {kind}, {aligned}>>, pairs array<struct<a: int, b: int, docs: bigint>>"
-    docs.select(key, text).mapInArrow(blocks, fields).write.parquet(folder)
+    docs.select(key, text).mapInArrow(blocks, fields).write.options(**ROW_GROUPS).parquet(folder)
     stored = docs.sparkSession.read.parquet(folder)
 
     entries = stored.select("block", F.posexplode("pairs").alias("entry", "p")).select("block", "entry", "p.*")

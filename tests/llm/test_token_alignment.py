@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from hirelake.llm.token_alignment import TokenizerPair, align_corpus, overlapping_tokens, tokenizer_files
@@ -86,3 +88,13 @@ def test_long_texts_and_no_documents(spark, scratch, files):
     got = {r.doc_id: r for r in align_corpus(rows, files, f"{scratch}/long").collect()}
     assert got[0].n_a == 200_001 and all(r.n_links >= max(r.n_a, r.n_b) > 0 for r in got.values())
     assert align_corpus(rows.limit(0), files, f"{scratch}/none").collect() == []
+
+
+def test_stored_batches_are_read_one_or_two_at_a_time(spark, scratch, files):
+    draw = random.Random(3)
+    words = ["".join(draw.choices("aeinorst", k=draw.randint(2, 9))) for _ in range(20_000)]
+    rows = [(i, " ".join(draw.choices(words, k=900)), "k", 1) for i in range(1_300)]
+    align_corpus(spark.createDataFrame(rows, SCHEMA).coalesce(1), files, f"{scratch}/texts")
+    stored = [pq.ParquetFile(path).metadata for path in Path(scratch, "texts").glob("*.parquet")]
+    groups = [file.row_group(i).num_rows for file in stored for i in range(file.num_row_groups)]
+    assert sum(groups) > 2 and max(groups) <= 2
