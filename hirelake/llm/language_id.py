@@ -135,7 +135,8 @@ def language_of(text: Column, languages: LanguageFilter) -> Column:
             names=["lang_pred", "score"],
         )
 
-    return identify(text)
+    # a filter on the result would otherwise work it out a second time, in processes of its own
+    return identify.asNondeterministic()(text)
 
 
 def learn_languages(docs: DataFrame, per_language: int = 400) -> LanguageFilter:

@@ -12,6 +12,7 @@ import corpus_pipeline
 from hirelake.llm.line_dedup import LEAST_WORDS, _alike_lines, drop_repeated_lines
 from hirelake.llm.near_duplicates import near_duplicate_groups
 from hirelake.llm.packing import pack
+from hirelake.llm.prefilter import possible_matches
 from hirelake.llm.revisits import resolve_revisits
 
 DOCS = "doc_id long, text string, bucket string, node string"
@@ -156,6 +157,16 @@ def test_revisits_take_the_latest_earlier_response(spark):
     assert got[3].headers == {"etag": "2", "content-type": "t", "date": "d3"}
 
 
+def test_rows_without_a_match_stay_out_of_the_join(spark):
+    rows = spark.range(-500, 20_000).selectExpr("id", "'x' AS note").union(spark.sql("SELECT CAST(NULL AS BIGINT), 'x'"))
+    ids = spark.range(0, 40_000, 100).union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    left = possible_matches(rows, ids, "id")
+    found = {r.id for r in left.collect()}
+    assert set(range(0, 20_000, 100)) <= found and len(found) < 220 and None not in found
+    assert left.columns == rows.columns
+    assert possible_matches(rows, ids.limit(0), "id").count() == 0
+
+
 @pytest.mark.parametrize("operator", [drop_repeated_lines, near_duplicate_groups])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
