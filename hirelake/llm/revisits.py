@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelake.llm.prefilter import possible_matches
+
 # Headers that a 304 response updates in the stored response.
 UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 DAY = 86_400
@@ -65,7 +67,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         F.coalesce("_today", "_before")["record_id"].alias("response_id"),
     )
     full = captures.where("status = 200").select(F.col("record_id").alias("response_id"), F.col("headers").alias("old"), "body")
-    joined = matched.join(full, "response_id", "left")
+    # most responses of an archive are never revisited; their bodies stay out of the shuffle
+    joined = matched.join(possible_matches(full, matched, "response_id"), "response_id", "left")
 
     def disagree(name: str) -> Column:
         return F.col("new")[name] != F.col("old")[name]
