@@ -222,16 +222,25 @@ def _resident(automaton: BpeAutomaton) -> BpeAutomaton:
     return _RESIDENT.setdefault(automaton.identity, automaton)
 
 
+def _encoded(texts: pa.Array, automaton: BpeAutomaton) -> pa.ListArray:
+    ids = [automaton.encode(t.as_py() or "") for t in texts]
+    borders = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    values = np.concatenate([np.empty(0, np.int32), *ids])
+    return pa.ListArray.from_arrays(pa.array(borders), pa.array(values, pa.int32()))
+
+
+def _decoded(batch: pa.ListArray, automaton: BpeAutomaton) -> pa.Array:
+    borders = batch.offsets.to_numpy()
+    values = batch.values.to_numpy(zero_copy_only=False)
+    return pa.array([automaton.decode(values[a:b].tolist()) for a, b in zip(borders[:-1], borders[1:])], pa.string())
+
+
 def encode(text: Column, automaton: BpeAutomaton) -> Column:
     """Token ids (array<int>) of a text column; NULL and empty texts have none."""
 
     @F.arrow_udf("array<int>")
     def encode_texts(texts: pa.Array) -> pa.Array:
-        own = _resident(automaton)
-        ids = [own.encode(t.as_py() or "") for t in texts]
-        borders = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        values = np.concatenate([np.empty(0, np.int32), *ids])
-        return pa.ListArray.from_arrays(pa.array(borders), pa.array(values, pa.int32()))
+        return _encoded(texts, _resident(automaton))
 
     return encode_texts(text)
 
@@ -241,14 +250,27 @@ def decode(ids: Column, automaton: BpeAutomaton) -> Column:
 
     @F.arrow_udf("string")
     def decode_ids(batch: pa.Array) -> pa.Array:
-        own = _resident(automaton)
-        borders = batch.offsets.to_numpy()
-        values = batch.values.to_numpy(zero_copy_only=False)
-        return pa.array([own.decode(values[a:b].tolist()) for a, b in zip(borders[:-1], borders[1:])], pa.string())
+        return _decoded(batch, _resident(automaton))
 
     return decode_ids(F.coalesce(ids, F.array().cast("array<int>")))
 
 
+def round_trip(text: Column, automaton: BpeAutomaton) -> Column:
+    """A struct of the token ids of a text column (`ids`) and the text decoded from them (`decoded`).
+
+    The same as `encode` and then `decode`, but in one worker process instead
+    of two with tables of their own.
+    """
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def encode_and_decode(texts: pa.Array) -> pa.Array:
+        own = _resident(automaton)
+        ids = _encoded(texts, own)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, own)], names=["ids", "decoded"])
+
+    return encode_and_decode(text)
+
+
 def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: the number of ids and digests of both results.
 
@@ -258,10 +280,10 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     with open(path, encoding="utf-8") as definition:
         automaton = BpeAutomaton.from_json(definition.read())
-    encoded = read_corpus(spark, folder).select("doc_id", encode(F.col("text"), automaton).alias("ids"))
-    return encoded.select(
+    tokens = read_corpus(spark, folder).select("doc_id", round_trip(F.col("text"), automaton).alias("t")).select("doc_id", "t.*")
+    return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), automaton).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
     )

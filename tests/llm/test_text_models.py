@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hirelake.llm.bpe_automaton import BpeAutomaton, decode, encode
+from hirelake.llm.bpe_automaton import BpeAutomaton, decode, document_tokens, encode
 from hirelake.llm.corpus import labelled_sample
 from hirelake.llm.fingerprints import fingerprint, likeness, winnow
 from hirelake.llm.language_id import document_languages, language_of, train_filter
@@ -65,6 +66,19 @@ def test_tokens_round_trip_in_spark(odd_rows):
         assert row.back == (row.text or "")
 
 
+def test_documents_are_encoded_and_decoded_in_one_worker(spark, scratch):
+    texts = ["Straße <|endoftext|> 12", None, "", "\U0001f600 a  b"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    tokens, library = document_tokens(spark, scratch), Tokenizer.from_str(_definition("byte_bpe_50k.json"))
+    for row in tokens.collect():
+        text = texts[row.doc_id] or ""
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert row.n_tokens == len(ids) and row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+    plan = tokens._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_words_tokenized_one_by_one_match_whole_texts():
     definition = _definition("word_bpe_49k.json")
     words, library = WordTokenizer(definition).words, Tokenizer.from_str(definition)
