@@ -3,8 +3,8 @@
 A keyed SQL load keeps the first row per primary key in file order and skips
 later ones.  Here the first position of each repeated key is found with an
 aggregation over keys and positions alone, and the rows at later positions are
-taken out.  These are few in usual tables: Spark then broadcasts their positions
-after measuring them, and whole rows are not shuffled at all.
+taken out.  These are few in usual tables: their positions are counted and then
+broadcast, and whole rows are not shuffled at all.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 
 from hirelake.functions.coerce import lenient_select
 from hirelake.schemas import FOREIGN_KEYS, POSTINGS, TableSpec
+from hirelake.session import broadcast_if_few
 from hirelake.sources.tables import ROW_FILE, ROW_INDEX
 
 # String keys compare as the source database does: ignoring case and accents,
@@ -43,7 +44,7 @@ def first_per_key(ordered: DataFrame, key: tuple[str, ...], columns: list[str] |
     names = [f"_key{i}" for i in range(len(key))]
     places = keyed.select("_place", *[_key_expr(keyed, k).alias(name) for k, name in zip(key, names)])
     repeated = places.groupBy(*names).agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    skipped = places.join(repeated, names).where("_place > _first").select("_place")
+    skipped, _ = broadcast_if_few(places.join(repeated, names).where("_place > _first").select("_place"))
     return keyed.join(skipped, "_place", "left_anti").select(*columns)
 
 

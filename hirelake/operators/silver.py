@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from hirelake.functions.pay import impute_median
 from hirelake.functions.text import strip_line_breaks, unquote_first_span
 from hirelake.schemas import COMPANIES, POSTINGS
+from hirelake.session import broadcast_if_few
 
 _ADDRESS_COLUMNS = ("state", "country", "city", "address")
 # Partition columns of weekly datasets pass through cleaning unchanged.
@@ -138,6 +139,21 @@ def silver(name: str, source: DataFrame, columns: tuple[str, ...] = ()) -> DataF
     return cleaned.select(*columns, row_digest(cleaned).alias("_row")).distinct().select(*columns)
 
 
+def without_repeats(df: DataFrame) -> tuple[DataFrame, bool]:
+    """The distinct rows of df, and whether they lie where they lay in df.
+
+    Repeats are found by a digest.  While few rows have any, only these are
+    shuffled and all others stay in place; else whole rows are compared.
+    """
+    keyed = df.withColumn("_row", row_digest(df))
+    counts = keyed.groupBy("_row").agg(F.count(F.lit(1)).alias("n"))
+    repeated, few = broadcast_if_few(counts.where("n > 1").select("_row"))
+    if not few:
+        return df.distinct(), False
+    single = keyed.join(repeated, "_row", "left_anti").drop("_row")
+    return single.unionByName(keyed.join(repeated, "_row", "left_semi").drop("_row").distinct()), True
+
+
 def silver_companies(df: DataFrame) -> DataFrame:
     return clean_companies(df).distinct()
 

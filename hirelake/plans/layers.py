@@ -165,10 +165,13 @@ def model_weeks(lake: Lake, table: str, weeks: list[dt.date], bronze: DataFrame
     """
     bronze_name, silver_name, gold_name = WEEKLY_DATASETS[table]
     chosen = F.col(WEEK_COLUMN).isin(weeks)
-    if bronze is None:
+    stored = bronze is None
+    if stored:
         bronze = lake.read_weeks(bronze_name, RAW_TABLES[table].schema).where(chosen)
-    silver = model.silver_table(lambda _: bronze, s.WEEKLY_SILVER[table])
-    results = [lake.write_weeks(silver_name, silver, weeks)]
+    _, clean = s.CLEANERS[s.WEEKLY_SILVER[table]]
+    silver, in_place = s.without_repeats(clean(bronze))
+    # Stored bronze files hold one week each, and so do the rows that stay in place.
+    results = [lake.write_weeks(silver_name, silver, weeks, arranged=stored and in_place)]
     stored_silver = lake.read_weeks(silver_name, silver.drop(WEEK_COLUMN).schema).where(chosen)
     gold = model.GOLD_BUILDERS[_WEEKLY_GOLD[table]](stored_silver)
     # Gold only projects silver, whose files already hold one week each.

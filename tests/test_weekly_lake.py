@@ -8,7 +8,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from hirelake import session
 from hirelake.operators import bronze as b
+from hirelake.operators import silver
 from hirelake.plans import layers
 from hirelake.schemas import RAW_TABLES
 from hirelake.sources.lake import Lake
@@ -149,3 +151,18 @@ def test_full_extract_with_a_week_stores_that_week(spark, sf001):
     assert _rows(jobs.bronze_postings_full(spark, sf001, "2024-01-01")) == _rows(jobs.bronze_postings_week(spark, sf001))
     with pytest.raises(ValueError):
         jobs.bronze_postings_full(spark, sf001, "2024-01-03")
+
+
+@pytest.mark.parametrize("most", [10, 0])
+def test_only_repeated_rows_leave_their_place(spark, monkeypatch, most):
+    monkeypatch.setattr(session, "MOST_BROADCAST", most)
+    rows = [(i % 40, None if i % 40 == 3 else f"text {i % 40}") for i in range(43)] + [(3, ""), (None, None), (None, None)]
+    df = spark.createDataFrame(rows, "id long, text string").repartition(4, "id")
+    kept, in_place = silver.without_repeats(df)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(set(rows), key=str)
+    assert in_place == (most > 0)
+    if in_place:
+        before, after = (
+            {r.id: r.part for r in d.where("id > 3").withColumn("part", F.spark_partition_id()).collect()} for d in (df, kept)
+        )
+        assert before == after
