@@ -21,7 +21,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -186,16 +185,22 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = CAPACITY) ->
 
 
 class WordTokenizer:
-    """Token ids of words without spaces, the same as the tokenizers library gives.
+    """Token ids of texts, the same as the tokenizers library gives.
 
-    Words of Latin letters skip the library's general normalization, which
+    Lines of Latin letters skip the library's general normalization, which
     costs more than the merging: lower case and the split into letters, digits
-    and signs are all that it would do to them.  Every other word, and every
-    word that may hold a special token, goes through the whole library.
+    and signs are all that it would do to them.  Other lines, and those that may
+    hold a special token, are taken word by word, and only their words of other
+    characters go through the whole library.
     """
 
-    PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-    LATIN = re.compile("[!-~\u00a1-\u00ac\u00ae-\u024f]+")
+    LATIN = re.compile("[ -~\u00a1-\u00ac\u00ae-\u024f]*")
+    # The lower case of some Latin letters lies in later blocks.
+    LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af\u2c65\u2c66"
+    DIGITS = "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+    PARTS = re.compile(f"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{DIGITS}]|[^\\s{LETTERS}{DIGITS}]+")
+    # Merging a part takes much longer than looking it up, and texts have many rare words.
+    PART_BYTES = 64 << 20
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -204,11 +209,25 @@ class WordTokenizer:
         self.model = self.tokenizer.model
         self.to_bytes = {byte: character for character, byte in byte_alphabet().items()}
         self.words = Kept(self._word)
-        self.parts = Kept(self._part)
+        self.parts = Kept(self._part, self.PART_BYTES)
+
+    def ids(self, text: str) -> bytes:
+        return b"".join(map(self._line, text.split("\n")))
+
+    def _is_latin(self, text: str) -> bool:
+        return self.LATIN.fullmatch(text) is not None and "<|" not in text
+
+    def _latin(self, text: str) -> bytes:
+        return b"".join(map(self.parts.__getitem__, self.PARTS.findall(text.lower())))
+
+    def _line(self, line: str) -> bytes:
+        if self._is_latin(line):
+            return self._latin(line)
+        return b"".join(map(self.words.__getitem__, line.split(" ")))
 
     def _word(self, word: str) -> bytes:
-        if self.LATIN.fullmatch(word) and "<|" not in word:
-            return b"".join(map(self.parts.__getitem__, self.PARTS.findall(word.lower())))
+        if self._is_latin(word):
+            return self._latin(word)
         return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def _part(self, part: str) -> bytes:
@@ -232,10 +251,10 @@ def tokenized_pieces(text: Column, definition: str, capacity: int = CAPACITY) ->
 
     @F.arrow_udf("array<struct<piece: int, start: bigint, length: bigint, ids: binary>>")
     def cut(texts: pa.Array) -> pa.Array:
-        words, end, size = _tokenizer(definition).words, array("I", [END_OF_DOCUMENT]).tobytes(), 4 * capacity
+        tokenizer, end, size = _tokenizer(definition), array("I", [END_OF_DOCUMENT]).tobytes(), 4 * capacity
         rows = []
         for text in texts:
-            ids = b"".join(map(words.__getitem__, (text.as_py() or "").replace("\n", " ").split(" "))) + end
+            ids = tokenizer.ids(text.as_py() or "") + end
             rows.append(
                 [
                     {"piece": k, "start": at // 4, "length": len(ids[at : at + size]) // 4, "ids": ids[at : at + size]}

@@ -87,6 +87,18 @@ def test_words_tokenized_one_by_one_match_whole_texts():
         assert ids == library.encode(text, add_special_tokens=False).ids, ascii(text)
 
 
+def test_latin_lines_are_tokenized_without_a_step_per_word():
+    definition = _definition("word_bpe_49k.json")
+    tokenizer, library = WordTokenizer(definition), Tokenizer.from_str(definition)
+    letters = "".join(map(chr, [*range(0xA1, 0xAD), *range(0xAE, 0x250)]))
+    text = f"It's 12\u00bd km,  WE'LL see...\n\n {letters}\n{' '.join(letters)}'s"
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(tokenizer.ids(text), np.uint32).tolist() == ids
+    assert not tokenizer.words
+    mixed = f"{text} \u6f22\u5b57 e\u0301t\u00e9 <|endoftext|>\nlast"
+    assert np.frombuffer(tokenizer.ids(mixed), np.uint32).tolist() == library.encode(mixed, add_special_tokens=False).ids
+
+
 def test_plan_places_every_piece_once():
     draw = random.Random(5)
     for capacity in [7, 20, 64] * 30:
