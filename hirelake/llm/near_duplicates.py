@@ -10,11 +10,15 @@ probability of their weighted Jaccard similarity.
 
 Documents that agree in a whole band of components are candidates, and the
 exact overlap of their bags decides.  Equal texts are one node throughout.
-Groups need only be connected, not compared pair by pair: of a bucket with
-many texts a few pivots are compared with all others first, then sixteen times as
-many in each further round, and texts that are already connected are never
-compared.  Most pairs below the least similarity are never formed: a text has
-1,024 bits that say whether an even or odd number of its shingles fall there.
+Groups need only be connected, not compared pair by pair.  First every text of a
+bucket is compared with its hub alone, the text that has the most company in all
+its buckets: of many edited copies that is the one nearest to the original.
+
+Texts that share a bucket but are not connected by then are compared by their
+rarest shingles.  Similar texts have so much in common that they share one of
+these, while a passage that many texts quote is not among them unless it makes up
+most of the text.  Most pairs below the least similarity are never formed: a text
+has 1,024 bits that say whether an even or odd number of its shingles fall there.
 Each shingle that only one of two texts has changes one bit, so texts in which
 more bits differ than shingles may differ cannot be similar enough.
 """
@@ -23,7 +27,6 @@ from __future__ import annotations
 
 import math
 from functools import reduce
-from itertools import count
 from operator import add
 
 import numpy as np
@@ -35,14 +38,15 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from hirelake.llm.corpus import read_corpus
 from hirelake.llm.kept import Kept
+from hirelake.llm.prefilter import possible_matches
 from hirelake.operators.components import propagate_min_labels
 from hirelake.session import ensure_checkpoint_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
-PIVOTS = 2
 PARITY_BITS = 1024
+FREQUENCY_BUCKETS = 1 << 16
 
 GOLDEN, MIX1, MIX2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -161,50 +165,87 @@ def _similarity(one: str, other: str) -> Column:
     return common / (F.size(one) + F.size(other) - common)
 
 
-def _pivot_pairs(members: DataFrame, turn: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs to compare in this round, and the members that are left for the next.
+def _hub_pairs(buckets: DataFrame) -> DataFrame:
+    """Every text of a bucket beside the bucket's hub: never more pairs than rows of `buckets`."""
+    company = buckets.groupBy("node").agg(F.sum("n").alias("company"))
+    hubs = buckets.join(company, "node").groupBy("bucket").agg(F.max(F.struct("company", "node")).alias("most"))
+    met = buckets.join(hubs.select("bucket", F.col("most.node").alias("hub")), "bucket").where("node != hub")
+    return met.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
 
-    `members` has bucket, node and part (the node's group so far).  Buckets
-    that lie in one part are finished.  Pivots are drawn by a hash of the node
-    alone: texts that share many buckets have the same pivots in all of them,
-    so most of their pairs are formed once.  A small bucket consists of pivots only.
+
+def _links(pairs: DataFrame, bags: DataFrame) -> DataFrame:
+    """Both nodes of every pair (a, b) that is similar, with a hub in common."""
+    one, other = (bags.select(F.col("node").alias(n), F.col("bag").alias(f"bag_{n}")) for n in ("a", "b"))
+    similar = pairs.join(one, "a").join(other, "b").where(_similarity("bag_a", "bag_b") >= SIMILARITY)
+    return similar.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct()
+
+
+def _frequencies(bags: DataFrame) -> np.ndarray:
+    """How many occurrences fall in each of FREQUENCY_BUCKETS; it only sets the order of shingles, and any order finds the same pairs."""
+    bucket = F.col("shingle").bitwiseAND(FREQUENCY_BUCKETS - 1)
+    counts = np.zeros(FREQUENCY_BUCKETS, np.int64)
+    for at, n in bags.select(F.explode("bag").alias("shingle")).groupBy(bucket).count().collect():
+        counts[at] = n
+    return counts
+
+
+def rarest(bag: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """The occurrences, rarest first, of which a similar bag must have at least one."""
+    order = np.lexsort((bag, frequencies[bag & (FREQUENCY_BUCKETS - 1)]))
+    return bag[order[: len(bag) - math.ceil(SIMILARITY * len(bag) - 1e-6) + 1]]
+
+
+def _rare_pairs(nodes: DataFrame, bags: DataFrame) -> DataFrame:
+    """Pairs of `nodes` (node, part, parities, size) in different parts that may be similar.
+
+    The first shingle that two bags have in common, in the order of rarest(), has all
+    others behind it in both.  So it comes early in both, or they share too few.  Of
+    the part that has the most texts with a shingle, no two are put side by side.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("part").alias("low"), F.max("part").alias("high"))
-    open_buckets = sizes.where("low < high").select("bucket", "n")
-    draw = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(1 << 40)) / float(1 << 40)
-    rows = members.join(open_buckets, "bucket").withColumn("pivot", draw * F.col("n") < PIVOTS * 16**turn)
-    pivots = rows.where("pivot").select("bucket", F.col("node").alias("node_a"), F.col("part").alias("part_a"))
-    once = ~F.col("pivot") | (F.col("node_a") < F.col("node"))
-    met = pivots.join(rows, "bucket").where((F.col("part") != F.col("part_a")) & once)
-    ordered = met.select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"))
-    return ordered.distinct(), rows.where(~F.col("pivot")).select("bucket", "node")
+    own = bags.join(nodes.select("node"), "node", "left_semi").checkpoint()
+    frequencies = _frequencies(own)
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def rare(column: pa.Array) -> pa.Array:
+        return pa.array([rarest(bag.values.to_numpy(), frequencies) for bag in column], pa.list_(pa.int64()))
+
+    placed = own.select("node", F.posexplode(rare("bag")).alias("before", "shingle")).join(nodes.select("node", "part"), "node")
+    by_part = placed.groupBy("shingle", "part").agg(F.count("*").alias("n"))
+    shared = by_part.groupBy("shingle").agg(F.max(F.struct("n", "part")).alias("most"), F.count("*").alias("parts"))
+    mixed = shared.where("parts > 1").select("shingle", F.col("most.part").alias("main"))
+    rows = placed.join(mixed, "shingle").join(nodes.drop("part"), "node").checkpoint()
+    first = rows.where("part != main").select("shingle", *[F.col(c).alias(f"{c}_a") for c in rows.columns if c not in ("shingle", "main")])
+    common = (F.col("size_a") + F.col("size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    early = (F.col("size_a") - F.col("before_a") >= common) & (F.col("size") - F.col("before") >= common)
+    once = (F.col("part") == F.col("main")) | (F.col("node_a") < F.col("node"))
+    same = first["shingle"] == rows["shingle"]
+    met = first.join(rows, same & (F.col("part_a") != F.col("part")) & once & early & _may_be_similar())
+    return met.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
 
 
 def _connected(buckets: DataFrame, sketches: DataFrame, bags: DataFrame) -> DataFrame | None:
     """Nodes with at least one near-duplicate and the smallest node of their group; None if there are none.
 
-    `buckets` has bucket and node, `sketches` the parities and size of every
-    node, and `bags` its hashed occurrences.
+    `buckets` has bucket, node and n (the bucket's number of nodes), `sketches`
+    the parities and size of every node, and `bags` its hashed occurrences.
     """
-    labels, members = None, buckets
-    first = sketches.select(F.col("node").alias("a"), F.col("parities").alias("parities_a"), F.col("size").alias("size_a"))
-    sides = [bags.select(F.col("node").alias(n), F.col("bag").alias(f"bag_{n}")) for n in ("a", "b")]
-    for turn in count():
-        known = members.withColumn("part", F.col("node"))
-        if labels is not None:
-            known = members.join(labels, "node", "left").select(*members.columns, F.coalesce("label", "node").alias("part"))
-        pairs, members = _pivot_pairs(known.checkpoint(), turn)
-        sketched = pairs.join(first, "a").join(sketches.withColumnRenamed("node", "b"), "b")
-        compared = sketched.where(_may_be_similar()).select("a", "b").join(sides[0], "a").join(sides[1], "b")
-        similar = compared.where(_similarity("bag_a", "bag_b") >= SIMILARITY).select("a", "b")
-        found = similar.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("hub")).distinct().checkpoint()
-        if not found.isEmpty():
-            # Labels stand for all links found before.
-            links = found if labels is None else found.union(labels.select("node", "label"))
-            labels = propagate_min_labels(links, "node", "hub")
-        members = members.checkpoint()
-        if members.isEmpty():
-            return labels
+    first = sketches.select(*[F.col(c).alias(n) for c, n in (("node", "a"), ("parities", "parities_a"), ("size", "size_a"))])
+    sketched = _hub_pairs(buckets).join(first, "a").join(sketches.withColumnRenamed("node", "b"), "b")
+    found = _links(sketched.where(_may_be_similar()).select("a", "b"), bags).checkpoint()
+    labels = None if found.isEmpty() else propagate_min_labels(found, "node", "hub")
+    parts = buckets.select("bucket", "node", F.col("node").alias("part"))
+    if labels is not None:
+        parts = buckets.join(labels, "node", "left").select("bucket", "node", F.coalesce("label", "node").alias("part"))
+    apart = parts.groupBy("bucket").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    left = parts.join(apart, "bucket", "left_semi").select("node", "part").distinct().join(sketches, "node").checkpoint()
+    if left.isEmpty():
+        return labels
+    more = _links(_rare_pairs(left, bags), bags).checkpoint()
+    if more.isEmpty():
+        return labels
+    # Labels stand for all links found before.
+    links = more if labels is None else more.union(labels.select("node", "label"))
+    return propagate_min_labels(links, "node", "hub")
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -220,11 +261,12 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     texts = docs.select(F.unhex(F.md5(whole.cast("binary"))).alias("node"), F.col(key), whole.alias("text"))
     sketches = texts.select("node", key, _sketch("text").alias("s")).select("node", key, "s.*").checkpoint()
     banded = sketches.select("node", F.explode("bands").alias("bucket")).distinct()
-    shared = banded.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = banded.join(shared, "bucket").checkpoint()
     involved = buckets.select("node").distinct().checkpoint()
     parities = sketches.select("node", "parities", "size").join(involved, "node", "left_semi").dropDuplicates(["node"])
-    candidates = texts.select("node", "text").join(involved, "node", "left_semi").dropDuplicates(["node"])
+    few = possible_matches(texts.select("node", "text"), involved, "node")
+    candidates = few.join(involved, "node").dropDuplicates(["node"])
     bags = candidates.select("node", _occurrences("text").alias("bag")).checkpoint()
     labels = _connected(buckets, parities.checkpoint(), bags)
     grouped = sketches.select(key, "node")

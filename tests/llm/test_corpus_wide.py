@@ -6,11 +6,12 @@ import datetime as dt
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from hirelake.llm.line_dedup import LEAST_WORDS, _alike_lines, drop_repeated_lines
-from hirelake.llm.near_duplicates import near_duplicate_groups
+from hirelake.llm.near_duplicates import _hub_pairs, near_duplicate_groups, rarest
 from hirelake.llm.packing import pack
 from hirelake.llm.prefilter import possible_matches
 from hirelake.llm.revisits import resolve_revisits
@@ -106,6 +107,24 @@ def test_groups_match_brute_force(spark):
     assert {r.doc_id: r.group_id for r in near_duplicate_groups(rows).collect()} == dict(enumerate(group))
 
 
+def test_a_bucket_is_compared_with_its_hub_only(spark):
+    rows = [(1, f"n{i:03}".encode(), 300) for i in range(300)] + [(2, b"n007", 2), (2, b"other", 2)]
+    pairs = _hub_pairs(spark.createDataFrame(rows, "bucket long, node binary, n long")).collect()
+    assert len(pairs) == 300 and all(b"n007" in (bytes(r.a), bytes(r.b)) for r in pairs)
+
+
+def test_similar_bags_share_one_of_their_rarest_shingles():
+    draw = np.random.default_rng(4)
+    for _ in range(500):
+        size, frequencies = int(draw.integers(1, 60)), draw.integers(0, 5, 1 << 16)
+        drawn = draw.permutation(np.arange(-100, 100))
+        a, start = drawn[:size], int(draw.integers(0, size // 4 + 1))
+        b = drawn[start : start + size + int(draw.integers(-start, 5))]
+        common = len(np.intersect1d(a, b))
+        if common >= 0.8 * (len(a) + len(b) - common):
+            assert len(np.intersect1d(rarest(a, frequencies), rarest(b, frequencies)))
+
+
 def _best_fit_decreasing(lengths: list[int], capacity: int) -> int:
     spaces: list[int] = []
     for length in sorted(lengths, reverse=True):
