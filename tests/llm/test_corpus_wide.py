@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from hirelake.llm import line_dedup
 from hirelake.llm.line_dedup import LEAST_WORDS, _alike_lines, drop_repeated_lines
 from hirelake.llm.near_duplicates import _hub_pairs, near_duplicate_groups, rarest
 from hirelake.llm.packing import pack
@@ -80,6 +81,15 @@ def test_only_lines_like_another_are_compared(spark):
     assert sorted(r.place.doc for r in found) == [60, 150, len(lines), len(lines) + 1]
 
 
+def test_lines_unlike_any_other_are_left_out_before_the_shuffle(spark, monkeypatch):
+    frames, stored = {}, line_dedup._stored
+    monkeypatch.setattr(line_dedup, "_stored", lambda rows, name: stored(frames.setdefault(name, rows), name))
+    _alike_lines(spark.createDataFrame([(1, 0, "a line")], "doc long, copy long, text string"))
+    plan = frames["compared-lines"]._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert "_word" not in joins[0] and "_word" in joins[1]
+
+
 def _overlap(one: str | None, other: str | None) -> float:
     bags = []
     for words in ((one or "").split(), (other or "").split()):
